@@ -103,3 +103,54 @@ def map_channel(c):
 def prepare(base: DataFrame) -> DataFrame:
     """Feature preparation shared by every sample: channel becomes retail/third party."""
     return base.withColumn("channel", map_channel(F.col("channel")))
+
+
+# -- reference SQL (DuckDB) over the raw record tables -------------------------------
+def _spread_cte() -> str:
+    from vintagecard.operators.typing import TYPED_LOANS_SQL
+
+    return f"""loans AS ({TYPED_LOANS_SQL}),
+tb AS (SELECT *, CASE WHEN orig_loan_term <= 180 THEN 'TERM_15Y_OR_LESS'
+                      WHEN orig_loan_term <= 240 THEN 'TERM_16_20Y' ELSE 'TERM_OVER_20Y' END AS term_bucket
+       FROM loans),
+cm AS (SELECT orig_year, orig_quarter, term_bucket, avg(orig_interest_rate::DOUBLE) AS cohort_mean_rate
+       FROM tb GROUP BY ALL),
+sp AS (SELECT tb.*, cm.cohort_mean_rate,
+         round(tb.orig_interest_rate::DOUBLE - cm.cohort_mean_rate, 4) AS rate_spread
+       FROM tb LEFT JOIN cm ON tb.orig_year IS NOT DISTINCT FROM cm.orig_year
+         AND tb.orig_quarter IS NOT DISTINCT FROM cm.orig_quarter AND tb.term_bucket = cm.term_bucket)"""
+
+
+COHORT_RATE_SPREAD_SQL = f"""
+WITH {_spread_cte()}
+SELECT loan_id, orig_year, orig_quarter, term_bucket, orig_interest_rate::DOUBLE AS orig_interest_rate,
+  cohort_mean_rate, rate_spread FROM sp
+"""
+
+
+def _model_base_sql() -> str:
+    from vintagecard.operators.labels import LABEL_OUTCOMES_SQL
+
+    return f"""
+WITH {_spread_cte()}, o AS ({LABEL_OUTCOMES_SQL})
+SELECT sp.loan_id, sp.orig_year, sp.orig_quarter, o.sample_role, o.target_bad_24m,
+  sp.credit_score, sp.orig_ltv, sp.orig_cltv, sp.orig_dti, sp.orig_interest_rate::DOUBLE AS orig_interest_rate,
+  sp.rate_spread, sp.orig_upb::DOUBLE AS orig_upb, sp.num_borrowers, sp.mi_pct, sp.occupancy_status,
+  sp.loan_purpose, sp.channel, sp.property_type, sp.first_time_homebuyer_flag, sp.term_bucket,
+  sp.num_units::VARCHAR AS num_units,
+  CASE WHEN sp.relief_refinance_indicator = 'Y' THEN 'Y' ELSE 'N' END AS relief_refi_flag,
+  CASE WHEN sp.orig_cltv > sp.orig_ltv THEN 'Y' ELSE 'N' END AS has_secondary_financing,
+  sp.vantage_score4, sp.property_state
+FROM sp JOIN o USING (loan_id)
+"""
+
+
+MODEL_BASE_SQL = _model_base_sql()
+
+MODEL_BASE_SUMMARY_SQL = f"""
+WITH mb AS ({MODEL_BASE_SQL})
+SELECT sample_role, count(*) AS loans, count(*) FILTER (WHERE target_bad_24m = 1) AS bads,
+  round(avg(rate_spread), 4) AS avg_rate_spread,
+  round(100 * avg(CASE WHEN vantage_score4 IS NOT NULL THEN 1 ELSE 0 END), 2) AS pct_with_vantage
+FROM mb GROUP BY sample_role
+"""

@@ -157,3 +157,89 @@ def sample_summary(outcomes: DataFrame) -> DataFrame:
         F.min("orig_year").alias("first_year"),
         F.max("orig_year").alias("last_year"),
     )
+
+
+# -- reference SQL (DuckDB) over the raw record tables -------------------------------
+def _typed_ctes() -> str:
+    from vintagecard.operators.typing import TYPED_LOANS_SQL, TYPED_PANEL_SQL
+
+    return f"loans AS ({TYPED_LOANS_SQL}), panel AS ({TYPED_PANEL_SQL})"
+
+
+AS_OF_MONTH_SQL = f"WITH {_typed_ctes()} SELECT max(period_month) AS as_of_month FROM panel"
+
+WINDOW_EVENTS_BODY_SQL = """
+SELECT loan_id,
+  max(loan_age) AS max_age_observed,
+  bool_or(dq_months >= 3) AS ever_90dpd_raw,
+  bool_or(dq_months >= 3 AND coalesce(borrower_assistance_code, '') <> 'F'
+          AND coalesce(dq_due_to_disaster, '') <> 'Y') AS ever_90dpd,
+  bool_or(is_reo) AS ever_reo,
+  bool_or(zero_balance_code IN ('02', '03', '09', '15')) AS credit_termination,
+  bool_or(zero_balance_code IS NOT NULL) AS left_pool,
+  bool_or(zero_balance_code = '01') AS prepaid,
+  bool_or(borrower_assistance_code = 'F') AS any_forbearance,
+  bool_or(dq_months >= 3 AND borrower_assistance_code = 'F') AS dq90_while_in_forbearance,
+  bool_or(dq_due_to_disaster = 'Y') AS any_disaster_dq,
+  bool_or(modification_flag IN ('Y', 'P')) AS any_modification,
+  min(CASE WHEN (dq_months >= 3 AND coalesce(borrower_assistance_code, '') <> 'F'
+                 AND coalesce(dq_due_to_disaster, '') <> 'Y')
+             OR is_reo OR zero_balance_code IN ('02', '03', '09', '15')
+           THEN loan_age END) AS months_to_default
+FROM panel WHERE loan_age BETWEEN 0 AND 24 GROUP BY loan_id
+"""
+
+WINDOW_EVENTS_SQL = f"WITH {_typed_ctes()} {WINDOW_EVENTS_BODY_SQL}"
+
+LABEL_OUTCOMES_SQL = f"""
+WITH {_typed_ctes()},
+events AS ({WINDOW_EVENTS_BODY_SQL}),
+latest AS (SELECT max(period_month) AS as_of_month FROM panel),
+j AS (
+  SELECT l.loan_id, l.orig_year, l.first_payment_date, e.max_age_observed,
+    (l.first_payment_date + INTERVAL 23 MONTH)::DATE <= a.as_of_month AS window_complete,
+    e.ever_90dpd_raw, e.ever_90dpd, e.ever_reo, e.credit_termination, e.left_pool, e.prepaid,
+    e.any_forbearance, e.dq90_while_in_forbearance, e.any_disaster_dq, e.any_modification,
+    e.months_to_default, a.as_of_month,
+    coalesce(e.ever_90dpd OR e.ever_reo OR e.credit_termination, false) AS bad,
+    coalesce(e.ever_90dpd_raw OR e.ever_reo OR e.credit_termination, false) AS bad_raw
+  FROM loans l LEFT JOIN events e USING (loan_id) CROSS JOIN latest a
+)
+SELECT loan_id, orig_year, first_payment_date, max_age_observed, window_complete,
+  ever_90dpd_raw, ever_90dpd, ever_reo, credit_termination, left_pool, prepaid, any_forbearance,
+  dq90_while_in_forbearance, any_disaster_dq, any_modification, months_to_default,
+  CASE WHEN window_complete THEN CASE WHEN bad THEN 1 ELSE 0 END END::BIGINT AS target_bad_24m,
+  CASE WHEN window_complete THEN CASE WHEN bad_raw THEN 1 ELSE 0 END END::BIGINT AS target_bad_24m_raw,
+  CASE
+    WHEN NOT coalesce(window_complete, false) THEN 'monitor'
+    WHEN orig_year BETWEEN 2020 AND 2021 THEN 'covid_holdout'
+    WHEN orig_year BETWEEN 2016 AND 2019 THEN 'oot'
+    WHEN orig_year >= 2022 THEN 'oot_recent'
+    WHEN ('0x' || substr(md5(loan_id), 1, 8))::BIGINT % 10 < 7 THEN 'train'
+    ELSE 'test'
+  END AS sample_role,
+  as_of_month
+FROM j
+"""
+
+VINTAGE_DEFAULT_RATES_SQL = f"""
+WITH o AS ({LABEL_OUTCOMES_SQL})
+SELECT orig_year,
+  string_agg(DISTINCT sample_role, ',' ORDER BY sample_role) AS roles,
+  count(*) AS loans,
+  count(target_bad_24m) AS labeled,
+  count(*) FILTER (WHERE target_bad_24m = 1) AS bads,
+  round(100 * avg(target_bad_24m_raw), 3) AS bad_rate_raw_pct,
+  round(100 * avg(target_bad_24m), 3) AS bad_rate_pct,
+  round(100 * avg(CASE WHEN coalesce(any_forbearance, false) THEN 1 ELSE 0 END), 2) AS pct_ever_forbearance
+FROM o GROUP BY orig_year
+"""
+
+SAMPLE_SUMMARY_SQL = f"""
+WITH o AS ({LABEL_OUTCOMES_SQL})
+SELECT sample_role, count(*) AS loans,
+  count(*) FILTER (WHERE target_bad_24m = 1) AS bads,
+  round(100 * avg(target_bad_24m), 3) AS bad_rate_pct,
+  min(orig_year) AS first_year, max(orig_year) AS last_year
+FROM o GROUP BY sample_role
+"""

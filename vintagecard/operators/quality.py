@@ -24,6 +24,24 @@ CATEGORY_PROFILE_FIELDS = [
 
 MISSING_VALUE = "<MISSING>"
 
+# Integrity rules: id -> (table, short description).
+RULES = {
+    "L01": ("loans", "surplus loan rows (rows - distinct loan ids)"),
+    "L02": ("loans", "loans with no performance history"),
+    "L03": ("loans", "credit score missing or out of range"),
+    "L04": ("loans", "DTI missing"),
+    "L05": ("loans", "DTI above 65"),
+    "L06": ("loans", "CLTV below LTV"),
+    "L07": ("loans", "interest rate <= 0 or > 15"),
+    "L08": ("loans", "first payment date missing"),
+    "L09": ("loans", "maturity before first payment"),
+    "P01": ("performance", "duplicated (loan, month) keys"),
+    "P02": ("performance", "panel loan ids without an origination record"),
+    "P03": ("performance", "status XX (not yet reported)"),
+    "P04": ("performance", "status not numeric, RA or XX"),
+    "P05": ("performance", "negative loan age"),
+}
+
 
 def vintage_sanity(loans: DataFrame) -> DataFrame:
     """Per origination year: loans, mean score, missing score/DTI shares, mean rate."""
@@ -174,23 +192,23 @@ def integrity_rules(loans: DataFrame, panel: DataFrame) -> DataFrame:
     def col(df: DataFrame, c: str):
         return df.select(c).scalar()
 
-    rows = [
-        ("L01", "loans", "surplus loan rows (rows - distinct loan ids)",
-         col(ls, "n") - col(ls, "distinct_ids"), col(ls, "n")),
-        ("L02", "loans", "loans with no performance history", v["l02"], col(ls, "n")),
-        ("L03", "loans", "credit score missing or out of range", col(ls, "l03"), col(ls, "n")),
-        ("L04", "loans", "DTI missing", col(ls, "l04"), col(ls, "n")),
-        ("L05", "loans", "DTI above 65", col(ls, "l05"), col(ls, "l05_checked")),
-        ("L06", "loans", "CLTV below LTV", col(ls, "l06"), col(ls, "l06_checked")),
-        ("L07", "loans", "interest rate <= 0 or > 15", col(ls, "l07"), col(ls, "n")),
-        ("L08", "loans", "first payment date missing", col(ls, "l08"), col(ls, "n")),
-        ("L09", "loans", "maturity before first payment", col(ls, "l09"), col(ls, "n")),
-        ("P01", "performance", "duplicated (loan, month) keys", v["p01"], col(ps, "rows")),
-        ("P02", "performance", "panel loan ids without an origination record", v["p02"], v["pid"]),
-        ("P03", "performance", "status XX (not yet reported)", col(ps, "p03"), col(ps, "rows")),
-        ("P04", "performance", "status not numeric, RA or XX", col(ps, "p04"), col(ps, "rows")),
-        ("P05", "performance", "negative loan age", col(ps, "p05"), col(ps, "rows")),
-    ]
+    counts = {
+        "L01": (col(ls, "n") - col(ls, "distinct_ids"), col(ls, "n")),
+        "L02": (v["l02"], col(ls, "n")),
+        "L03": (col(ls, "l03"), col(ls, "n")),
+        "L04": (col(ls, "l04"), col(ls, "n")),
+        "L05": (col(ls, "l05"), col(ls, "l05_checked")),
+        "L06": (col(ls, "l06"), col(ls, "l06_checked")),
+        "L07": (col(ls, "l07"), col(ls, "n")),
+        "L08": (col(ls, "l08"), col(ls, "n")),
+        "L09": (col(ls, "l09"), col(ls, "n")),
+        "P01": (v["p01"], col(ps, "rows")),
+        "P02": (v["p02"], v["pid"]),
+        "P03": (col(ps, "p03"), col(ps, "rows")),
+        "P04": (col(ps, "p04"), col(ps, "rows")),
+        "P05": (col(ps, "p05"), col(ps, "rows")),
+    }
+    rows = [(rid, RULES[rid][0], RULES[rid][1], *counts[rid]) for rid in RULES]
     spark = loans.sparkSession
     seed = spark.range(1)
     structs = F.array(*[
@@ -227,3 +245,115 @@ def missing_explained(
             F.round(100 * F.try_divide(F.col("relief_refi_missing"), F.col("missing_dti")), 1),
         )
     )
+
+
+# -- reference SQL (DuckDB) over the raw record tables -------------------------------
+def _loans_cte() -> str:
+    from vintagecard.operators.typing import TYPED_LOANS_SQL
+
+    return f"loans AS ({TYPED_LOANS_SQL})"
+
+
+def _panel_cte() -> str:
+    from vintagecard.operators.typing import TYPED_PANEL_SQL
+
+    return f"panel AS ({TYPED_PANEL_SQL})"
+
+
+VINTAGE_SANITY_SQL = f"""
+WITH {_loans_cte()}
+SELECT orig_year, count(*) AS loans,
+  round(avg(credit_score), 0)::DOUBLE AS avg_credit_score,
+  round(100 * avg(CASE WHEN credit_score IS NULL THEN 1 ELSE 0 END), 2)::DOUBLE AS pct_score_missing,
+  round(100 * avg(CASE WHEN orig_dti IS NULL THEN 1 ELSE 0 END), 2)::DOUBLE AS pct_dti_missing,
+  round(avg(orig_interest_rate), 2)::DOUBLE AS avg_rate
+FROM loans GROUP BY orig_year
+"""
+
+PANEL_COVERAGE_SQL = f"""
+WITH {_panel_cte()}
+SELECT count(*) AS rows, count(DISTINCT loan_id) AS loans, min(period_month) AS first_month,
+  max(period_month) AS last_month, count(*) FILTER (WHERE period_month IS NULL) AS null_months
+FROM panel
+"""
+
+NUMERIC_PROFILE_EXACT_SQL = f"""
+WITH {_loans_cte()},
+long AS (
+  SELECT orig_year, unnest([{", ".join(f"'{f}'" for f in NUMERIC_PROFILE_FIELDS)}]) AS field,
+    unnest([{", ".join(f"{f}::DOUBLE" for f in NUMERIC_PROFILE_FIELDS)}]) AS value
+  FROM loans
+)
+SELECT orig_year, field, count(*) AS n, count(*) FILTER (WHERE value IS NULL) AS n_missing,
+  round(100 * count(*) FILTER (WHERE value IS NULL) / count(*), 2) AS pct_missing,
+  min(value) AS min_value,
+  round(quantile_cont(value, 0.01), 6) AS p01,
+  round(quantile_cont(value, 0.5), 6) AS p50,
+  round(quantile_cont(value, 0.99), 6) AS p99,
+  max(value) AS max_value, round(avg(value), 3) AS mean_value
+FROM long GROUP BY orig_year, field
+"""
+
+CATEGORY_PROFILE_SQL = f"""
+WITH {_loans_cte()},
+long AS (
+  SELECT orig_year, unnest([{", ".join(f"'{f}'" for f in CATEGORY_PROFILE_FIELDS)}]) AS field,
+    unnest([{", ".join(f"{f}::VARCHAR" for f in CATEGORY_PROFILE_FIELDS)}]) AS value
+  FROM loans
+),
+c AS (SELECT orig_year, field, coalesce(value, '<MISSING>') AS value, count(*) AS n FROM long GROUP BY ALL)
+SELECT orig_year, field, value, n, round(100 * n / sum(n) OVER (PARTITION BY orig_year, field), 2) AS pct FROM c
+"""
+
+MISSING_DTI_EXPLAINED_SQL = f"""
+WITH {_loans_cte()}
+SELECT orig_year,
+  count(*) FILTER (WHERE orig_dti IS NULL) AS missing_dti,
+  count(*) FILTER (WHERE orig_dti IS NULL AND relief_refinance_indicator = 'Y') AS relief_refi_missing,
+  round(100 * (count(*) FILTER (WHERE orig_dti IS NULL AND relief_refinance_indicator = 'Y'))
+        / nullif(count(*) FILTER (WHERE orig_dti IS NULL), 0), 1) AS pct_relief
+FROM loans WHERE orig_year BETWEEN 2008 AND 2016 GROUP BY orig_year
+"""
+
+INTEGRITY_RULES_SQL = f"""
+WITH {_loans_cte()}, {_panel_cte()},
+ls AS (SELECT count(*) AS n, count(DISTINCT loan_id) AS d,
+  count(*) FILTER (WHERE credit_score IS NULL) AS l03,
+  count(*) FILTER (WHERE orig_dti IS NULL) AS l04,
+  count(*) FILTER (WHERE orig_dti > 65) AS l05, count(orig_dti) AS l05c,
+  count(*) FILTER (WHERE orig_cltv < orig_ltv) AS l06,
+  count(*) FILTER (WHERE orig_cltv IS NOT NULL AND orig_ltv IS NOT NULL) AS l06c,
+  count(*) FILTER (WHERE orig_interest_rate <= 0 OR orig_interest_rate > 15) AS l07,
+  count(*) FILTER (WHERE first_payment_date IS NULL) AS l08,
+  count(*) FILTER (WHERE maturity_date < first_payment_date) AS l09 FROM loans),
+ps AS (SELECT count(*) AS n,
+  count(*) FILTER (WHERE dq_status_raw = 'XX') AS p03,
+  count(*) FILTER (WHERE dq_status_raw IS NOT NULL AND dq_months IS NULL
+                   AND dq_status_raw NOT IN ('RA', 'XX')) AS p04,
+  count(*) FILTER (WHERE loan_age < 0) AS p05 FROM panel),
+pid AS (SELECT DISTINCT loan_id FROM panel),
+k AS (SELECT
+  (SELECT count(*) FROM loans WHERE loan_id NOT IN (SELECT loan_id FROM pid)) AS l02,
+  (SELECT count(*) FROM (SELECT loan_id, period_month FROM panel GROUP BY ALL HAVING count(*) > 1)) AS p01,
+  (SELECT count(*) FROM pid WHERE loan_id NOT IN (SELECT loan_id FROM loans)) AS p02,
+  (SELECT count(*) FROM pid) AS pidn),
+r AS (
+  SELECT 'L01' AS rule_id, 'loans' AS table_name, ls.n - ls.d AS failing, ls.n AS checked FROM ls
+  UNION ALL SELECT 'L02', 'loans', k.l02, ls.n FROM ls, k
+  UNION ALL SELECT 'L03', 'loans', l03, n FROM ls
+  UNION ALL SELECT 'L04', 'loans', l04, n FROM ls
+  UNION ALL SELECT 'L05', 'loans', l05, l05c FROM ls
+  UNION ALL SELECT 'L06', 'loans', l06, l06c FROM ls
+  UNION ALL SELECT 'L07', 'loans', l07, n FROM ls
+  UNION ALL SELECT 'L08', 'loans', l08, n FROM ls
+  UNION ALL SELECT 'L09', 'loans', l09, n FROM ls
+  UNION ALL SELECT 'P01', 'performance', k.p01, ps.n FROM ps, k
+  UNION ALL SELECT 'P02', 'performance', k.p02, k.pidn FROM k
+  UNION ALL SELECT 'P03', 'performance', p03, n FROM ps
+  UNION ALL SELECT 'P04', 'performance', p04, n FROM ps
+  UNION ALL SELECT 'P05', 'performance', p05, n FROM ps
+)
+SELECT r.rule_id, r.table_name, t.rule, failing::BIGINT AS failing, checked::BIGINT AS checked,
+  round(100 * failing / nullif(checked, 0), 3) AS pct_failing
+FROM r JOIN (VALUES {", ".join(f"('{k}', '{v[1]}')" for k, v in RULES.items())}) t(rule_id, rule) USING (rule_id)
+"""

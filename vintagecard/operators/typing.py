@@ -114,3 +114,91 @@ def type_performance(perf: DataFrame) -> DataFrame:
         null_if_code("mi_cancellation_indicator", "7").alias("mi_cancellation_indicator"),
         null_if_code("servicer_name").alias("servicer_name"),
     )
+
+
+# -- reference SQL (DuckDB) over the raw record tables -------------------------------
+# Whitespace trimmed from every raw field: space, tab, LF, CR.
+_WS = "' ' || chr(9) || chr(10) || chr(13)"
+
+
+def _t(c: str) -> str:
+    return f"trim({c}, {_WS})"
+
+
+def _s(c: str, code: str = "") -> str:
+    extra = f" OR {_t(c)} = '{code}'" if code else ""
+    return f"CASE WHEN {_t(c)} = ''{extra} THEN NULL ELSE {_t(c)} END"
+
+
+def _l(c: str, code: str = "") -> str:
+    return f"CASE WHEN regexp_full_match({_s(c, code)}, '[+-]?[0-9]+') THEN TRY_CAST({_s(c, code)} AS BIGINT) END"
+
+
+def _m(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({_t(c)}, '[0-9]{{6}}') THEN TRY_STRPTIME({_t(c)}, '%Y%m')::DATE END"
+
+
+def _score(c: str) -> str:
+    return f"CASE WHEN {_l(c)} BETWEEN 300 AND 850 THEN {_l(c)} END"
+
+
+TYPED_LOANS_SQL = f"""
+SELECT
+  {_t('loan_sequence_number')} AS loan_id,
+  2000 + TRY_CAST(substr({_t('loan_sequence_number')}, 2, 2) AS BIGINT) AS orig_year,
+  TRY_CAST(substr({_t('loan_sequence_number')}, 5, 1) AS BIGINT) AS orig_quarter,
+  {_score('credit_score')} AS credit_score,
+  {_score('vantage_score4')} AS vantage_score4,
+  {_m('first_payment_date')} AS first_payment_date,
+  {_m('maturity_date')} AS maturity_date,
+  {_s('first_time_homebuyer_flag', '9')} AS first_time_homebuyer_flag,
+  {_s('msa')} AS msa,
+  {_l('mi_pct', '999')} AS mi_pct,
+  {_l('num_units', '99')} AS num_units,
+  {_s('occupancy_status', '9')} AS occupancy_status,
+  {_l('orig_cltv', '999')} AS orig_cltv,
+  {_l('orig_dti', '999')} AS orig_dti,
+  TRY_CAST({_s('orig_upb')} AS DECIMAL(18,2)) AS orig_upb,
+  {_l('orig_ltv', '999')} AS orig_ltv,
+  TRY_CAST({_s('orig_interest_rate')} AS DECIMAL(18,9)) AS orig_interest_rate,
+  {_s('channel', '9')} AS channel,
+  {_s('ppm_flag')} AS ppm_flag,
+  {_s('amortization_type')} AS amortization_type,
+  {_s('property_state')} AS property_state,
+  {_s('property_type', '99')} AS property_type,
+  {_s('postal_code')} AS postal_code_3digit,
+  {_s('loan_purpose', '9')} AS loan_purpose,
+  {_l('orig_loan_term')} AS orig_loan_term,
+  {_l('num_borrowers', '99')} AS num_borrowers,
+  {_s('seller_name')} AS seller_name,
+  {_s('super_conforming_flag')} AS super_conforming_flag,
+  {_s('special_eligibility_program')} AS special_eligibility_program,
+  {_s('relief_refinance_indicator')} AS relief_refinance_indicator,
+  {_s('property_valuation_method', '7')} AS property_valuation_method,
+  {_s('interest_only_indicator')} AS interest_only_indicator
+FROM orig_records
+"""
+
+TYPED_PANEL_SQL = f"""
+SELECT
+  {_t('loan_sequence_number')} AS loan_id,
+  {_m('monthly_reporting_period')} AS period_month,
+  TRY_CAST({_s('current_actual_upb')} AS DECIMAL(18,2)) AS current_upb,
+  {_s('current_loan_delinquency_status')} AS dq_status_raw,
+  {_l('current_loan_delinquency_status')} AS dq_months,
+  {_s('current_loan_delinquency_status')} = 'RA' AS is_reo,
+  {_l('loan_age')} AS loan_age,
+  {_l('remaining_months_to_maturity')} AS remaining_months,
+  {_s('modification_flag')} AS modification_flag,
+  {_s('zero_balance_code')} AS zero_balance_code,
+  {_m('zero_balance_effective_date')} AS zero_balance_date,
+  TRY_CAST({_s('current_interest_rate')} AS DECIMAL(18,9)) AS current_interest_rate,
+  {_l('estimated_ltv', '999')} AS estimated_ltv,
+  {_s('payment_deferral')} AS payment_deferral,
+  {_s('delinquency_due_to_disaster')} AS dq_due_to_disaster,
+  {_s('borrower_assistance_status_code')} AS borrower_assistance_code,
+  TRY_CAST({_s('actual_loss')} AS DECIMAL(18,2)) AS actual_loss,
+  {_s('mi_cancellation_indicator', '7')} AS mi_cancellation_indicator,
+  {_s('servicer_name')} AS servicer_name
+FROM perf_records
+"""
