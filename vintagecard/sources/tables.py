@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from vintagecard.session import read_input, table_path
 
-DEFAULT_SPREAD_BUCKETS = 16
-
 
 def write_clustered(df: DataFrame, path: str, cluster_by: list[str]) -> None:
     """Replace the table at ``path``, rows sorted by ``cluster_by`` within files.
@@ -24,19 +22,16 @@ def write_clustered(df: DataFrame, path: str, cluster_by: list[str]) -> None:
     df.sortWithinPartitions(*cluster_by).write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(
-    df: DataFrame, path: str, partition_by: str, cluster_by: list[str],
-    spread_key: str = "loan_id", spread_buckets: int = DEFAULT_SPREAD_BUCKETS,
-) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: str, cluster_by: list[str]) -> None:
     """Replace a table partitioned by ``partition_by`` (e.g. reporting month).
 
-    Rows are shuffled on (partition value, hash bucket of ``spread_key``): each
-    task writes few partition folders, and one busy month is spread over
-    ``spread_buckets`` tasks instead of one.
+    Rows are range-partitioned on (partition value, clustering keys): each
+    task holds a contiguous run of months, so it writes few folders, and a
+    busy month is split across tasks by the clustering key instead of landing
+    in one.  The output file count stays near tasks + months.
     """
-    bucket = F.pmod(F.xxhash64(F.col(spread_key)), F.lit(spread_buckets))
     (
-        df.repartition(F.col(partition_by), bucket)
+        df.repartitionByRange(F.col(partition_by), *[F.col(c) for c in cluster_by])
         .sortWithinPartitions(partition_by, *cluster_by)
         .write.mode("overwrite")
         .partitionBy(partition_by)
