@@ -198,8 +198,11 @@ def psi_from_counts(
         F.col("_e").isNotNull(), (F.lit(eps) - F.col("_e")) * F.log(F.lit(eps) / F.col("_e"))
     ).otherwise(F.lit(0.0))
     per_group = j.groupBy(*ek, *group_cols).agg(F.sum(term).alias("_S"))
+    # Every term is >= 0; the clamp only removes rounding residue of the
+    # "all baseline bins minus the present ones" correction.
+    total = F.col("_S") + F.coalesce(F.col("_T"), F.lit(0.0))
     out = per_group.join(F.broadcast(missing_all), ek, "left").select(
-        *ek, *group_cols, (F.col("_S") + F.coalesce(F.col("_T"), F.lit(0.0))).alias("psi")
+        *ek, *group_cols, F.greatest(total, F.lit(0.0)).alias("psi")
     )
     return out if keys else out.drop("_k")
 
