@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from vintagecard.operators import labels, typing
 from vintagecard.operators.labels import EVENT_FLAGS, HORIZON_MONTHS, _event_tests
@@ -69,9 +70,19 @@ def start_state_stream(
     )
 
 
+STATE_SCHEMA = (
+    "loan_id string, latest_month date, max_age_observed bigint, "
+    + ", ".join(f"{f} boolean" for f in EVENT_FLAGS)
+    + ", months_to_default bigint, batch_id bigint"
+)
+
+
 def latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest state row of every loan across the written batches."""
-    rows = spark.read.parquet(state_dir)
+    try:
+        rows = spark.read.parquet(state_dir)
+    except AnalysisException:  # no batch has been written yet
+        rows = spark.createDataFrame([], STATE_SCHEMA)
     cols = ["latest_month", "max_age_observed", *EVENT_FLAGS, "months_to_default"]
     newest = rows.groupBy("loan_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("s"))
     return newest.select("loan_id", *[F.col(f"s.{c}").alias(c) for c in cols])
