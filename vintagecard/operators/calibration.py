@@ -125,3 +125,48 @@ def score_to_pd(summary: DataFrame, offset: float, factor: float, a: float, b: f
         F.col("score").cast("bigint").alias("score"), ttc.alias("pd_ttc"),
         pit_pd(ttc, a, b).alias("pd_pit"),
     )
+
+
+# -- reference SQL (DuckDB) for the scorecard given as a bin specification -----------
+def _logit_sql(p: str) -> str:
+    q = f"least(greatest({p}, 1e-6), 1 - 1e-6)"
+    return f"ln({q} / (1 - {q}))"
+
+
+def _calibration_sql() -> dict[str, str]:
+    from vintagecard.operators.scorecard import SCORE_PORTFOLIO_SQL, SCORE_SUMMARY_SQL, scaling
+
+    factor, offset = scaling()
+    terms = """ab AS (SELECT (SELECT first(coef) FROM score_spec WHERE feature = 'calib_a') AS a,
+                      (SELECT first(coef) FROM score_spec WHERE feature = 'calib_b') AS b)"""
+    apply = f"""
+WITH sp AS ({SCORE_PORTFOLIO_SQL}), {terms}
+SELECT loan_id, sample_role, orig_year, target_bad_24m, score, pd,
+  1 / (1 + exp(-(ab.a + ab.b * {_logit_sql('pd')}))) AS pd_pit
+FROM sp, ab
+"""
+    summary = f"""
+WITH c AS ({apply}),
+l AS (SELECT sample_role, target_bad_24m AS y, unnest(['ttc', 'pit']) AS pd_type, unnest([pd, pd_pit]) AS p
+      FROM c WHERE target_bad_24m IS NOT NULL),
+g AS (SELECT sample_role, pd_type, count(*) AS loans, sum(y)::BIGINT AS bads, sum(p) AS e, sum(p * (1 - p)) AS v
+      FROM l GROUP BY ALL),
+z AS (SELECT *, CASE WHEN v > 0 THEN (bads - e) / sqrt(v) END AS z FROM g)
+SELECT sample_role, pd_type, loans, bads, bads / loans AS actual_bad_rate, e / loans AS predicted_bad_rate,
+  CASE WHEN e <> 0 THEN bads / e END AS ratio_actual_to_predicted, z,
+  CASE WHEN z IS NULL THEN 'n/a' WHEN abs(z) < 1.96 THEN 'green' WHEN abs(z) < 2.58 THEN 'amber' ELSE 'red' END
+    AS traffic_light
+FROM z
+"""
+    lookup = f"""
+WITH s AS ({SCORE_SUMMARY_SQL}), {terms},
+r AS (SELECT unnest(generate_series(s.min_score, s.max_score)) AS score FROM s),
+t AS (SELECT score::BIGINT AS score, 1 / (1 + exp((score - {offset!r}) / {factor!r})) AS pd_ttc FROM r)
+SELECT score, pd_ttc, 1 / (1 + exp(-(ab.a + ab.b * {_logit_sql('pd_ttc')}))) AS pd_pit FROM t, ab
+"""
+    return {"apply": apply, "summary": summary, "lookup": lookup}
+
+
+APPLY_CALIBRATION_SQL = _calibration_sql()["apply"]
+CALIBRATION_SUMMARY_SQL = _calibration_sql()["summary"]
+SCORE_TO_PD_SQL = _calibration_sql()["lookup"]

@@ -259,3 +259,18 @@ def viz_state(state: DataFrame, min_labeled: int = 300, k: int = 20, period: str
         .limit(k)
         .select("property_state", "period", "loans", "labeled_loans", "bad_rate", "avg_score")
     )
+
+
+# -- reference SQL (DuckDB) for the scorecard given as a bin specification -----------
+def _distribution_sql() -> str:
+    from vintagecard.operators.scorecard import SCORE_PORTFOLIO_SQL
+
+    return f"""
+WITH sp AS ({SCORE_PORTFOLIO_SQL})
+SELECT sample_role, (floor(score / 10) * 10)::BIGINT AS score_bucket, count(*) AS loans,
+  count(*) FILTER (WHERE target_bad_24m = 1) AS bads, avg(target_bad_24m) AS bad_rate
+FROM sp GROUP BY ALL
+"""
+
+
+DASH_SCORE_DISTRIBUTION_SQL = _distribution_sql()

@@ -391,3 +391,87 @@ def load_model(spark: SparkSession, path: str) -> Scorecard:
 def card_order(rows: list) -> list:
     """Rows of a model document in declared feature order."""
     return sorted(rows, key=lambda r: _feature_rank(r["feature"], 0))
+
+
+# -- reference SQL (DuckDB) for the scorecard given as a bin specification -----------
+# Features of the given specification table, in scoring column order.
+GIVEN_FEATURES = (
+    ("credit_score", "numeric"),
+    ("orig_ltv", "numeric"),
+    ("orig_dti", "numeric"),
+    ("num_borrowers", "numeric"),
+    ("occupancy_status", "categorical"),
+    ("loan_purpose", "categorical"),
+    ("channel", "categorical"),
+    ("first_time_homebuyer_flag", "categorical"),
+)
+
+
+def _spec_ctes() -> str:
+    factor, offset = scaling()
+    return f"""
+spec AS (SELECT DISTINCT feature, kind, bin_no, bin_label, upper_edge, level, woe, coef FROM score_spec),
+k AS (SELECT count(DISTINCT feature) AS k FROM spec WHERE kind IN ('numeric', 'categorical')),
+b0 AS (SELECT first(coef) AS b0 FROM spec WHERE kind = 'intercept'),
+pts AS (
+  SELECT s.feature, s.bin_label AS bin, s.level, coalesce(s.woe, 0.0) AS woe, s.coef,
+    round_even({offset!r} / k.k - {factor!r} * (s.coef * coalesce(s.woe, 0.0) + b0.b0 / k.k), 0)::BIGINT AS points
+  FROM spec s, k, b0 WHERE s.kind IN ('numeric', 'categorical')
+  UNION ALL
+  SELECT f.feature, '{NEUTRAL}', NULL, 0.0, f.coef, round_even({offset!r} / k.k - {factor!r} * (b0.b0 / k.k), 0)::BIGINT
+  FROM (SELECT feature, first(coef) AS coef FROM spec WHERE kind IN ('numeric', 'categorical') GROUP BY feature) f, k, b0
+)"""
+
+
+SCALE_POINTS_SQL = f"WITH {_spec_ctes()} SELECT feature, bin, level, woe, coef, points FROM pts"
+
+
+def _bin_sql(name: str, kind: str, src: str) -> str:
+    if kind == "numeric":
+        return (
+            f"CASE WHEN {src}.{name} IS NULL THEN 'MISSING' ELSE coalesce((SELECT arg_min(s.bin_label, s.bin_no) "
+            f"FROM spec s WHERE s.feature = '{name}' AND s.upper_edge IS NOT NULL "
+            f"AND {src}.{name}::DOUBLE <= s.upper_edge), 'MISSING') END"
+        )
+    return (
+        f"coalesce((SELECT first(s.bin_label) FROM spec s WHERE s.feature = '{name}' "
+        f"AND s.level = coalesce({src}.{name}::VARCHAR, 'MISSING')), "
+        f"CASE WHEN EXISTS (SELECT 1 FROM spec s WHERE s.feature = '{name}' AND s.bin_label = 'OTHER') "
+        f"THEN 'OTHER' ELSE '{UNSEEN}' END)"
+    )
+
+
+def _score_portfolio_sql() -> str:
+    from vintagecard.operators.features import MODEL_BASE_SQL
+
+    factor, offset = scaling()
+    bins = ",\n    ".join(f"{_bin_sql(n, k, 'p')} AS bin_{n}" for n, k in GIVEN_FEATURES)
+    pts = ",\n    ".join(
+        f"coalesce((SELECT first(points) FROM pts WHERE pts.feature = '{n}' AND pts.bin = b.bin_{n} "
+        f"AND pts.bin <> '{NEUTRAL}'), (SELECT first(points) FROM pts WHERE pts.feature = '{n}' "
+        f"AND pts.bin = '{NEUTRAL}')) AS pts_{n}"
+        for n, _ in GIVEN_FEATURES
+    )
+    total = " + ".join(f"pts_{n}" for n, _ in GIVEN_FEATURES)
+    cols = ", ".join(f"pts_{n}, bin_{n}" for n, _ in GIVEN_FEATURES)
+    return f"""
+WITH {_spec_ctes()},
+mb AS ({MODEL_BASE_SQL}),
+p AS (SELECT * REPLACE (CASE WHEN channel = 'R' THEN 'RETAIL' WHEN channel IS NOT NULL THEN 'THIRD_PARTY' END AS channel)
+      FROM mb),
+b AS (SELECT p.*, {bins} FROM p),
+s AS (SELECT b.*, {pts} FROM b),
+t AS (SELECT s.*, ({total})::BIGINT AS score FROM s)
+SELECT loan_id, orig_year, orig_quarter, sample_role, target_bad_24m, score,
+  round_even(1.0 / (1.0 + exp((score - {offset!r}) / {factor!r})), 6) AS pd,
+  credit_score, vantage_score4, property_state, {cols}
+FROM t
+"""
+
+
+SCORE_PORTFOLIO_SQL = _score_portfolio_sql()
+
+SCORE_SUMMARY_SQL = f"""
+WITH sp AS ({SCORE_PORTFOLIO_SQL})
+SELECT min(score) AS min_score, max(score) AS max_score, trunc(median(score))::BIGINT AS median_score FROM sp
+"""

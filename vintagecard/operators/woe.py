@@ -148,3 +148,40 @@ def kinds_of(spec: DataFrame) -> DataFrame:
     return spec.where(F.col("kind").isin("numeric", "categorical")).groupBy("feature").agg(
         F.first("kind").alias("type")
     )
+
+
+# -- reference SQL (DuckDB) for the scorecard given as a bin specification -----------
+def _woe_sql() -> str:
+    from vintagecard.operators.scorecard import GIVEN_FEATURES, SCORE_PORTFOLIO_SQL
+
+    names = ", ".join(f"'{n}'" for n, _ in GIVEN_FEATURES)
+    bins = ", ".join(f"bin_{n}" for n, _ in GIVEN_FEATURES)
+    return f"""
+WITH sp AS ({SCORE_PORTFOLIO_SQL}),
+l AS (SELECT target_bad_24m AS y, unnest([{names}]) AS feature, unnest([{bins}]) AS bin
+      FROM sp WHERE sample_role = 'train' AND target_bad_24m IS NOT NULL),
+c AS (SELECT feature, bin, count(*) AS n, sum(y) AS bads FROM l GROUP BY ALL),
+t AS (SELECT feature, sum(n - bads) AS g_tot, sum(bads) AS b_tot, sum(n) AS n_tot, count(*) AS k
+      FROM c GROUP BY feature),
+w AS (SELECT c.*, t.n_tot,
+        ((c.n - c.bads) + {SMOOTH}) / (t.g_tot + {SMOOTH} * t.k) AS pg,
+        (c.bads + {SMOOTH}) / (t.b_tot + {SMOOTH} * t.k) AS pb
+      FROM c JOIN t USING (feature))
+SELECT feature, bin, n, bads::BIGINT AS bads, (n - bads)::BIGINT AS goods, n / n_tot AS pct_pop, bads / n AS bad_rate,
+  CASE WHEN n >= {MIN_BIN_N} THEN ln(pg / pb) ELSE 0.0 END AS woe,
+  (pg - pb) * CASE WHEN n >= {MIN_BIN_N} THEN ln(pg / pb) ELSE 0.0 END AS iv
+FROM w
+"""
+
+
+WOE_TABLE_SQL = _woe_sql()
+
+INFORMATION_VALUE_SQL = f"""
+WITH w AS ({WOE_TABLE_SQL}),
+kinds AS (SELECT feature, first(kind) AS type FROM score_spec WHERE kind IN ('numeric', 'categorical') GROUP BY feature),
+f AS (SELECT feature, count(*) AS n_bins, sum(iv) AS iv FROM w GROUP BY feature)
+SELECT f.feature, kinds.type, f.n_bins, round_even(f.iv, 4) AS iv,
+  CASE WHEN f.iv < 0.02 THEN 'unpredictive' WHEN f.iv < 0.1 THEN 'weak' WHEN f.iv < 0.3 THEN 'medium'
+       WHEN f.iv < 0.5 THEN 'strong' ELSE 'very strong' END AS strength
+FROM f LEFT JOIN kinds USING (feature)
+"""
