@@ -37,8 +37,13 @@ def feature_stability_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_woe(spark: SparkSession, data_dir: str, card: Scorecard) -> DataFrame:
-    """Labelled training rows with each feature as the WoE of its train bin."""
+    """Labelled training rows with each feature as the WoE of its train bin.
+
+    The training rows are checkpointed once: the WoE table and the WoE
+    projection both read the saved copy instead of re-deriving the labels.
+    """
     train = stages.train_rows(spark, data_dir).where(F.col(TARGET).isNotNull())
+    train = cut_lineage(train.select("orig_year", TARGET, *card.names))
     table = woe.woe_table(train, card)
     return woe.woe_frame(train, card, table).select(TARGET, *card.names)
 
