@@ -268,3 +268,51 @@ def validation_summary(scores: DataFrame, metrics: DataFrame, psi: DataFrame, fe
         worst.select("max_psi_year").scalar().alias("max_psi_year"),
         worst.select("shifted_years").scalar().alias("shifted_years"),
     )
+
+
+# -- reference SQL (DuckDB) for the scorecard given as a bin specification -----------
+def _band_sqls() -> dict[str, str]:
+    from vintagecard.operators.scorecard import SCORE_PORTFOLIO_SQL
+
+    probs = ", ".join(repr(p) for p in BAND_PROBS)
+    banded = f"""
+sp AS ({SCORE_PORTFOLIO_SQL}),
+q AS (SELECT list_sort(list_distinct(quantile_cont(score::DOUBLE, [{probs}]))) AS cuts
+      FROM sp WHERE sample_role = 'train'),
+e AS (SELECT sp.*, len(list_filter(q.cuts, lambda c: c < sp.score)) + 1 AS i, q.cuts FROM sp, q),
+bd AS (SELECT e.*, 'B' || lpad(i::VARCHAR, 2, '0') AS band,
+         (CASE WHEN i = 1 THEN 'min' ELSE (floor(cuts[i - 1]) + 1)::BIGINT::VARCHAR END) || '-' ||
+         (CASE WHEN i = len(cuts) + 1 THEN 'max' ELSE floor(cuts[i])::BIGINT::VARCHAR END) AS score_range
+       FROM e)"""
+    assign = f"WITH {banded} SELECT loan_id, sample_role, orig_year, score, band, score_range FROM bd"
+    bands = f"""
+WITH {banded},
+g AS (SELECT sample_role, band, count(*) AS loans, coalesce(sum(target_bad_24m), 0)::BIGINT AS bads,
+        count(target_bad_24m) AS labeled, avg(pd) AS mean_pd, min(score) AS min_score, max(score) AS max_score,
+        first(score_range) AS score_range FROM bd GROUP BY ALL)
+SELECT sample_role, band, loans, bads, labeled, mean_pd, min_score, max_score,
+  CASE WHEN labeled > 0 THEN bads / labeled END AS bad_rate,
+  loans / sum(loans) OVER (PARTITION BY sample_role) AS pct_of_role, score_range
+FROM g
+"""
+    psi = f"""
+WITH {banded},
+ex AS (SELECT band, count(*) / sum(count(*)) OVER () AS e FROM bd WHERE sample_role = 'train' GROUP BY band),
+ac AS (SELECT orig_year, band, count(*) / sum(count(*)) OVER (PARTITION BY orig_year) AS a FROM bd GROUP BY orig_year, band),
+yrs AS (SELECT orig_year, count(*) AS loans, string_agg(DISTINCT sample_role, ',' ORDER BY sample_role) AS roles
+        FROM bd GROUP BY orig_year),
+grid AS (SELECT y.orig_year, b.band FROM yrs y, (SELECT band FROM ex UNION SELECT band FROM ac) b),
+terms AS (SELECT g.orig_year, greatest(coalesce(ac.a, 0), {PSI_EPS!r}) AS a, greatest(coalesce(ex.e, 0), {PSI_EPS!r}) AS e
+          FROM grid g LEFT JOIN ac ON g.orig_year = ac.orig_year AND g.band = ac.band LEFT JOIN ex ON g.band = ex.band
+          WHERE ac.a IS NOT NULL OR ex.e IS NOT NULL),
+p AS (SELECT orig_year, sum((a - e) * ln(a / e)) AS psi FROM terms GROUP BY orig_year)
+SELECT y.orig_year, y.loans, y.roles, p.psi,
+  CASE WHEN p.psi < 0.10 THEN 'stable' WHEN p.psi < 0.25 THEN 'monitor' ELSE 'significant shift' END AS status
+FROM yrs y JOIN p USING (orig_year)
+"""
+    return {"assign": assign, "bands": bands, "psi": psi}
+
+
+ASSIGN_SCORE_BANDS_SQL = _band_sqls()["assign"]
+SCORE_BANDS_SQL = _band_sqls()["bands"]
+PSI_BY_VINTAGE_SQL = _band_sqls()["psi"]
