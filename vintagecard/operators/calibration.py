@@ -170,3 +170,34 @@ SELECT score, pd_ttc, 1 / (1 + exp(-(ab.a + ab.b * {_logit_sql('pd_ttc')}))) AS
 APPLY_CALIBRATION_SQL = _calibration_sql()["apply"]
 CALIBRATION_SUMMARY_SQL = _calibration_sql()["summary"]
 SCORE_TO_PD_SQL = _calibration_sql()["lookup"]
+
+
+def _band_calibration_sql() -> dict[str, str]:
+    from vintagecard.operators.validation import banded_ctes
+
+    roles = ", ".join(f"'{r}'" for r in EVALUATION_ROLES)
+    bands = f"""
+WITH {banded_ctes()},
+ab AS (SELECT (SELECT first(coef) FROM score_spec WHERE feature = 'calib_a') AS a,
+              (SELECT first(coef) FROM score_spec WHERE feature = 'calib_b') AS b),
+c AS (SELECT bd.*, 1 / (1 + exp(-(ab.a + ab.b * {_logit_sql('pd')}))) AS pd_pit FROM bd, ab),
+g AS (SELECT sample_role, band, count(*) AS loans, sum(target_bad_24m)::BIGINT AS bads, sum(pd_pit) AS e,
+        sum(pd_pit * (1 - pd_pit)) AS v, avg(pd) AS predicted_pd_ttc
+      FROM c WHERE target_bad_24m IS NOT NULL AND sample_role IN ({roles}) GROUP BY ALL),
+z AS (SELECT *, CASE WHEN v > 0 THEN (bads - e) / sqrt(v) END AS z FROM g)
+SELECT sample_role, band, loans, bads, bads / loans AS actual_bad_rate, e / loans AS predicted_pd_pit,
+  predicted_pd_ttc, z,
+  CASE WHEN z IS NULL THEN 'n/a' WHEN abs(z) < 1.96 THEN 'green' WHEN abs(z) < 2.58 THEN 'amber' ELSE 'red' END
+    AS traffic_light
+FROM z
+"""
+    matrix = f"""
+WITH b AS ({bands})
+SELECT band, {", ".join(f"first(traffic_light) FILTER (WHERE sample_role = '{r}') AS {r}" for r in EVALUATION_ROLES)}
+FROM b GROUP BY band
+"""
+    return {"bands": bands, "matrix": matrix}
+
+
+CALIBRATION_BANDS_SQL = _band_calibration_sql()["bands"]
+TRAFFIC_LIGHT_MATRIX_SQL = _band_calibration_sql()["matrix"]

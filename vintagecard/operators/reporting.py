@@ -274,3 +274,149 @@ FROM sp GROUP BY ALL
 
 
 DASH_SCORE_DISTRIBUTION_SQL = _distribution_sql()
+
+
+def _dash_sqls() -> dict[str, str]:
+    from vintagecard.operators.calibration import CALIBRATION_BANDS_SQL, SCORE_TO_PD_SQL
+    from vintagecard.operators.labels import LABEL_OUTCOMES_SQL
+    from vintagecard.operators.scorecard import SCALE_POINTS_SQL, SCORE_PORTFOLIO_SQL
+    from vintagecard.operators.validation import (
+        CSI_BY_VINTAGE_SQL,
+        DISCRIMINATION_METRICS_SQL,
+        PSI_BY_VINTAGE_SQL,
+        SCORE_BANDS_SQL,
+    )
+    from vintagecard.operators.woe import FEATURE_STABILITY_SCREEN_SQL, INFORMATION_VALUE_SQL, WOE_TABLE_SQL
+
+    def case(mapping: dict[str, str], col: str, default: str) -> str:
+        whens = " ".join(f"WHEN {col} = '{k}' THEN '{v}'" for k, v in mapping.items())
+        return f"CASE {whens} ELSE {default} END"
+
+    state = f"""
+WITH sp AS ({SCORE_PORTFOLIO_SQL}), lk AS ({SCORE_TO_PD_SQL})
+SELECT property_state,
+  CASE WHEN orig_year <= 2015 THEN '2005-2015' WHEN orig_year <= 2019 THEN '2016-2019'
+       WHEN orig_year <= 2021 THEN '2020-2021' ELSE '2022-2026' END AS period,
+  count(*) AS loans, count(target_bad_24m) AS labeled_loans,
+  count(*) FILTER (WHERE target_bad_24m = 1) AS bads, avg(target_bad_24m) AS bad_rate,
+  avg(sp.score) AS avg_score, avg(lk.pd_pit) AS avg_predicted_pd_pit
+FROM sp LEFT JOIN lk USING (score) WHERE property_state IS NOT NULL GROUP BY ALL
+"""
+    bands = f"""
+WITH b AS ({SCORE_BANDS_SQL}), c AS ({CALIBRATION_BANDS_SQL})
+SELECT b.sample_role, {case(SAMPLE_LABELS, "b.sample_role", repr(OTHER_SAMPLE_LABEL))} AS sample_label,
+  b.band, b.score_range, b.loans, b.pct_of_role, b.bads, b.bad_rate, b.mean_pd AS predicted_pd_ttc,
+  c.predicted_pd_pit, c.z AS calibration_z, c.traffic_light
+FROM b LEFT JOIN c USING (sample_role, band)
+"""
+    csi = f"""
+WITH c AS ({CSI_BY_VINTAGE_SQL}), iv AS ({INFORMATION_VALUE_SQL})
+SELECT c.feature, c.orig_year, c.csi, c.status, iv.iv FROM c LEFT JOIN iv USING (feature)
+"""
+    card = f"""
+WITH w AS ({WOE_TABLE_SQL}), p AS ({SCALE_POINTS_SQL}), iv AS ({INFORMATION_VALUE_SQL}),
+st AS ({FEATURE_STABILITY_SCREEN_SQL})
+SELECT w.feature, w.bin, w.n AS train_loans, w.pct_pop, w.bad_rate, w.woe,
+  coalesce((SELECT first(points) FROM p WHERE p.feature = w.feature AND p.bin = w.bin AND p.bin <> '__NEUTRAL__'),
+           (SELECT first(points) FROM p WHERE p.feature = w.feature AND p.bin = '__NEUTRAL__')) AS points,
+  iv.iv AS feature_iv, iv.strength, st.median_yearly_csi,
+  (SELECT first(coef) FROM p WHERE p.feature = w.feature) AS model_coefficient
+FROM w LEFT JOIN iv USING (feature) LEFT JOIN st USING (feature)
+"""
+    groups = case(SAMPLE_GROUPS, "sample_role", "NULL")
+    vintage = f"""
+WITH o AS ({LABEL_OUTCOMES_SQL}), m AS ({DISCRIMINATION_METRICS_SQL}), sp AS ({SCORE_PORTFOLIO_SQL}),
+lk AS ({SCORE_TO_PD_SQL}), ps AS ({PSI_BY_VINTAGE_SQL}),
+oa AS (SELECT orig_year, count(*) AS loans, count(target_bad_24m) AS labeled_loans,
+         count(*) FILTER (WHERE target_bad_24m = 1) AS bads, avg(target_bad_24m) AS bad_rate,
+         avg(target_bad_24m_raw) AS bad_rate_unadjusted,
+         avg(CASE WHEN coalesce(any_forbearance, false) THEN 1 ELSE 0 END) AS pct_ever_forbearance,
+         coalesce(max({groups}), '{MONITORING_GROUP}') AS sample_group
+       FROM o GROUP BY orig_year),
+mm AS (SELECT segment::BIGINT AS orig_year, gini, ks, auc, gini_credit_score_only,
+         gini - gini_credit_score_only AS gini_lift_vs_credit_score FROM m WHERE level = 'orig_year'),
+sa AS (SELECT sp.orig_year, avg(sp.score) AS avg_score, avg(sp.credit_score) AS avg_credit_score,
+         avg(lk.pd_ttc) AS predicted_pd_ttc, avg(lk.pd_pit) AS predicted_pd_pit
+       FROM sp LEFT JOIN lk USING (score) GROUP BY sp.orig_year)
+SELECT oa.orig_year, oa.loans, labeled_loans, bads, bad_rate, bad_rate_unadjusted, pct_ever_forbearance, sample_group,
+  gini, ks, auc, gini_credit_score_only, gini_lift_vs_credit_score, avg_score, avg_credit_score,
+  predicted_pd_ttc, predicted_pd_pit, ps.psi AS score_psi, ps.status AS score_psi_status
+FROM oa LEFT JOIN mm ON oa.orig_year IS NOT DISTINCT FROM mm.orig_year
+LEFT JOIN sa ON oa.orig_year IS NOT DISTINCT FROM sa.orig_year
+LEFT JOIN ps ON oa.orig_year IS NOT DISTINCT FROM ps.orig_year
+"""
+    return {"state": state, "bands": bands, "csi": csi, "card": card, "vintage": vintage}
+
+
+DASH_STATE_SQL = _dash_sqls()["state"]
+DASH_SCORE_BANDS_SQL = _dash_sqls()["bands"]
+DASH_CSI_SQL = _dash_sqls()["csi"]
+DASH_SCORECARD_SQL = _dash_sqls()["card"]
+DASH_VINTAGE_SQL = _dash_sqls()["vintage"]
+
+
+def _viz_sqls() -> dict[str, str]:
+    def case(mapping: dict[str, str], col: str, default: str) -> str:
+        whens = " ".join(f"WHEN {col} = '{k}' THEN '{v}'" for k, v in mapping.items())
+        return f"CASE {whens} ELSE {default} END"
+
+    def cap(col: str) -> str:
+        return f"upper(substr({col}, 1, 1)) || substr({col}, 2)"
+
+    return {
+        "target": f"""
+WITH v AS ({DASH_VINTAGE_SQL})
+SELECT orig_year, 'Adjusted (forbearance excluded)' AS series, bad_rate FROM v WHERE bad_rate IS NOT NULL
+UNION ALL
+SELECT orig_year, 'Unadjusted (raw 90+ days past due)', bad_rate_unadjusted FROM v WHERE bad_rate IS NOT NULL
+""",
+        "gini": f"""
+WITH v AS ({DASH_VINTAGE_SQL})
+SELECT orig_year, 'Scorecard' AS model, gini, substr(sample_group, 3) AS sample_group FROM v WHERE gini IS NOT NULL
+UNION ALL
+SELECT orig_year, 'Credit score alone', gini_credit_score_only, substr(sample_group, 3) FROM v WHERE gini IS NOT NULL
+""",
+        "psi": f"WITH v AS ({DASH_VINTAGE_SQL}) SELECT orig_year, score_psi, score_psi_status AS status, sample_group FROM v",
+        "rank": f"""
+WITH b AS ({DASH_SCORE_BANDS_SQL})
+SELECT sample_label AS sample, band, score_range, loans, pct_of_role, bad_rate FROM b WHERE bad_rate IS NOT NULL
+""",
+        "calibration": f"""
+WITH b AS ({DASH_SCORE_BANDS_SQL})
+SELECT sample_label AS sample, band, {cap('traffic_light')} AS traffic_light, bad_rate, predicted_pd_pit
+FROM b WHERE traffic_light IS NOT NULL
+""",
+        "csi": f"""
+WITH c AS ({DASH_CSI_SQL})
+SELECT {case(DISPLAY_NAMES, 'feature', 'feature')} AS feature, orig_year,
+  '''' || lpad((orig_year % 100)::VARCHAR, 2, '0') AS year, csi, {cap('status')} AS status
+FROM c
+""",
+        "points": f"""
+WITH d AS ({DASH_SCORECARD_SQL})
+SELECT feature, max(points) - min(points) AS points_range, min(points) AS min_points, max(points) AS max_points,
+  first(feature_iv) AS feature_iv
+FROM d GROUP BY feature
+""",
+        "card": f"""
+WITH d AS ({DASH_SCORECARD_SQL})
+SELECT feature, bin, points, pct_pop, bad_rate, feature_iv, dense_rank() OVER (ORDER BY feature_iv DESC) AS feature_rank
+FROM d
+""",
+        "state": f"""
+WITH s AS ({DASH_STATE_SQL})
+SELECT property_state, period, loans, labeled_loans, bad_rate, avg_score FROM s
+WHERE period = '2005-2015' AND labeled_loans >= 300 ORDER BY bad_rate DESC, property_state LIMIT 20
+""",
+    }
+
+
+VIZ_TARGET_STORY_SQL = _viz_sqls()["target"]
+VIZ_GINI_BY_VINTAGE_SQL = _viz_sqls()["gini"]
+VIZ_SCORE_PSI_SQL = _viz_sqls()["psi"]
+VIZ_RANK_ORDERING_SQL = _viz_sqls()["rank"]
+VIZ_CALIBRATION_SQL = _viz_sqls()["calibration"]
+VIZ_CSI_SQL = _viz_sqls()["csi"]
+VIZ_POINTS_RANGE_SQL = _viz_sqls()["points"]
+VIZ_SCORECARD_SQL = _viz_sqls()["card"]
+VIZ_STATE_SQL = _viz_sqls()["state"]

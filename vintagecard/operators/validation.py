@@ -271,11 +271,12 @@ def validation_summary(scores: DataFrame, metrics: DataFrame, psi: DataFrame, fe
 
 
 # -- reference SQL (DuckDB) for the scorecard given as a bin specification -----------
-def _band_sqls() -> dict[str, str]:
+def banded_ctes() -> str:
+    """CTEs ``sp`` (scored portfolio) and ``bd`` (scored rows with band and range)."""
     from vintagecard.operators.scorecard import SCORE_PORTFOLIO_SQL
 
     probs = ", ".join(repr(p) for p in BAND_PROBS)
-    banded = f"""
+    return f"""
 sp AS ({SCORE_PORTFOLIO_SQL}),
 q AS (SELECT list_sort(list_distinct(quantile_cont(score::DOUBLE, [{probs}]))) AS cuts
       FROM sp WHERE sample_role = 'train'),
@@ -284,6 +285,10 @@ bd AS (SELECT e.*, 'B' || lpad(i::VARCHAR, 2, '0') AS band,
          (CASE WHEN i = 1 THEN 'min' ELSE (floor(cuts[i - 1]) + 1)::BIGINT::VARCHAR END) || '-' ||
          (CASE WHEN i = len(cuts) + 1 THEN 'max' ELSE floor(cuts[i])::BIGINT::VARCHAR END) AS score_range
        FROM e)"""
+
+
+def _band_sqls() -> dict[str, str]:
+    banded = banded_ctes()
     assign = f"WITH {banded} SELECT loan_id, sample_role, orig_year, score, band, score_range FROM bd"
     bands = f"""
 WITH {banded},
@@ -316,3 +321,116 @@ FROM yrs y JOIN p USING (orig_year)
 ASSIGN_SCORE_BANDS_SQL = _band_sqls()["assign"]
 SCORE_BANDS_SQL = _band_sqls()["bands"]
 PSI_BY_VINTAGE_SQL = _band_sqls()["psi"]
+
+
+def _discrimination_sql() -> str:
+    from vintagecard.operators.scorecard import SCORE_PORTFOLIO_SQL
+
+    return f"""
+WITH sp AS ({SCORE_PORTFOLIO_SQL}),
+seg AS (
+  SELECT 'sample_role' AS level, sample_role AS segment, target_bad_24m AS y, score, pd, credit_score
+  FROM sp WHERE target_bad_24m IS NOT NULL
+  UNION ALL
+  SELECT 'orig_year', orig_year::VARCHAR, target_bad_24m, score, pd, credit_score
+  FROM sp WHERE target_bad_24m IS NOT NULL),
+tot AS (SELECT level, segment, count(*) AS n, sum(y) AS bads, avg(pd) AS mean_pd FROM seg GROUP BY ALL),
+pairs AS (
+  SELECT b.level, b.segment,
+    avg(CASE WHEN b.score < g.score THEN 1.0 WHEN b.score = g.score THEN 0.5 ELSE 0.0 END) AS auc
+  FROM seg b JOIN seg g ON b.level = g.level AND b.segment = g.segment AND b.y = 1 AND g.y = 0
+  GROUP BY ALL),
+cs_pairs AS (
+  SELECT b.level, b.segment,
+    2 * avg(CASE WHEN b.credit_score < g.credit_score THEN 1.0 WHEN b.credit_score = g.credit_score THEN 0.5
+                 ELSE 0.0 END) - 1 AS gini_credit_score_only
+  FROM seg b JOIN seg g ON b.level = g.level AND b.segment = g.segment AND b.y = 1 AND g.y = 0
+  WHERE b.credit_score IS NOT NULL AND g.credit_score IS NOT NULL
+  GROUP BY ALL),
+pts AS (SELECT DISTINCT level, segment, score FROM seg),
+cdf AS (
+  SELECT p.level, p.segment, p.score,
+    (SELECT count(*) FROM seg s WHERE s.level = p.level AND s.segment = p.segment AND s.y = 1 AND s.score <= p.score)
+      / t.bads AS cb,
+    (SELECT count(*) FROM seg s WHERE s.level = p.level AND s.segment = p.segment AND s.y = 0 AND s.score <= p.score)
+      / (t.n - t.bads) AS cg
+  FROM pts p JOIN tot t USING (level, segment) WHERE t.bads > 0 AND t.bads < t.n),
+ks AS (SELECT level, segment, max(abs(cb - cg)) AS ks FROM cdf GROUP BY ALL)
+SELECT t.level, t.segment, t.n, t.bads::BIGINT AS bads, t.bads / t.n AS bad_rate, t.mean_pd,
+  p.auc, 2 * p.auc - 1 AS gini, k.ks, c.gini_credit_score_only
+FROM tot t JOIN pairs p USING (level, segment) JOIN ks k USING (level, segment)
+LEFT JOIN cs_pairs c USING (level, segment)
+WHERE t.bads > 0 AND t.bads < t.n
+"""
+
+
+DISCRIMINATION_METRICS_SQL = _discrimination_sql()
+
+
+def _csi_sql() -> str:
+    from vintagecard.operators.scorecard import GIVEN_FEATURES, SCORE_PORTFOLIO_SQL
+
+    names = ", ".join(f"'{n}'" for n, _ in GIVEN_FEATURES)
+    bins = ", ".join(f"bin_{n}" for n, _ in GIVEN_FEATURES)
+    return f"""
+WITH sp AS ({SCORE_PORTFOLIO_SQL}),
+l AS (SELECT orig_year, sample_role, unnest([{names}]) AS feature, unnest([{bins}]) AS bin FROM sp),
+ex AS (SELECT feature, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS e
+       FROM l WHERE sample_role = 'train' GROUP BY feature, bin),
+ac AS (SELECT feature, orig_year, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature, orig_year) AS a
+       FROM l GROUP BY feature, orig_year, bin),
+fy AS (SELECT DISTINCT feature, orig_year FROM l),
+grid AS (SELECT fy.feature, fy.orig_year, b.bin FROM fy
+         JOIN (SELECT feature, bin FROM ex UNION SELECT feature, bin FROM ac) b USING (feature)),
+terms AS (
+  SELECT g.feature, g.orig_year, greatest(coalesce(ac.a, 0), {PSI_EPS!r}) AS a,
+    greatest(coalesce(ex.e, 0), {PSI_EPS!r}) AS e
+  FROM grid g
+  LEFT JOIN ac ON g.feature = ac.feature AND g.orig_year = ac.orig_year AND g.bin = ac.bin
+  LEFT JOIN ex ON g.feature = ex.feature AND g.bin = ex.bin
+  WHERE ac.a IS NOT NULL OR ex.e IS NOT NULL),
+c AS (SELECT feature, orig_year, sum((a - e) * ln(a / e)) AS csi FROM terms GROUP BY ALL)
+SELECT feature, orig_year, csi,
+  CASE WHEN csi < 0.10 THEN 'stable' WHEN csi < 0.25 THEN 'monitor' ELSE 'significant shift' END AS status
+FROM c
+"""
+
+
+CSI_BY_VINTAGE_SQL = _csi_sql()
+
+TOP_CSI_SHIFTS_SQL = f"""
+WITH c AS ({CSI_BY_VINTAGE_SQL})
+SELECT * FROM c ORDER BY csi DESC, feature, orig_year LIMIT 10
+"""
+
+BAND_BAD_RATE_MATRIX_SQL = f"""
+WITH b AS ({SCORE_BANDS_SQL})
+SELECT band,
+  {", ".join(f"first(bad_rate) FILTER (WHERE sample_role = '{r}') AS {r}" for r in ROLES)}
+FROM b GROUP BY band
+"""
+
+MONITOR_NEW_VINTAGES_SQL = f"""
+WITH {banded_ctes()},
+ex AS (SELECT band, count(*) / sum(count(*)) OVER () AS e FROM bd WHERE sample_role = 'train' GROUP BY band),
+mon AS (SELECT * FROM bd WHERE sample_role = 'monitor'),
+ac AS (SELECT orig_year, orig_quarter, band,
+         count(*) / sum(count(*)) OVER (PARTITION BY orig_year, orig_quarter) AS a
+       FROM mon GROUP BY orig_year, orig_quarter, band),
+qa AS (SELECT orig_year, orig_quarter, count(*) AS loans, avg(score) AS avg_score, avg(pd) AS mean_pd
+      FROM mon GROUP BY orig_year, orig_quarter),
+grid AS (SELECT qa.orig_year, qa.orig_quarter, b.band FROM qa, (SELECT band FROM ex UNION SELECT band FROM ac) b),
+terms AS (
+  SELECT g.orig_year, g.orig_quarter, greatest(coalesce(ac.a, 0), {PSI_EPS!r}) AS a,
+    greatest(coalesce(ex.e, 0), {PSI_EPS!r}) AS e
+  FROM grid g
+  LEFT JOIN ac ON g.orig_year IS NOT DISTINCT FROM ac.orig_year AND g.orig_quarter IS NOT DISTINCT FROM ac.orig_quarter
+    AND g.band = ac.band
+  LEFT JOIN ex ON g.band = ex.band
+  WHERE ac.a IS NOT NULL OR ex.e IS NOT NULL),
+p AS (SELECT orig_year, orig_quarter, sum((a - e) * ln(a / e)) AS psi FROM terms GROUP BY ALL)
+SELECT qa.orig_year, qa.orig_quarter, qa.loans, qa.avg_score, qa.mean_pd, p.psi,
+  CASE WHEN p.psi < 0.10 THEN 'stable' WHEN p.psi < 0.25 THEN 'monitor' ELSE 'significant shift' END AS status
+FROM qa LEFT JOIN p ON qa.orig_year IS NOT DISTINCT FROM p.orig_year
+  AND qa.orig_quarter IS NOT DISTINCT FROM p.orig_quarter
+"""

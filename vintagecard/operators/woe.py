@@ -185,3 +185,32 @@ SELECT f.feature, kinds.type, f.n_bins, round_even(f.iv, 4) AS iv,
        WHEN f.iv < 0.5 THEN 'strong' ELSE 'very strong' END AS strength
 FROM f LEFT JOIN kinds USING (feature)
 """
+
+
+def _stability_sql() -> str:
+    from vintagecard.operators.scorecard import GIVEN_FEATURES, SCORE_PORTFOLIO_SQL
+
+    names = ", ".join(f"'{n}'" for n, _ in GIVEN_FEATURES)
+    bins = ", ".join(f"bin_{n}" for n, _ in GIVEN_FEATURES)
+    return f"""
+WITH sp AS ({SCORE_PORTFOLIO_SQL}),
+l AS (SELECT orig_year, unnest([{names}]) AS feature, unnest([{bins}]) AS bin FROM sp WHERE sample_role = 'train'),
+ex AS (SELECT feature, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS e FROM l GROUP BY feature, bin),
+ac AS (SELECT feature, orig_year, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature, orig_year) AS a
+       FROM l GROUP BY feature, orig_year, bin),
+fy AS (SELECT DISTINCT feature, orig_year FROM l),
+grid AS (SELECT fy.feature, fy.orig_year, b.bin FROM fy
+         JOIN (SELECT feature, bin FROM ex UNION SELECT feature, bin FROM ac) b USING (feature)),
+terms AS (
+  SELECT g.feature, g.orig_year, greatest(coalesce(ac.a, 0), 0.0001) AS a, greatest(coalesce(ex.e, 0), 0.0001) AS e
+  FROM grid g
+  LEFT JOIN ac ON g.feature = ac.feature AND g.orig_year = ac.orig_year AND g.bin = ac.bin
+  LEFT JOIN ex ON g.feature = ex.feature AND g.bin = ex.bin),
+y AS (SELECT feature, orig_year, sum((a - e) * ln(a / e)) AS csi FROM terms GROUP BY ALL)
+SELECT feature, round_even(quantile_cont(csi, 0.5), 3) AS median_yearly_csi,
+  round_even(quantile_cont(csi, 0.5), 3) <= {CSI_MAX} AS stable
+FROM y GROUP BY feature
+"""
+
+
+FEATURE_STABILITY_SCREEN_SQL = _stability_sql()
