@@ -59,16 +59,21 @@ def duck(data_dir: str, sql: str) -> list[dict]:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     df = con.sql(sql).df()
-    return [
-        {k: (None if (isinstance(v, float) and math.isnan(v)) or v is None or (hasattr(v, "__class__") and str(v) in ("NaT", "<NA>")) else v)
-         for k, v in r.items()}
-        for r in df.to_dict("records")
-    ]
+    def missing(v) -> bool:
+        if v is None:
+            return True
+        if isinstance(v, float):
+            return math.isnan(v)
+        return not hasattr(v, "__len__") and str(v) in ("NaT", "<NA>")
+
+    return [{k: (None if missing(v) else v) for k, v in r.items()} for r in df.to_dict("records")]
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "isoformat") and hasattr(v, "year"):
         return str(v)[:10]
     if isinstance(v, bool):

@@ -214,3 +214,27 @@ FROM y GROUP BY feature
 
 
 FEATURE_STABILITY_SCREEN_SQL = _stability_sql()
+
+
+def _woe_correlation_sql() -> str:
+    from vintagecard.operators.scorecard import GIVEN_FEATURES, SCORE_PORTFOLIO_SQL
+
+    names = [n for n, _ in GIVEN_FEATURES]
+    woe_cols = ",\n  ".join(
+        f"coalesce((SELECT first(w.woe) FROM w WHERE w.feature = '{n}' AND w.bin = sp.bin_{n}), 0.0) AS {n}"
+        for n in names
+    )
+    pairs = [(a, b) for a in names for b in names if a != b]
+    union = "\nUNION ALL\n".join(
+        f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, CASE WHEN stddev_pop({a}) > 0 AND stddev_pop({b}) > 0 "
+        f"THEN abs(corr({a}, {b})) END AS abs_corr FROM x"
+        for a, b in pairs
+    )
+    return f"""
+WITH sp AS ({SCORE_PORTFOLIO_SQL}), w AS ({WOE_TABLE_SQL}),
+x AS (SELECT {woe_cols} FROM sp WHERE sample_role = 'train' AND target_bad_24m IS NOT NULL)
+{union}
+"""
+
+
+WOE_CORRELATION_SQL = _woe_correlation_sql()

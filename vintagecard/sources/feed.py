@@ -211,3 +211,28 @@ def check_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_feed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse delivered lines; quarantine and record tables go to the work folder."""
     return ingest_feed_lines(spark, read_input(spark, data_dir, "feed_lines"), table_path(spark, "feed"))
+
+
+# -- reference SQL (DuckDB) over the delivered lines ---------------------------------
+_EXPECTED_SQL = (
+    f"CASE WHEN starts_with(file_name, '{ORIG_FILE_PREFIX}') THEN {len(ORIG_FIELDS)} "
+    f"WHEN starts_with(file_name, '{PERF_FILE_PREFIX}') THEN {len(PERF_FIELDS)} END"
+)
+
+CHECK_LAYOUT_SQL = f"""
+WITH l AS (SELECT file_name, len(string_split(line, '|')) AS nf, ({_EXPECTED_SQL})::BIGINT AS exp FROM feed_lines),
+g AS (SELECT file_name, first(exp) AS expected_fields, count(*) AS rows, min(nf)::BIGINT AS min_fields,
+        max(nf)::BIGINT AS max_fields, count(*) FILTER (WHERE exp IS NULL OR nf <> exp) AS bad_lines
+      FROM l GROUP BY file_name)
+SELECT *, bad_lines = 0 AS ok FROM g
+"""
+
+INGEST_FEED_FILES_SQL = f"""
+WITH l AS (SELECT file_name, line_no, string_split(line, '|') AS fields, ({_EXPECTED_SQL}) AS exp FROM feed_lines)
+SELECT CASE WHEN starts_with(file_name, '{ORIG_FILE_PREFIX}') THEN 'orig' ELSE 'perf' END AS kind,
+  file_name, line_no::BIGINT AS line_no,
+  CASE WHEN starts_with(file_name, '{ORIG_FILE_PREFIX}') THEN fields[{ORIG_KEY_POSITION + 1}]
+       ELSE fields[{PERF_KEY_POSITION + 1}] END AS loan_sequence_number,
+  fields
+FROM l WHERE len(fields) = exp
+"""

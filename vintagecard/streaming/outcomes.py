@@ -121,3 +121,13 @@ def streaming_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_streaming_outcomes(
         spark, data_dir, "perf_records*.parquet", loans, table_path(spark, f"streaming_outcomes/{folder}")
     )
+
+
+def _streaming_sql() -> str:
+    from vintagecard.operators.labels import LABEL_OUTCOMES_SQL
+
+    return f"WITH o AS ({LABEL_OUTCOMES_SQL}) SELECT {', '.join(STREAM_COLUMNS)} FROM o"
+
+
+# Reference SQL (DuckDB): the stream's final table equals the batch labels.
+STREAMING_OUTCOME_LABELS_SQL = _streaming_sql()
