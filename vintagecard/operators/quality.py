@@ -146,7 +146,17 @@ def integrity_rules(loans: DataFrame, panel: DataFrame) -> DataFrame:
     per-key aggregates and anti joins.  A NULL comparison never fails.
     """
     loan_ids = loans.select("loan_id")
-    panel_ids = panel.select("loan_id").distinct()
+    # One pass over the (large) panel: per (loan, month) key the row count and
+    # the row-rule counts; every panel rule and the distinct panel ids come from
+    # this much smaller keyed table.
+    status = F.col("dq_status_raw")
+    keyed = panel.groupBy("loan_id", "period_month").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.count_if(status == "XX").alias("xx"),
+        F.count_if(status.isNotNull() & F.col("dq_months").isNull() & ~status.isin("RA", "XX")).alias("junk"),
+        F.count_if(F.col("loan_age") < 0).alias("neg_age"),
+    )
+    panel_ids = keyed.select("loan_id").distinct()
 
     loan_stats = loans.agg(
         F.count(F.lit(1)).alias("n"),
@@ -162,19 +172,12 @@ def integrity_rules(loans: DataFrame, panel: DataFrame) -> DataFrame:
         F.count_if(F.col("maturity_date") < F.col("first_payment_date")).alias("l09"),
     )
     no_history = loan_ids.join(panel_ids, "loan_id", "left_anti").agg(F.count(F.lit(1)).alias("l02"))
-    panel_stats = panel.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("dq_status_raw") == "XX").alias("p03"),
-        F.count_if(
-            F.col("dq_status_raw").isNotNull()
-            & F.col("dq_months").isNull()
-            & ~F.col("dq_status_raw").isin("RA", "XX")
-        ).alias("p04"),
-        F.count_if(F.col("loan_age") < 0).alias("p05"),
-    )
-    dup_keys = (
-        panel.groupBy("loan_id", "period_month").count().where(F.col("count") > 1)
-        .agg(F.count(F.lit(1)).alias("p01"))
+    panel_stats = keyed.agg(
+        F.sum("c").alias("rows"),
+        F.sum("xx").alias("p03"),
+        F.sum("junk").alias("p04"),
+        F.sum("neg_age").alias("p05"),
+        F.count_if(F.col("c") > 1).alias("p01"),
     )
     orphans = panel_ids.join(loan_ids.distinct(), "loan_id", "left_anti").agg(
         F.count(F.lit(1)).alias("p02")
@@ -183,10 +186,7 @@ def integrity_rules(loans: DataFrame, panel: DataFrame) -> DataFrame:
 
     # Every input is a one-row aggregate used as a scalar subquery; Spark
     # merges subqueries over the same aggregate, so each table is scanned once.
-    v = {
-        "l02": no_history.scalar(), "p01": dup_keys.scalar(),
-        "p02": orphans.scalar(), "pid": distinct_panel.scalar(),
-    }
+    v = {"l02": no_history.scalar(), "p02": orphans.scalar(), "pid": distinct_panel.scalar()}
     ls, ps = loan_stats, panel_stats
 
     def col(df: DataFrame, c: str):
@@ -202,7 +202,7 @@ def integrity_rules(loans: DataFrame, panel: DataFrame) -> DataFrame:
         "L07": (col(ls, "l07"), col(ls, "n")),
         "L08": (col(ls, "l08"), col(ls, "n")),
         "L09": (col(ls, "l09"), col(ls, "n")),
-        "P01": (v["p01"], col(ps, "rows")),
+        "P01": (col(ps, "p01"), col(ps, "rows")),
         "P02": (v["p02"], v["pid"]),
         "P03": (col(ps, "p03"), col(ps, "rows")),
         "P04": (col(ps, "p04"), col(ps, "rows")),
