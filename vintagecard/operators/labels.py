@@ -130,6 +130,13 @@ def label_outcomes(loans: DataFrame, panel: DataFrame, horizon: int = HORIZON_MO
     return label_from_events(loans, window_events(panel, horizon), as_of_month(panel), horizon)
 
 
+def select_sample(df: DataFrame, roles: str | list[str], labeled_only: bool = False) -> DataFrame:
+    """Rows of the given sample role(s), optionally only those with a target."""
+    roles = [roles] if isinstance(roles, str) else list(roles)
+    out = df.where(F.col("sample_role").isin(*roles))
+    return out.where(F.col("target_bad_24m").isNotNull()) if labeled_only else out
+
+
 def vintage_default_rates(outcomes: DataFrame) -> DataFrame:
     """Per origination year: roles, volumes, raw and adjusted bad rates."""
     return (

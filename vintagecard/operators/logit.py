@@ -13,6 +13,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,21 +62,27 @@ def group_patterns(df: DataFrame, x_cols: list[str], target: str) -> DataFrame:
 
 
 def _moments(grouped: DataFrame, x_cols: list[str], beta: np.ndarray):
-    """Gradient, Hessian and log-likelihood at ``beta`` in one aggregate."""
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in x_cols]
+    """Gradient and Hessian at ``beta`` in one aggregate.
+
+    The linear predictor, residual and weight are computed once per row in a
+    projection; the aggregate only sums their products.
+    """
+    k = len(x_cols) + 1
     eta = F.lit(float(beta[0]))
-    for b, x in zip(beta[1:], xs[1:]):
-        eta = eta + F.lit(float(b)) * x
+    for b, c in zip(beta[1:], x_cols):
+        eta = eta + F.lit(float(b)) * F.col(c).cast("double")
     p = 1.0 / (1.0 + F.exp(-eta))
-    n, bads = F.col("n"), F.col("bads")
-    resid = bads - n * p
-    w = n * p * (1.0 - p)
-    k = len(xs)
-    aggs = [F.sum(xs[i] * resid).alias(f"g{i}") for i in range(k)]
+    rows = grouped.select(
+        *[F.col(c).cast("double").alias(f"_x{i + 1}") for i, c in enumerate(x_cols)],
+        (F.col("bads") - F.col("n") * p).alias("_r"),
+        (F.col("n") * p * (1.0 - p)).alias("_w"),
+    )
+    xs = [F.lit(1.0)] + [F.col(f"_x{i}") for i in range(1, k)]
+    aggs = [F.sum(xs[i] * F.col("_r")).alias(f"g{i}") for i in range(k)]
     for i in range(k):
         for j in range(i, k):
-            aggs.append(F.sum(w * xs[i] * xs[j]).alias(f"h{i}_{j}"))
-    row = grouped.agg(*aggs).first()
+            aggs.append(F.sum(F.col("_w") * xs[i] * xs[j]).alias(f"h{i}_{j}"))
+    row = rows.agg(*aggs).first()
     grad = np.array([row[f"g{i}"] or 0.0 for i in range(k)], dtype=float)
     hess = np.zeros((k, k))
     for i in range(k):
@@ -86,15 +93,30 @@ def _moments(grouped: DataFrame, x_cols: list[str], beta: np.ndarray):
 
 def fit_grouped_logit(
     grouped: DataFrame, x_cols: list[str], max_iter: int = 50, tol: float = 1e-8,
-    intercept: str = "const",
+    intercept: str = "const", start: dict[str, float] | None = None,
 ) -> LogitFit:
     """Unpenalised maximum-likelihood logistic fit by Newton steps.
 
-    Starts at the base-rate intercept with zero slopes, stops when the largest
-    step is below ``tol``.  Standard errors come from the inverse observed
+    Starts at the base-rate intercept with zero slopes (or at ``start``, e.g.
+    the previous fit when refitting with one term fewer; the estimate is
+    unique, so only the number of steps changes), stops when the largest step
+    is below ``tol``.  Standard errors come from the inverse observed
     information at the estimate.  Raises :class:`FitError` when the data are
     one class, the information matrix is singular or the estimate diverges.
+    The grouped table is persisted for the steps and released afterwards; a
+    lost block is recomputed from its short lineage.
     """
+    grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _newton(grouped, x_cols, max_iter, tol, intercept, start)
+    finally:
+        grouped.unpersist()
+
+
+def _newton(
+    grouped: DataFrame, x_cols: list[str], max_iter: int, tol: float, intercept: str,
+    start: dict[str, float] | None,
+) -> LogitFit:
     totals = grouped.agg(F.sum("n").alias("n"), F.sum("bads").alias("bads")).first()
     n_tot, b_tot = float(totals["n"] or 0.0), float(totals["bads"] or 0.0)
     if n_tot == 0 or b_tot <= 0 or b_tot >= n_tot:
@@ -102,6 +124,8 @@ def fit_grouped_logit(
     k = len(x_cols) + 1
     beta = np.zeros(k)
     beta[0] = math.log(b_tot / (n_tot - b_tot))
+    if start:
+        beta = np.array([start.get(t, 0.0) for t in [intercept, *x_cols]], dtype=float)
     it = 0
     converged = False
     for it in range(1, max_iter + 1):

@@ -8,7 +8,6 @@ Parquet scans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vintagecard.operators import features, labels, scorecard, typing
 from vintagecard.operators.scorecard import Scorecard
@@ -34,8 +33,7 @@ def model_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared training rows of the modelling table."""
-    base = features.prepare(model_base(spark, data_dir))
-    return base.where(F.col("sample_role") == "train")
+    return labels.select_sample(features.prepare(model_base(spark, data_dir)), "train")
 
 
 def spec(spark: SparkSession, data_dir: str) -> DataFrame:

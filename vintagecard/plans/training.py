@@ -116,9 +116,11 @@ def select_features(
     if not selected:
         raise logit.FitError("no feature passes the IV, stability and correlation screens")
     patterns = cut_lineage(logit.group_patterns(woe_rows, order, TARGET))
+    start = None
     while True:
         grouped = patterns.groupBy(*selected).agg(F.sum("n").alias("n"), F.sum("bads").alias("bads"))
-        fit = logit.fit_grouped_logit(grouped, selected)
+        fit = logit.fit_grouped_logit(grouped, selected, start=start)
+        start = dict(zip(fit.terms, fit.coef))
         coefs = dict(zip(fit.terms[1:], fit.coef[1:]))
         pvals = dict(zip(fit.terms[1:], fit.p_value[1:]))
         wrong = [f for f in selected if coefs[f] > 0]
@@ -243,10 +245,12 @@ def backward_eliminate(spark: SparkSession, data_dir: str) -> DataFrame:
     selected = list(order)
     rows = []
     step = 0
+    start = None
     while selected:
         step += 1
         grouped = patterns.groupBy(*selected).agg(F.sum("n").alias("n"), F.sum("bads").alias("bads"))
-        fit = logit.fit_grouped_logit(grouped, selected)
+        fit = logit.fit_grouped_logit(grouped, selected, start=start)
+        start = dict(zip(fit.terms, fit.coef))
         coefs = dict(zip(fit.terms[1:], fit.coef[1:]))
         pvals = dict(zip(fit.terms[1:], fit.p_value[1:]))
         wrong = [f for f in selected if coefs[f] > 0]
@@ -272,8 +276,8 @@ def train_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     base = save_table(spark, stages.model_base(spark, data_dir), "model_base", ["sample_role", "orig_year"])
     model = train(spark, base)
     scorecard.save_model(model.card, spark, table_path(spark, "trained_model"))
-    save_table(spark, model.feature_iv, "feature_iv")
-    save_table(spark, model.coefficients, "model_coefficients")
+    save_table(spark, model.feature_iv, "feature_iv", csv_copy=True)
+    save_table(spark, model.coefficients, "model_coefficients", csv_copy=True)
     save_table(spark, model.card.score(features.prepare(base)), "scores", ["sample_role", "orig_year"])
     rows = []
     for f in model.card.features:
@@ -284,7 +288,7 @@ def train_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     card_table = points.join(
         model.woe.select("feature", "bin", "n", "bads", "pct_pop", "bad_rate", "iv"), ["feature", "bin"], "left"
     ).select("feature", "bin", "n", "bads", "pct_pop", "bad_rate", "woe", "iv", "points")
-    return save_table(spark, card_table, "scorecard")
+    return save_table(spark, card_table, "scorecard", csv_copy=True)
 
 
 def scorecard_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,14 +39,35 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str, cluster_by: l
     )
 
 
-def save_table(spark: SparkSession, df: DataFrame, name: str, cluster_by: list[str] | None = None) -> DataFrame:
-    """Write a named stage table (replacing it) and return it read back."""
+CSV_COPY_MAX_ROWS = 200_000
+
+
+def save_table(
+    spark: SparkSession, df: DataFrame, name: str, cluster_by: list[str] | None = None,
+    csv_copy: bool = False,
+) -> DataFrame:
+    """Write a named stage table (replacing it) and return it read back.
+
+    With ``csv_copy`` a header CSV copy is written next to it when the table
+    has at most 200,000 rows (counted on the written Parquet, not recomputed).
+    """
     path = table_path(spark, name)
     if cluster_by:
         write_clustered(df, path, cluster_by)
     else:
         df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    if csv_copy and written.count() <= CSV_COPY_MAX_ROWS:
+        written.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}_csv")
+    return written
+
+
+def read_report_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a header CSV report; a known schema avoids a type-inference pass."""
+    reader = spark.read.option("header", True)
+    if schema:
+        return reader.schema(schema).csv(path)
+    return reader.option("inferSchema", True).csv(path)
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
