@@ -52,6 +52,12 @@ def test_score_is_sum_of_points_and_document_round_trip(spark, sf001):
     again = scorecard.load_model(spark, path)
     s2 = stages.scores(spark, sf001, again)
     assert scores.exceptAll(s2).count() == 0 and s2.exceptAll(scores).count() == 0
+    from vintagecard.operators.features import prepare
+
+    base = prepare(stages.model_base(spark, sf001))
+    assert card.disagreements(again, base) == 0
+    shifted = Scorecard(card.features, card.intercept - 1.0)
+    assert card.disagreements(shifted, base) == base.count()
 
 
 def test_scoring_plan_has_no_shuffle_and_no_python(spark, sf001):

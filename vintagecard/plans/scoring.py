@@ -145,17 +145,14 @@ def export_model_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the scorecard as a JSON model document, reload it and check it.
 
     The check scores the portfolio with the original and the reloaded model
-    and fails if any row differs.
+    in one projection and fails if any row differs.
     """
     card = stages.given_card(spark, data_dir)
     path = table_path(spark, "model_document")
     scorecard.save_model(card, spark, path)
     reloaded = scorecard.load_model(spark, path)
     base = features.prepare(stages.model_base(spark, data_dir))
-    a = card.score(base)
-    b = reloaded.score(base)
-    diff = a.exceptAll(b).limit(1).count() + b.exceptAll(a).limit(1).count()
-    if diff:
+    if card.disagreements(reloaded, base):
         raise RuntimeError("reloaded model document scores differently from the original")
     return spark.read.schema(scorecard.DOCUMENT_SCHEMA).json(path)
 
