@@ -36,14 +36,22 @@ class LogitFit:
 
     @property
     def p_value(self) -> np.ndarray:
-        return np.array([math.erfc(abs(v) / math.sqrt(2.0)) for v in self.z])
+        return np.array([math.nan if math.isnan(v) else math.erfc(abs(v) / math.sqrt(2.0)) for v in self.z])
 
     def coefficient(self, term: str) -> float:
         return float(self.coef[self.terms.index(term)])
 
+    @property
+    def aliased(self) -> list[str]:
+        """Terms left out of the fit because they are not identifiable."""
+        return [t for t, c in zip(self.terms, self.coef) if math.isnan(c)]
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        def num(v: float):
+            return None if math.isnan(v) else float(v)
+
         rows = [
-            (t, float(c), float(s), float(z), float(p))
+            (t, num(c), num(s), num(z), num(p))
             for t, c, s, z, p in zip(self.terms, self.coef, self.std_err, self.z, self.p_value)
         ]
         schema = T.StructType([
@@ -93,7 +101,7 @@ def _moments(grouped: DataFrame, x_cols: list[str], beta: np.ndarray):
 
 def fit_grouped_logit(
     grouped: DataFrame, x_cols: list[str], max_iter: int = 50, tol: float = 1e-8,
-    intercept: str = "const", start: dict[str, float] | None = None,
+    intercept: str = "const", start: dict[str, float] | None = None, drop_aliased: bool = False,
 ) -> LogitFit:
     """Unpenalised maximum-likelihood logistic fit by Newton steps.
 
@@ -103,16 +111,47 @@ def fit_grouped_logit(
     is below ``tol``.  Standard errors come from the inverse observed
     information at the estimate.  Raises :class:`FitError` when the data are
     one class, the information matrix is singular or the estimate diverges.
+
+    With ``drop_aliased`` a column that is constant or a linear combination of
+    earlier columns (so its coefficient is not identifiable) is left out of
+    the fit and reported with NaN coefficient and error, instead of failing.
+
     The grouped table is persisted for the steps and released afterwards; a
     lost block is recomputed from its short lineage.
     """
     grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _newton(grouped, x_cols, max_iter, tol, intercept, start)
+        if not drop_aliased:
+            return _newton(grouped, x_cols, max_iter, tol, intercept, start)
+        keep = identifiable_columns(grouped, x_cols)
+        fit = _newton(grouped, keep, max_iter, tol, intercept, start)
+        est = {t: (c, e) for t, c, e in zip(fit.terms, fit.coef, fit.std_err)}
+        terms = [intercept, *x_cols]
+        coef = np.array([est.get(t, (math.nan, math.nan))[0] for t in terms])
+        se = np.array([est.get(t, (math.nan, math.nan))[1] for t in terms])
+        return LogitFit(terms, coef, se, fit.iterations)
     finally:
         grouped.unpersist()
 
 
+def identifiable_columns(grouped: DataFrame, x_cols: list[str], rel_tol: float = 1e-10) -> list[str]:
+    """Columns kept in order, dropping any that is constant or a linear
+    combination of those kept before it (residual variance ~ 0)."""
+    _, _, cov = weighted_moments(grouped, x_cols)
+    scale = max(1.0, float(np.max(np.abs(np.diag(cov))))) if len(x_cols) else 1.0
+    kept: list[int] = []
+    for j in range(len(x_cols)):
+        var = cov[j, j]
+        if kept:
+            c_kk = cov[np.ix_(kept, kept)]
+            c_kj = cov[kept, j]
+            coef, *_ = np.linalg.lstsq(c_kk, c_kj, rcond=None)
+            var = var - float(c_kj @ coef)
+        if var > rel_tol * scale:
+            kept.append(j)
+    return [x_cols[j] for j in kept]
+
+
 def _newton(
     grouped: DataFrame, x_cols: list[str], max_iter: int, tol: float, intercept: str,
     start: dict[str, float] | None,

@@ -74,7 +74,7 @@ def _patterns(spark: SparkSession, data_dir: str, card: Scorecard) -> DataFrame:
 
 def fit_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     card = stages.given_card(spark, data_dir)
-    fit = logit.fit_grouped_logit(_patterns(spark, data_dir, card), card.names)
+    fit = logit.fit_grouped_logit(_patterns(spark, data_dir, card), card.names, drop_aliased=True)
     return fit.to_frame(spark)
 
 
@@ -89,7 +89,7 @@ def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients with IV and VIF attached; written as the coefficient table."""
     card = stages.given_card(spark, data_dir)
     patterns = _patterns(spark, data_dir, card)
-    fit = logit.fit_grouped_logit(patterns, card.names)
+    fit = logit.fit_grouped_logit(patterns, card.names, drop_aliased=True)
     _, _, cov = logit.weighted_moments(patterns, card.names)
     v = logit.vif_from_cov(cov, card.names)
     vifs = spark.createDataFrame([(f, float(v[f])) for f in card.names], "feature string, vif double")

@@ -249,12 +249,17 @@ def backward_eliminate(spark: SparkSession, data_dir: str) -> DataFrame:
     while selected:
         step += 1
         grouped = patterns.groupBy(*selected).agg(F.sum("n").alias("n"), F.sum("bads").alias("bads"))
-        fit = logit.fit_grouped_logit(grouped, selected, start=start)
-        start = dict(zip(fit.terms, fit.coef))
+        fit = logit.fit_grouped_logit(grouped, selected, start=start, drop_aliased=True)
+        start = {t: c for t, c in zip(fit.terms, fit.coef) if not math.isnan(c)}
         coefs = dict(zip(fit.terms[1:], fit.coef[1:]))
         pvals = dict(zip(fit.terms[1:], fit.p_value[1:]))
         wrong = [f for f in selected if coefs[f] > 0]
         insignificant = [f for f in selected if pvals[f] > P_MAX]
+        if fit.aliased:
+            for f in fit.aliased:
+                rows.append((f, False, step, "not identifiable (constant or collinear WoE)", None, None))
+                selected.remove(f)
+            continue
         if wrong:
             f, why = wrong[0], "wrong sign"
         elif insignificant:
