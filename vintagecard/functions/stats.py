@@ -16,6 +16,7 @@ def logit(p: Column, clip: float = LOGIT_CLIP) -> Column:
 
 
 def sigmoid(x: Column) -> Column:
+    """Logistic function 1 / (1 + e^-x)."""
     return 1.0 / (1.0 + F.exp(-x))
 
 

@@ -201,16 +201,19 @@ def viz_gini_by_vintage(vintage: DataFrame) -> DataFrame:
 
 
 def viz_score_psi(vintage: DataFrame) -> DataFrame:
+    """Score PSI, its status and the sample group per vintage."""
     return vintage.select("orig_year", "score_psi", F.col("score_psi_status").alias("status"), "sample_group")
 
 
 def viz_rank_ordering(dash_bands: DataFrame) -> DataFrame:
+    """Bands that have a bad rate, per sample label."""
     return dash_bands.where(F.col("bad_rate").isNotNull()).select(
         F.col("sample_label").alias("sample"), "band", "score_range", "loans", "pct_of_role", "bad_rate"
     )
 
 
 def viz_calibration(dash_bands: DataFrame) -> DataFrame:
+    """Bands that have a light, with the light capitalised."""
     return dash_bands.where(F.col("traffic_light").isNotNull()).select(
         F.col("sample_label").alias("sample"), "band",
         capitalize_first(F.col("traffic_light")).alias("traffic_light"), "bad_rate", "predicted_pd_pit",
@@ -218,6 +221,7 @@ def viz_calibration(dash_bands: DataFrame) -> DataFrame:
 
 
 def viz_csi(dash_csi_table: DataFrame) -> DataFrame:
+    """CSI rows with display names, a two-digit year label and capitalised status."""
     return dash_csi_table.select(
         _lookup(DISPLAY_NAMES, F.col("feature"), F.col("feature")).alias("feature"),
         "orig_year",
@@ -228,6 +232,7 @@ def viz_csi(dash_csi_table: DataFrame) -> DataFrame:
 
 
 def viz_points_range(dash_card: DataFrame) -> DataFrame:
+    """Lowest, highest and spread of points per feature, with IV."""
     return dash_card.groupBy("feature").agg(
         (F.max("points") - F.min("points")).alias("points_range"),
         F.min("points").alias("min_points"),

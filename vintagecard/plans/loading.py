@@ -44,26 +44,32 @@ def load_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vintage_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vintage: loan count, mean credit score, missing score and DTI shares, mean rate."""
     return quality.vintage_sanity(stages.loans(spark, data_dir))
 
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel size: rows, distinct loans, first and last month, rows without a month."""
     return quality.panel_coverage(stages.panel(spark, data_dir))
 
 
 def approx_panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel coverage with a HyperLogLog distinct-loan count (about 2% error) for very large panels."""
     return quality.panel_coverage(stages.panel(spark, data_dir), approximate=True)
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vintage and numeric field: counts, missing share, min/max/mean and sketch percentiles."""
     return quality.numeric_profile(stages.loans(spark, data_dir))
 
 
 def numeric_profile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric profile with exact, linearly interpolated percentiles (audit variant)."""
     return quality.numeric_profile(stages.loans(spark, data_dir), exact=True)
 
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vintage and categorical field: count and share of every value, NULL as <MISSING>."""
     return quality.category_profile(stages.loans(spark, data_dir))
 
 
@@ -74,14 +80,17 @@ def integrity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_dti_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For 2008-2016: missing DTI counts and the share explained by relief refinances."""
     return quality.missing_explained(stages.loans(spark, data_dir))
 
 
 def as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest reporting month of the panel, the date outcome windows are judged at."""
     return labels.as_of_month(stages.panel(spark, data_dir))
 
 
 def window_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan: highest age, ten event flags and months to default over ages 0-24."""
     return labels.window_events(stages.panel(spark, data_dir))
 
 
@@ -91,10 +100,12 @@ def label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vintage_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vintage: roles, volumes, labelled loans, raw and relief-adjusted bad rates."""
     return labels.vintage_default_rates(stages.outcomes(spark, data_dir))
 
 
 def sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sample role: loans, bads, bad rate and the span of vintages."""
     return labels.sample_summary(stages.outcomes(spark, data_dir))
 
 
@@ -104,12 +115,15 @@ def model_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_base_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sample role of the modelling table: loans, bads, mean rate spread, second-score share."""
     return features.model_base_summary(stages.model_base(spark, data_dir))
 
 
 def cohort_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan row: rate, its (year, quarter, term bucket) cohort mean and the spread."""
     return features.cohort_rate_spread(stages.loans(spark, data_dir))
 
 
 def raw_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A delivered raw table of the folder, as stored."""
     return read_input(spark, data_dir, name)

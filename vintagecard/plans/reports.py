@@ -70,26 +70,32 @@ def _dash_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dash_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table per vintage, written (replacing the previous one)."""
     return save_table(spark, _dash_vintage(spark, data_dir), "dash_vintage")
 
 
 def dash_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table of score bands per role with calibration lights, written."""
     return save_table(spark, _dash_score_bands(spark, data_dir), "dash_score_bands")
 
 
 def dash_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table of 10-point score buckets per role, written."""
     return save_table(spark, _dash_score_distribution(spark, data_dir), "dash_score_distribution")
 
 
 def dash_csi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table of feature stability by vintage with IV, written."""
     return save_table(spark, _dash_csi(spark, data_dir), "dash_csi")
 
 
 def dash_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table of points per observed training bin, written."""
     return save_table(spark, _dash_scorecard(spark, data_dir), "dash_scorecard")
 
 
 def dash_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table per property state and origination era, written."""
     return save_table(spark, _dash_state(spark, data_dir), "dash_state")
 
 
@@ -106,6 +112,7 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 
 def report_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all six dashboard tables and report the row count of each."""
     return reporting.report_row_counts(dashboard_tables(spark, data_dir))
 
 
@@ -125,38 +132,47 @@ def viz_tables(dash: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def viz_target_story(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart table: adjusted and raw bad rate per labelled vintage."""
     return reporting.viz_target_story(_dash_vintage(spark, data_dir))
 
 
 def viz_gini_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart table: scorecard and credit-score Gini per vintage."""
     return reporting.viz_gini_by_vintage(_dash_vintage(spark, data_dir))
 
 
 def viz_score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart table: score PSI and its status per vintage."""
     return reporting.viz_score_psi(_dash_vintage(spark, data_dir))
 
 
 def viz_rank_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart table: bad rate per band and sample, for rank ordering."""
     return reporting.viz_rank_ordering(_dash_score_bands(spark, data_dir))
 
 
 def viz_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart table: calibration lights per band and sample."""
     return reporting.viz_calibration(_dash_score_bands(spark, data_dir))
 
 
 def viz_csi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart table: feature stability by vintage with display names."""
     return reporting.viz_csi(_dash_csi(spark, data_dir))
 
 
 def viz_points_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart table: points range per feature with IV."""
     return reporting.viz_points_range(_dash_scorecard(spark, data_dir))
 
 
 def viz_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart table: points per bin with the feature rank by IV."""
     return reporting.viz_scorecard(_dash_scorecard(spark, data_dir))
 
 
 def viz_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart table: the twenty worst states of 2005-2015 by bad rate (top-k report)."""
     return reporting.viz_state(_dash_state(spark, data_dir))
 
 

@@ -23,16 +23,19 @@ from vintagecard.sources.tables import save_table
 
 # -- WoE analysis of the given scorecard --------------------------------------------
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WoE and IV per bin of the given scorecard on the training loans."""
     return woe.woe_table(stages.train_rows(spark, data_dir), stages.given_card(spark, data_dir))
 
 
 def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IV per feature of the given scorecard with its strength label."""
     card = stages.given_card(spark, data_dir)
     table = woe.woe_table(stages.train_rows(spark, data_dir), card)
     return woe.information_value(table, woe.kinds_of(stages.spec(spark, data_dir)))
 
 
 def feature_stability_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median yearly CSI of each scorecard feature within the training sample."""
     return woe.stability_screen(stages.train_rows(spark, data_dir), stages.given_card(spark, data_dir))
 
 
@@ -49,11 +52,13 @@ def _train_woe(spark: SparkSession, data_dir: str, card: Scorecard) -> DataFrame
 
 
 def woe_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """|Pearson| between every pair of training WoE columns."""
     card = stages.given_card(spark, data_dir)
     return woe.woe_correlation(_train_woe(spark, data_dir, card), card.names)
 
 
 def correlation_prune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greedy pruning of correlated features in descending IV order."""
     card = stages.given_card(spark, data_dir)
     train = stages.train_rows(spark, data_dir)
     table = woe.woe_table(train, card)
@@ -73,12 +78,14 @@ def _patterns(spark: SparkSession, data_dir: str, card: Scorecard) -> DataFrame:
 
 
 def fit_logit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic fit of the target on the training WoE columns (NULL for aliased terms)."""
     card = stages.given_card(spark, data_dir)
     fit = logit.fit_grouped_logit(_patterns(spark, data_dir, card), card.names, drop_aliased=True)
     return fit.to_frame(spark)
 
 
 def vif(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance inflation of each training WoE column against the others."""
     card = stages.given_card(spark, data_dir)
     _, _, cov = logit.weighted_moments(_patterns(spark, data_dir, card), card.names)
     v = logit.vif_from_cov(cov, card.names)
@@ -138,6 +145,7 @@ def forget_scored() -> None:
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest, highest and median score of the scored portfolio."""
     return scorecard.score_summary(stages.scores(spark, data_dir))
 
 
@@ -164,20 +172,24 @@ def discrimination_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored loan with its train-decile band and score range."""
     return validation.assign_score_bands(scored(spark, data_dir))
 
 
 def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per role and band: volumes, bad rate and share of role; written."""
     banded = validation.with_bands(scored(spark, data_dir))
     return save_table(spark, validation.score_bands(banded), "score_bands")
 
 
 def band_bad_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band x role matrix of bad rates."""
     banded = validation.with_bands(scored(spark, data_dir))
     return validation.band_bad_rate_matrix(validation.score_bands(banded))
 
 
 def psi_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score-band PSI of each vintage against training; written."""
     banded = validation.with_bands(scored(spark, data_dir))
     return save_table(spark, validation.psi_by_vintage(banded), "psi_by_vintage")
 
@@ -188,10 +200,12 @@ def _csi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csi_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bin-mix CSI of each feature per vintage against training; written."""
     return save_table(spark, _csi(spark, data_dir), "csi_by_vintage")
 
 
 def top_csi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest feature-by-vintage CSI values."""
     return validation.top_shifts(_csi(spark, data_dir))
 
 
@@ -223,10 +237,12 @@ def _calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored loan with its point-in-time PD from the given calibration terms."""
     return _calibrated(spark, data_dir)
 
 
 def calibration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per role and PD type: actual against predicted bads, z and light; written."""
     return save_table(spark, calibration.calibration_summary(_calibrated(spark, data_dir)), "calibration_summary")
 
 
@@ -238,14 +254,17 @@ def _cal_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per evaluation role and band: PIT PD against actual bads, z and light; written."""
     return save_table(spark, _cal_bands(spark, data_dir), "calibration_bands")
 
 
 def traffic_light_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band x role matrix of calibration lights."""
     return calibration.traffic_light_matrix(_cal_bands(spark, data_dir))
 
 
 def score_to_pd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TTC and PIT PD of every integer score in the scored range; written."""
     card = stages.given_card(spark, data_dir)
     summary = scorecard.score_summary(scored(spark, data_dir))
     lookup = calibration.score_to_pd(summary, card.offset, card.factor, card.calib_a, card.calib_b)

@@ -15,18 +15,22 @@ from vintagecard.session import read_input
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed loans of the folder (lazy)."""
     return typing.type_loans(read_input(spark, data_dir, "orig_records"))
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed loan-month panel of the folder (lazy)."""
     return typing.type_performance(read_input(spark, data_dir, "perf_records"))
 
 
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome labels of every loan row (lazy)."""
     return labels.label_outcomes(loans(spark, data_dir), panel(spark, data_dir))
 
 
 def model_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table (lazy)."""
     ln = loans(spark, data_dir)
     return features.model_base(ln, labels.label_outcomes(ln, panel(spark, data_dir)))
 
@@ -37,13 +41,16 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's bin specification table."""
     return read_input(spark, data_dir, "score_spec")
 
 
 def given_card(spark: SparkSession, data_dir: str) -> Scorecard:
+    """The scorecard described by the folder's bin specification."""
     return scorecard.scorecard_from_spec(spec(spark, data_dir))
 
 
 def scores(spark: SparkSession, data_dir: str, card: Scorecard | None = None) -> DataFrame:
+    """The modelling table scored with ``card`` (default: the given scorecard)."""
     card = card or given_card(spark, data_dir)
     return scorecard.score_portfolio(model_base(spark, data_dir), card)

@@ -185,15 +185,18 @@ def train(spark: SparkSession, base: DataFrame, min_bin_n: int | None = None) ->
 
 # -- jobs over a data folder ---------------------------------------------------------
 def fine_classing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine bin edges of each numeric feature from exact training quantiles."""
     hist = binning.numeric_histogram(stages.train_rows(spark, data_dir), NUMERIC_FEATURES)
     return binning.fine_edges(hist)
 
 
 def approx_fine_classing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine bin edges from quantile sketches, for high-cardinality features."""
     return binning.approx_fine_edges(stages.train_rows(spark, data_dir), NUMERIC_FEATURES)
 
 
 def risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman direction of risk for each numeric feature on training loans."""
     hist = binning.numeric_histogram(stages.train_rows(spark, data_dir), NUMERIC_FEATURES)
     return binning.risk_trend(hist)
 
@@ -222,10 +225,12 @@ def bin_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bin_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorical bins of the training loans: pooled, folded and ordered levels."""
     return binning.categorical_levels(stages.train_rows(spark, data_dir), CATEGORICAL_FEATURES)
 
 
 def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the folder and report every candidate feature's fate."""
     return train(spark, stages.model_base(spark, data_dir)).feature_iv
 
 

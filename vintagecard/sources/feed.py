@@ -34,6 +34,7 @@ def field_count(line) -> F.Column:
 
 
 def expected_fields(file_name) -> F.Column:
+    """Field count a delivered file must have: 31 (origination), 35 (performance), else NULL."""
     return (
         F.when(file_name.startswith(ORIG_FILE_PREFIX), F.lit(len(ORIG_FIELDS)))
         .when(file_name.startswith(PERF_FILE_PREFIX), F.lit(len(PERF_FIELDS)))
