@@ -293,22 +293,28 @@ def _feature_rank(name: str, first_seen: int) -> tuple[int, int]:
     return (len(_DECLARED_ORDER), first_seen)
 
 
-def spec_rows(spec: DataFrame) -> list:
-    """Collect a bin specification table (one row per bin, bounded by model size).
+SPEC_COLUMNS = ["feature", "kind", "bin_no", "bin_label", "upper_edge", "level", "woe", "coef"]
 
-    Re-sent copies of a ``(feature, bin_no)`` row collapse to one.
+
+def spec_rows(spec: DataFrame) -> list[dict]:
+    """Collect a bin specification table, in row order.
+
+    The table describes one model (one row per bin, a few dozen rows) and does
+    not grow with the loans, so it is read with a plain scan.  Re-sent copies
+    of a ``(feature, bin_no)`` row collapse to the first one; a value missing
+    on the first copy is taken from a later copy.
     """
-    indexed = spec.withColumn("_pos", F.monotonically_increasing_id())
-    first = indexed.groupBy("feature", "bin_no").agg(
-        F.min("_pos").alias("_pos"),
-        F.first("kind", ignorenulls=True).alias("kind"),
-        F.first("bin_label", ignorenulls=True).alias("bin_label"),
-        F.first("upper_edge", ignorenulls=True).alias("upper_edge"),
-        F.first("level", ignorenulls=True).alias("level"),
-        F.first("woe", ignorenulls=True).alias("woe"),
-        F.first("coef", ignorenulls=True).alias("coef"),
-    )
-    return first.orderBy("_pos").collect()
+    merged: dict[tuple, dict] = {}
+    for r in spec.select(*SPEC_COLUMNS).collect():
+        key = (r["feature"], r["bin_no"])
+        row = r.asDict()
+        if key not in merged:
+            merged[key] = row
+            continue
+        for c, v in row.items():
+            if merged[key][c] is None and v is not None:
+                merged[key][c] = v
+    return list(merged.values())
 
 
 def scorecard_from_spec(spec: DataFrame) -> Scorecard:
