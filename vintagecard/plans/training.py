@@ -198,7 +198,7 @@ def approx_fine_classing(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman direction of risk for each numeric feature on training loans."""
     hist = binning.numeric_histogram(stages.train_rows(spark, data_dir), NUMERIC_FEATURES)
-    return binning.risk_trend(hist)
+    return binning.risk_trend(hist, NUMERIC_FEATURES)
 
 
 def _fitted_bins(spark: SparkSession, data_dir: str):
