@@ -357,3 +357,10 @@ SELECT r.rule_id, r.table_name, t.rule, failing::BIGINT AS failing, checked::BIG
   round(100 * failing / nullif(checked, 0), 3) AS pct_failing
 FROM r JOIN (VALUES {", ".join(f"('{k}', '{v[1]}')" for k, v in RULES.items())}) t(rule_id, rule) USING (rule_id)
 """
+
+LOAD_CLEAN_TABLES_SQL = f"""
+WITH {_loans_cte()}, {_panel_cte()}
+SELECT 'loans' AS table_name, count(*) AS rows, count(DISTINCT loan_id) AS distinct_loans FROM loans
+UNION ALL
+SELECT 'performance', count(*), count(DISTINCT loan_id) FROM panel
+"""

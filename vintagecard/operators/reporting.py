@@ -425,3 +425,37 @@ VIZ_CSI_SQL = _viz_sqls()["csi"]
 VIZ_POINTS_RANGE_SQL = _viz_sqls()["points"]
 VIZ_SCORECARD_SQL = _viz_sqls()["card"]
 VIZ_STATE_SQL = _viz_sqls()["state"]
+
+
+def _count_sqls() -> dict[str, str]:
+    dash = {
+        "dash_vintage": DASH_VINTAGE_SQL,
+        "dash_score_bands": DASH_SCORE_BANDS_SQL,
+        "dash_score_distribution": DASH_SCORE_DISTRIBUTION_SQL,
+        "dash_csi": DASH_CSI_SQL,
+        "dash_scorecard": DASH_SCORECARD_SQL,
+        "dash_state": DASH_STATE_SQL,
+    }
+    viz = {
+        "viz_target_story": VIZ_TARGET_STORY_SQL,
+        "viz_gini_by_vintage": VIZ_GINI_BY_VINTAGE_SQL,
+        "viz_score_psi": VIZ_SCORE_PSI_SQL,
+        "viz_rank_ordering": VIZ_RANK_ORDERING_SQL,
+        "viz_calibration": VIZ_CALIBRATION_SQL,
+        "viz_csi": VIZ_CSI_SQL,
+        "viz_points_range": VIZ_POINTS_RANGE_SQL,
+        "viz_scorecard": VIZ_SCORECARD_SQL,
+        "viz_state": VIZ_STATE_SQL,
+    }
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({sql})" for name, sql in dash.items()
+    )
+    exported = "\nUNION ALL\n".join(
+        [f"SELECT '{name}' AS table_name, least(count(*), 100000) AS rows FROM ({sql})" for name, sql in dash.items()]
+        + [f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({sql})" for name, sql in viz.items()]
+    )
+    return {"counts": counts, "exported": exported}
+
+
+REPORT_ROW_COUNTS_SQL = _count_sqls()["counts"]
+EXPORT_REPORT_CSV_SQL = _count_sqls()["exported"]
