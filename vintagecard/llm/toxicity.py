@@ -101,24 +101,36 @@ class Matcher:
         return [sums[p] for p in PATTERNS]
 
 
-def learn_insults(labelled: DataFrame, min_weight: float = 3.0, min_share: float = 0.01, min_texts: int = 4) -> dict[str, float]:
-    """Words (as ``=word``) and word beginnings typical of toxic texts, with log odds as weights."""
-    word_list = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
+def learn_insults(
+    labelled: DataFrame, min_weight: float = 4.0, min_share: float = 0.01, min_words: int = 5
+) -> dict[str, float]:
+    """Words (as ``=word``) and word beginnings typical of toxic texts, with log odds as weights.
+
+    The odds compare how many distinct words of a text match, in toxic and in
+    clean texts.  A match in fewer than two toxic texts, or in less than
+    ``min_share`` of them, teaches nothing.
+    """
+    texts = labelled.dropDuplicates(["text"]).withColumn("id", F.xxhash64("text"))
+    word_list = F.array_distinct(F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != ""))
     stems = [F.transform(word_list, lambda w: F.concat(F.lit("="), w))] + [
         F.transform(F.filter(word_list, lambda w, n=n: F.char_length(w) >= n), lambda w, n=n: F.substring(w, 1, n))
         for n in STEM_LENGTHS
     ]
     counts = (
-        labelled.dropDuplicates(["text"])
-        .select("toxic", F.explode(F.array_distinct(reduce(lambda a, b: F.concat(a, b), stems))).alias("stem"))
+        texts.select("id", "toxic", F.explode(reduce(lambda a, b: F.concat(a, b), stems)).alias("stem"))
+        .groupBy("stem", "id").agg(F.max("toxic").alias("toxic"), F.count("*").alias("words"))
         .groupBy("stem")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+        .agg(
+            F.sum("toxic").alias("texts"),
+            F.sum(F.col("toxic") * F.col("words")).alias("toxic"),
+            F.sum((1 - F.col("toxic")) * F.col("words")).alias("clean"),
+        )
     )
-    totals = labelled.dropDuplicates(["text"]).agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    totals = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic, clean = totals[0] or 0, totals[1] or 0
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    typical = counts.where(F.col("toxic") >= max(min_texts, min_share * toxic)).withColumn("weight", odds)
-    return {r["stem"]: r["weight"] for r in typical.where(F.col("weight") >= min_weight).collect()}
+    typical = counts.where((F.col("toxic") >= min_words) & (F.col("texts") >= max(2, min_share * toxic)))
+    return {r["stem"]: r["weight"] for r in typical.withColumn("weight", odds).where(F.col("weight") >= min_weight).collect()}
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 50) -> np.ndarray:
