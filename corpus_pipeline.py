@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vintagecard.llm import exact_dedup, packing, quality, toxicity
+from vintagecard.llm import exact_dedup, near_duplicates, packing, quality, toxicity
 from vintagecard.llm.text import documents, saved
 from vintagecard.llm.tokens import tokenizer_path
 from vintagecard.session import read_input
@@ -29,6 +29,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return exact_dedup.keep_one_of_each(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each class of near duplicates."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their places in training sequences."""
     return packing.pack(docs, tokenizer_path("byte_bpe_50k.tiktoken"))
@@ -38,6 +43,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("quality rules", drop_poor),
     ("exact duplicates", drop_copies),
+    ("n-gram Jaccard join", drop_near_copies),
     ("best-fit packing", pack_sequences),
 ]
 
