@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vintagecard.llm.arrays import mix, slices
 from vintagecard.llm.graph import components
 from vintagecard.llm.text import documents, lower_ascii, only, saved, word_hashes, whole
 
@@ -34,13 +35,6 @@ FACTORS = _random.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) +
 OFFSETS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each number."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
-
-
 def shingle_sets(words: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of some texts with words, joined, and where each text's begin.
 
@@ -98,7 +92,7 @@ def describe(docs: DataFrame, similarity: float, runs: int) -> DataFrame:
     seeds = mix(roots[run_of] + np.uint64(1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(slices(b) for b in batches):
+        for batch in chain.from_iterable(slices(b, 1 << 17) for b in batches):
             column = batch.column("words")
             offsets = column.offsets.to_numpy().astype(np.int64)
             words = column.values.to_numpy(zero_copy_only=False).view(np.uint64)
@@ -119,14 +113,6 @@ def describe(docs: DataFrame, similarity: float, runs: int) -> DataFrame:
                 ["doc_id", "text_hash", "set_id", "shingles", "minima", "nodes"],
             )
 
-    def slices(batch: pa.RecordBatch, words: int = 1 << 17) -> Iterator[pa.RecordBatch]:
-        """Parts of a batch with about so many words, which fit the processor's cache."""
-        offsets = batch.column("words").offsets.to_numpy()
-        cuts = np.flatnonzero(np.diff((offsets - offsets[0]) // words)) + 1
-        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            if b > a:
-                yield pa.RecordBatch.from_arrays([pa.concat_arrays([c.slice(a, b - a)]) for c in batch.columns], batch.schema.names)
-
     schema = "doc_id long, text_hash long, set_id long, shingles binary, minima binary, nodes array<long>"
     return docs.where(F.size("words") > 0).mapInArrow(run, schema)
 
