@@ -133,27 +133,32 @@ def split_crowded(crowded: DataFrame, similarity: float) -> DataFrame:
 def link_to_leaders(members: DataFrame, cover: float, link: float) -> DataFrame:
     """Compare the sets of each (node, part) with its leaders: edges (a, b), and the leaders.
 
-    A set that no leader covers becomes a leader.  A set is linked to every
-    leader that it agrees with in a share ``link`` of the minima.  Two similar
-    sets then share a leader, by the triangle inequality of Jaccard distance, and
-    a part of near copies costs one comparison per set instead of one per pair.
-    A row with a = b tells a leader.
+    A set that no leader covers becomes a leader.  A set belongs with every
+    leader that it agrees with in a share ``link`` of the minima, and so brings
+    these leaders together.  Two similar sets then end up together, by the
+    triangle inequality of Jaccard distance.  A part gives at most two edges per
+    set, however similar its sets are.  A row with a = b tells a leader.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        at, leaders, ids, used = None, np.empty((16, MINIMA), dtype=np.uint16), [], 0
+        at, leaders, ids, root, used = None, np.empty((16, MINIMA), dtype=np.uint16), [], np.empty(0, dtype=np.int64), 0
         for batch in batches:
             out = []
             minima = np.frombuffer(b"".join(batch["minima"]), dtype=np.uint16).reshape(-1, MINIMA)
             for node, part, set_id, own in zip(batch["node"], batch["part"], batch["set_id"], minima):
                 if (node, part) != at:
-                    at, ids, used = (node, part), [], 0
+                    at, ids, root, used = (node, part), [], np.empty(0, dtype=np.int64), 0
                 agree = (leaders[:used] == own).mean(axis=1) if used else np.empty(0)
-                out += [(node, set_id, ids[i]) for i in np.flatnonzero(agree >= link)]
+                near = np.unique(root[agree >= link])
+                out += [(node, x, ids[near[0]]) for x in ([set_id, *(ids[r] for r in near[1:])] if len(near) else [])]
+                if len(near) > 1:
+                    root[np.isin(root, near)] = near[0]
                 if not used or agree.max() < cover:
                     if used == len(leaders):
                         leaders = np.concatenate([leaders, np.empty_like(leaders)])
-                    leaders[used], used = own, used + 1
+                    leaders[used] = own
+                    root = np.append(root, near[0] if len(near) else used)
+                    used += 1
                     ids.append(set_id)
                     out.append((node, set_id, set_id))
             yield pd.DataFrame(out, columns=["node", "a", "b"]).astype("int64")
