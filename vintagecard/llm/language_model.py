@@ -30,6 +30,7 @@ from vintagecard.llm.text import documents, lower_ascii, saved, whole, word_hash
 
 END = 0  # stands for the end of a text among the word hashes
 FREQUENT, CORE = 1 << 18, 1 << 10
+SLICE = 1 << 18  # words handled at once
 STEPS = 4  # histogram steps per power of two
 BUCKETS = 64
 
@@ -97,7 +98,7 @@ def count_words(texts: DataFrame) -> Counts:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(size * size, dtype=np.int64)
-        for batch in chain.from_iterable(slices(b, 1 << 20) for b in batches):
+        for batch in chain.from_iterable(slices(b, SLICE) for b in batches):
             _, _, number, before = unpack(batch, counts)
             known = (number >= 0) & (before >= 0)
             a, b = core[before[known]], core[number[known]]
@@ -134,7 +135,7 @@ def send_words(texts: DataFrame, counts: Counts, parts: int) -> DataFrame:
     """Pack the other words by the part that counts them: pairs first, then rare words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        for batch in chain.from_iterable(slices(b, 1 << 20) for b in batches):
+        for batch in chain.from_iterable(slices(b, SLICE) for b in batches):
             keys = batch.column("key").to_numpy()
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
             row, hashes, number, before = unpack(batch, counts)
@@ -245,7 +246,7 @@ def local_sums(texts: DataFrame, counts: Counts, weights: np.ndarray) -> DataFra
     """Each document with its number of words and the sums over the words that were not sent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(slices(b, 1 << 20) for b in batches):
+        for batch in chain.from_iterable(slices(b, SLICE) for b in batches):
             row, _, number, before = unpack(batch, counts)
             total = lambda at, values=None: np.bincount(row[at], weights=values, minlength=batch.num_rows)
             frequent = number >= 0
@@ -291,7 +292,7 @@ def part_sums(counted: DataFrame, counts: Counts, weights: np.ndarray, parts: in
     )
 
 
-def score_texts(docs: DataFrame, part_words: int = 2_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, part_words: int = 500_000) -> DataFrame:
     """Log10 probability of every text under the mixture and under add-one word counts.
 
     Texts whose id has CRC-32 modulo 7 equal to 2 teach nothing (``held_out``).

@@ -33,7 +33,8 @@ def words(text: Column) -> Column:
 
 def word_hashes(text: Column) -> Column:
     """The words as 64-bit hashes, in text order."""
-    return F.transform(words(text), lambda w: F.xxhash64(w))
+    hashes = F.transform(F.split(whole(text), GAP), lambda w: F.xxhash64(w))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
