@@ -6,11 +6,13 @@ import os
 import shutil
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
 from vintagecard.operators import labels, typing
-from vintagecard.streaming.outcomes import STREAM_COLUMNS, run_streaming_outcomes
+from vintagecard.streaming.outcomes import STREAM_COLUMNS, run_streaming_outcomes, streaming_outcome_labels
 
 
 def _key(r):
@@ -44,3 +46,20 @@ def test_stream_equals_batch_and_restart_counts_nothing_twice(spark, sf001):
     assert third.where(F.col("loan_id").isNull()).count() == 0
     shutil.rmtree(src)
     shutil.rmtree(work)
+
+
+def test_panel_stored_as_a_folder_of_files(spark, sf001):
+    data = tempfile.mkdtemp(prefix="stream-data-")
+    loans = spark.read.parquet(os.path.join(sf001, "orig_records.parquet"))
+    perf = spark.read.parquet(os.path.join(sf001, "perf_records.parquet"))
+    loans.write.parquet(os.path.join(data, "orig_records.parquet"))
+    perf.repartition(3).write.parquet(os.path.join(data, "perf_records.parquet"))
+    batch = labels.label_outcomes(typing.type_loans(loans), typing.type_performance(perf)).select(*STREAM_COLUMNS)
+    assert sorted(map(_key, rows(streaming_outcome_labels(spark, data)))) == sorted(map(_key, rows(batch)))
+
+
+def test_missing_panel_is_an_error(spark, sf001):
+    data = tempfile.mkdtemp(prefix="stream-data-")
+    spark.read.parquet(os.path.join(sf001, "orig_records.parquet")).write.parquet(os.path.join(data, "orig_records.parquet"))
+    with pytest.raises(AnalysisException):
+        streaming_outcome_labels(spark, data)

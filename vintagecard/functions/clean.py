@@ -6,7 +6,7 @@ whole-stage code generation and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters removed from both ends of every raw field.
@@ -74,3 +74,10 @@ def term_bucket(term: Column) -> Column:
 def md5_bucket(c: Column, buckets: int = 10) -> Column:
     """Deterministic bucket from the first 8 hex digits of the MD5 of ``c``."""
     return F.pmod(F.conv(F.substring(F.md5(c), 1, 8), 16, 10).cast("bigint"), F.lit(buckets))
+
+
+def join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` in which NULL matches NULL; the keys come from the left side."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys]
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])

@@ -229,14 +229,3 @@ def vif_from_cov(cov: np.ndarray, names: list[str]) -> dict[str, float]:
         r2 = explained / cov[i, i]
         out[name] = float(1.0 / max(1.0 - r2, 1e-12))
     return out
-
-
-def correlation_from_cov(cov: np.ndarray) -> np.ndarray:
-    """Pearson correlation matrix; NaN where a column is constant."""
-    d = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-    with np.errstate(invalid="ignore", divide="ignore"):
-        corr = cov / np.outer(d, d)
-    const = d <= 1e-12
-    corr[const, :] = np.nan
-    corr[:, const] = np.nan
-    return corr

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintagecard.functions.clean import join_with_nulls
+
 NUMERIC_PROFILE_FIELDS = [
     "credit_score", "vantage_score4", "orig_ltv", "orig_cltv", "orig_dti",
     "orig_interest_rate", "orig_upb", "mi_pct", "num_units", "num_borrowers",
@@ -134,7 +136,7 @@ def category_profile(
         F.count(F.lit(1)).alias("n")
     )
     totals = counts.groupBy(by, "field").agg(F.sum("n").alias("_total"))
-    return counts.join(totals, [by, "field"], "left").select(
+    return join_with_nulls(counts, totals, [by, "field"], "left").select(
         by, "field", "value", "n", F.round(100 * F.col("n") / F.col("_total"), 2).alias("pct")
     )
 

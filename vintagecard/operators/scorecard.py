@@ -38,13 +38,6 @@ def scaling(base_score: float = BASE_SCORE, base_odds: float = BASE_ODDS, pdo: f
     return factor, offset
 
 
-def numeric_label(i: int, lo: float, hi: float) -> str:
-    """Label of the right-closed bin ``(lo, hi]``, numbered from 00."""
-    lo_s = "-inf" if math.isinf(lo) else f"{lo:g}"
-    hi_s = "inf" if math.isinf(hi) else f"{hi:g}"
-    return f"{i:02d}: ({lo_s}, {hi_s}]"
-
-
 @dataclass(frozen=True)
 class FeatureBins:
     """Fitted bins of one feature.
@@ -128,10 +121,6 @@ class Scorecard:
         return replace(self, calib_a=float(a), calib_b=float(b))
 
     # -- DataFrame side ---------------------------------------------------------
-    def bin_columns(self, df: DataFrame) -> DataFrame:
-        """Add ``bin_<f>`` for every feature (one projection)."""
-        return df.select("*", *[f.label(F.col(f.name)).alias(f"bin_{f.name}") for f in self.features])
-
     def woe_columns(self, df: DataFrame) -> DataFrame:
         """Replace every feature by the WoE of its bin (unknown bins give 0)."""
         return df.select(
@@ -320,26 +309,23 @@ def spec_rows(spec: DataFrame) -> list[dict]:
 def scorecard_from_spec(spec: DataFrame) -> Scorecard:
     """Build a scorecard from a bin specification table.
 
-    Features are ordered as the candidate list declares them (numeric, then
-    categorical), unknown names after them in order of first appearance.  A
-    bin without a WoE counts as neutral (WoE 0).
+    Features keep the order in which the table first names them.  A bin without
+    a WoE counts as neutral (WoE 0).
     """
     rows = spec_rows(spec)
-    first_seen: dict[str, int] = {}
     by_feature: dict[str, list] = {}
     intercept = 0.0
     calib: dict[str, float | None] = {"calib_a": None, "calib_b": None}
-    for i, r in enumerate(rows):
+    for r in rows:
         if r["kind"] == "intercept":
             intercept = float(r["coef"])
             continue
         if r["kind"] == "calibration":
             calib[r["feature"]] = float(r["coef"])
             continue
-        first_seen.setdefault(r["feature"], i)
         by_feature.setdefault(r["feature"], []).append(r)
     feats = []
-    for name in sorted(by_feature, key=lambda n: _feature_rank(n, first_seen[n])):
+    for name in by_feature:
         bins = sorted(by_feature[name], key=lambda r: r["bin_no"])
         kind = bins[0]["kind"]
         labels = tuple(r["bin_label"] for r in bins)
@@ -383,10 +369,14 @@ def scale_points(spec: DataFrame) -> DataFrame:
 
 
 def score_portfolio(base: DataFrame, card: Scorecard) -> DataFrame:
-    """Score every modelling row: bins, points per feature, score and PD."""
+    """Score every modelling row: bins, points per feature, score and PD.
+
+    The columns of the features come in the order of the candidate list.
+    """
     from vintagecard.operators.features import prepare
 
-    return card.score(prepare(base))
+    in_order = sorted(card.features, key=lambda f: _feature_rank(f.name, 0))
+    return replace(card, features=tuple(in_order)).score(prepare(base))
 
 
 def score_summary(scores: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vintagecard.functions.clean import join_with_nulls
 from vintagecard.functions.stats import PSI_EPS, psi_flag
 from vintagecard.operators.features import TARGET
 from vintagecard.operators.labels import ROLES
@@ -189,7 +190,7 @@ def psi_from_counts(
         F.sum((F.lit(eps) - F.col("_e")) * F.log(F.lit(eps) / F.col("_e"))).alias("_T")
     )
     a_tot = act.groupBy(*ek, *group_cols).agg(F.sum("n").alias("_Na"))
-    a = act.join(a_tot, ek + group_cols).select(
+    a = join_with_nulls(act, a_tot, ek + group_cols).select(
         *ek, *group_cols, bin_col, F.greatest(F.col("n") / F.col("_Na"), F.lit(eps)).alias("_a")
     )
     j = a.join(F.broadcast(e), ek + [bin_col], "left")
@@ -218,7 +219,7 @@ def psi_by_vintage(banded: DataFrame, role: str = "train") -> DataFrame:
         F.count(F.lit(1)).alias("loans"),
         F.array_join(F.sort_array(F.collect_set("sample_role")), ",").alias("roles"),
     )
-    return info.join(psi, "orig_year").select(
+    return join_with_nulls(info, psi, ["orig_year"]).select(
         "orig_year", "loans", "roles", "psi", psi_flag(F.col("psi")).alias("status")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vintagecard.operators import features, labels, quality, typing
 from vintagecard.plans import stages
 from vintagecard.session import read_input, table_path
-from vintagecard.sources.tables import save_table, write_clustered, write_partitioned
+from vintagecard.sources.tables import save_table, write_partitioned
 
 
 def type_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,22 +25,28 @@ def type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed loan-month panel, written partitioned by month, clustered by loan."""
     path = table_path(spark, "performance")
     write_partitioned(stages.panel(spark, data_dir), path, "period_month", ["loan_id"])
-    return spark.read.parquet(path).select(*typing.PANEL_COLUMNS)
+    panel = spark.read.parquet(path).select(*typing.PANEL_COLUMNS)
+    panel.createOrReplaceTempView("performance")
+    return panel
+
+
+def write_clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Type and write both record tables; returns loans and panel."""
+    return type_loans(spark, data_dir), type_performance(spark, data_dir)
+
+
+def clean_table_counts(loans: DataFrame, panel: DataFrame) -> DataFrame:
+    """Rows and distinct loans of both written tables."""
+    def stats(name: str, table: DataFrame) -> DataFrame:
+        counts = table.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("loan_id").alias("distinct_loans"))
+        return counts.select(F.lit(name).alias("table_name"), "rows", "distinct_loans")
+
+    return stats("loans", loans).unionByName(stats("performance", panel))
 
 
 def load_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type both record tables, replace the stored tables, report their counts."""
-    loans_path = table_path(spark, "loans")
-    panel_path = table_path(spark, "performance")
-    write_clustered(stages.loans(spark, data_dir), loans_path, ["orig_year", "property_state"])
-    write_partitioned(stages.panel(spark, data_dir), panel_path, "period_month", ["loan_id"])
-    out = None
-    for name, path in (("loans", loans_path), ("performance", panel_path)):
-        stats = spark.read.parquet(path).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct("loan_id").alias("distinct_loans")
-        ).select(F.lit(name).alias("table_name"), "rows", "distinct_loans")
-        out = stats if out is None else out.unionByName(stats)
-    return out
+    return clean_table_counts(*write_clean_tables(spark, data_dir))
 
 
 def vintage_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +128,3 @@ def model_base_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loan row: rate, its (year, quarter, term bucket) cohort mean and the spread."""
     return features.cohort_rate_spread(stages.loans(spark, data_dir))
-
-
-def raw_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A delivered raw table of the folder, as stored."""
-    return read_input(spark, data_dir, name)

@@ -11,7 +11,6 @@ from vintagecard.plans.scoring import _cal_bands, scored
 from vintagecard.session import table_path
 from vintagecard.sources.tables import save_table
 
-REPORT_CSV_ROW_CAP = 100_000
 DASH_TABLES = [
     "dash_vintage", "dash_score_bands", "dash_score_distribution", "dash_csi",
     "dash_scorecard", "dash_state",
@@ -176,13 +175,12 @@ def viz_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.viz_state(_dash_state(spark, data_dir))
 
 
-def export_csv(tables: dict[str, DataFrame], out_dir: str, cap: int | None, capped: set[str]) -> list[tuple[str, int]]:
+def export_csv(tables: dict[str, DataFrame], out_dir: str) -> list[tuple[str, int]]:
     """Write one header CSV folder per table (single file each: report tables
-    are small by construction); ``capped`` tables keep their first ``cap`` rows."""
+    are small by construction)."""
     written = []
     for name, df in tables.items():
-        out = df.limit(cap) if (cap is not None and name in capped) else df
-        out.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
+        df.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
         written.append((name, out_dir))
     return written
 
@@ -192,7 +190,7 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     dash = dashboard_tables(spark, data_dir)
     tables = {**dash, **viz_tables(dash)}
     out_dir = table_path(spark, "report_csv")
-    export_csv(tables, out_dir, REPORT_CSV_ROW_CAP, set(DASH_TABLES))
+    export_csv(tables, out_dir)
     out = None
     for name in tables:
         back = spark.read.option("header", True).csv(f"{out_dir}/{name}")

@@ -7,14 +7,13 @@ k x k matrices and the final model.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagecard.functions.stats import iv_strength
-from vintagecard.operators import binning, features, logit, scorecard, woe
+from vintagecard.operators import binning, features, logit, scorecard, selection, woe
 from vintagecard.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from vintagecard.operators.scorecard import Scorecard
 from vintagecard.plans import stages
@@ -24,11 +23,8 @@ from vintagecard.sources.tables import save_table
 IV_MIN = 0.02
 CSI_MAX = 1.0
 CORR_MAX = 0.70
-P_MAX = 0.05
-MIN_BIN_N = 500
-# Thin-bin floor as a share of training rows: a small portfolio keeps WoE
-# in bins of a few percent instead of zeroing every bin under 500 rows.
-MIN_BIN_SHARE = 0.05
+# Rows below which a bin's WoE is 0, at every size; numeric bins also have a minimum share.
+MIN_BIN_N = 10
 
 
 @dataclass
@@ -40,11 +36,6 @@ class TrainedModel:
     min_bin_n: int
 
 
-def thin_bin_floor(n_train: int, min_bin_n: int = MIN_BIN_N, min_bin_share: float = MIN_BIN_SHARE) -> int:
-    """Rows below which a bin's WoE is set to 0: 500, or 5% of train if smaller."""
-    return max(1, min(min_bin_n, int(math.ceil(min_bin_share * n_train))))
-
-
 def fit_bins(train: DataFrame, min_bin_n: int) -> tuple[dict[str, scorecard.FeatureBins], DataFrame, DataFrame]:
     """Fit numeric and categorical bins; returns (bins, woe table, trends)."""
     hist = cut_lineage(binning.numeric_histogram(train, NUMERIC_FEATURES))
@@ -81,87 +72,52 @@ def _ordered_bins(bins: dict[str, scorecard.FeatureBins], names: list[str]) -> S
 
 def select_features(
     spark: SparkSession, train: DataFrame, bins: dict, table: DataFrame, trends: DataFrame,
-) -> tuple[list[str], dict[str, str], DataFrame, logit.LogitFit]:
-    """IV and stability screen, correlation pruning and backward elimination."""
-    order = [f for f in NUMERIC_FEATURES + CATEGORICAL_FEATURES if f in bins]
-    card_all = _ordered_bins(bins, order)
-    iv_raw = table.groupBy("feature").agg(F.count(F.lit(1)).alias("n_bins"), F.sum("iv").alias("_iv"))
-    stab = woe.stability_screen(train, card_all).collect()
-    csi = {r["feature"]: r["median_yearly_csi"] for r in stab}
-    trend = {r["feature"]: r["trend"] for r in trends.collect()}
-    ivs = {r["feature"]: (int(r["n_bins"]), round(float(r["_iv"]), 4)) for r in iv_raw.collect()}
-    ranked = sorted(order, key=lambda f: (-ivs.get(f, (0, 0.0))[1], order.index(f)))
-    candidates = [f for f in ranked if ivs.get(f, (0, 0.0))[1] >= IV_MIN and (csi.get(f) or 0.0) <= CSI_MAX]
-    reasons: dict[str, str] = {}
-    for f in ranked:
-        if f in candidates:
-            continue
-        if (csi.get(f) or 0.0) > CSI_MAX:
-            reasons[f] = f"unstable across vintages (median CSI {csi[f]:.2f})"
-        else:
-            reasons[f] = f"IV below {IV_MIN}"
-    woe_rows = card_all.woe_columns(train.where(F.col(TARGET).isNotNull())).select(TARGET, *order)
-    selected: list[str] = []
-    if candidates:
-        corr = {
-            (r["feature_a"], r["feature_b"]): r["abs_corr"]
-            for r in woe.woe_correlation(woe_rows, candidates).collect()
-        }
-        for f in candidates:
-            clash = next((s for s in selected if (corr.get((f, s)) or 0.0) > CORR_MAX), None)
-            if clash:
-                reasons[f] = f"correlated with {clash} (|r|={corr[(f, clash)]:.2f})"
-            else:
-                selected.append(f)
-    if not selected:
-        raise logit.FitError("no feature passes the IV, stability and correlation screens")
-    patterns = cut_lineage(logit.group_patterns(woe_rows, order, TARGET))
-    start = None
-    while True:
-        grouped = patterns.groupBy(*selected).agg(F.sum("n").alias("n"), F.sum("bads").alias("bads"))
-        fit = logit.fit_grouped_logit(grouped, selected, start=start)
-        start = dict(zip(fit.terms, fit.coef))
-        coefs = dict(zip(fit.terms[1:], fit.coef[1:]))
-        pvals = dict(zip(fit.terms[1:], fit.p_value[1:]))
-        wrong = [f for f in selected if coefs[f] > 0]
-        insignificant = [f for f in selected if pvals[f] > P_MAX]
-        if wrong:
-            f = wrong[0]
-            reasons[f] = f"wrong coefficient sign ({coefs[f]:+.3f}) after multivariate fit"
-        elif insignificant:
-            f = max(insignificant, key=lambda x: pvals[x])
-            reasons[f] = f"not significant (p={pvals[f]:.3f})"
+) -> tuple[logit.LogitFit, DataFrame]:
+    """Screen, prune and eliminate the candidates: the final fit and the report on each of them."""
+    names = [f for f in NUMERIC_FEATURES + CATEGORICAL_FEATURES if f in bins]
+    card = _ordered_bins(bins, names)
+    types = spark.createDataFrame([(f, bins[f].kind) for f in names], "feature string, type string")
+    measures = (
+        types.join(woe.information_value(table, types).select("feature", "n_bins", "iv"), "feature", "left")
+        .join(trends.select("feature", "trend"), "feature", "left")
+        .join(woe.stability_screen(train, card).select("feature", "median_yearly_csi"), "feature", "left")
+    )
+    report = cut_lineage(selection.screen(measures, IV_MIN, CSI_MAX))
+    passed = report.where(F.col("reason").isNull())
+    candidates = [f for f in names if f in {r["feature"] for r in passed.select("feature").collect()}]
+    woe_rows = card.woe_columns(train.where(F.col(TARGET).isNotNull())).select(TARGET, *names)
+    corr = woe.woe_correlation(woe_rows, candidates).collect()
+    pruned = woe.correlation_prune(passed, spark.createDataFrame(corr, "feature_a string, feature_b string, abs_corr double"), names, CORR_MAX)
+    strength = {(r["feature_a"], r["feature_b"]): r["abs_corr"] for r in corr}
+    exits, kept = {}, []
+    for r in pruned.collect():
+        if r["kept"]:
+            kept.append(r["feature"])
         else:
-            break
-        selected.remove(f)
-        if not selected:
-            raise logit.FitError("backward elimination removed every feature")
-    rows = []
-    for f in ranked:
-        n_bins, iv = ivs.get(f, (0, 0.0))
-        rows.append((
-            f, bins[f].kind, n_bins, iv, trend.get(f, ""), csi.get(f), f in selected,
-            "in model" if f in selected else reasons.get(f, ""),
-        ))
-    report = spark.createDataFrame(
-        rows,
-        "feature string, type string, n_bins bigint, iv double, trend string, median_yearly_csi double, "
-        "selected boolean, reason string",
-    ).withColumn("strength", iv_strength(F.col("iv")))
-    report = report.select("feature", "type", "n_bins", "iv", "trend", "strength", "median_yearly_csi", "selected", "reason")
-    return selected, reasons, report, fit
-
-
-def train(spark: SparkSession, base: DataFrame, min_bin_n: int | None = None) -> TrainedModel:
+            exits[r["feature"]] = selection.Exit("correlated", strength[r["feature"], r["clash"]], r["clash"])
+    fit, later = selection.eliminate(cut_lineage(logit.group_patterns(woe_rows, kept, TARGET)), kept)
+    if fit is None:
+        raise logit.FitError("no feature has a clear effect on its own")
+    left = spark.createDataFrame(
+        [(f, e.reason, e.figure, e.rival) for f, e in (exits | later).items()],
+        "feature string, later_reason string, later_figure double, rival string",
+    )
+    return fit, report.join(left, "feature", "left").select(
+        "feature", "type", "n_bins", "iv", "trend", iv_strength(F.col("iv")).alias("strength"), "median_yearly_csi",
+        F.col("feature").isin(fit.terms[1:]).alias("selected"),
+        F.coalesce("reason", "later_reason").alias("reason"), F.coalesce("figure", "later_figure").alias("figure"), "rival",
+    )
+
+
+def train(spark: SparkSession, base: DataFrame, min_bin_n: int = MIN_BIN_N) -> TrainedModel:
     """Fit a scorecard on the prepared training rows of a modelling table."""
     train_rows = features.prepare(base).where(F.col("sample_role") == "train")
     train_rows = cut_lineage(train_rows.select(
         "orig_year", TARGET, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES
     ).where(F.col(TARGET).isNotNull()))
-    n_train = train_rows.count()
-    floor = min_bin_n if min_bin_n is not None else thin_bin_floor(n_train)
-    bins, table, trends = fit_bins(train_rows, floor)
-    selected, _, report, fit = select_features(spark, train_rows, bins, table, trends)
+    bins, table, trends = fit_bins(train_rows, min_bin_n)
+    fit, report = select_features(spark, train_rows, bins, table, trends)
+    selected = fit.terms[1:]
     feats = tuple(
         scorecard.FeatureBins(
             b.name, b.kind, b.bins, b.woe, edges=b.edges, levels=b.levels, coef=fit.coefficient(b.name)
@@ -180,7 +136,7 @@ def train(spark: SparkSession, base: DataFrame, min_bin_n: int | None = None) ->
     coefficients = spark.createDataFrame(
         coef_rows, "term string, coef double, std_err double, z double, p_value double, iv double, vif double"
     )
-    return TrainedModel(card, report, table, coefficients, floor)
+    return TrainedModel(card, report, table, coefficients, min_bin_n)
 
 
 # -- jobs over a data folder ---------------------------------------------------------
@@ -203,8 +159,7 @@ def risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted_bins(spark: SparkSession, data_dir: str):
     train_rows = cut_lineage(stages.train_rows(spark, data_dir).where(F.col(TARGET).isNotNull()))
-    floor = thin_bin_floor(train_rows.count())
-    return fit_bins(train_rows, floor)
+    return fit_bins(train_rows, MIN_BIN_N)
 
 
 def bin_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,47 +192,21 @@ def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def backward_eliminate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backward elimination on the given scorecard's WoE features.
 
-    Refits until no coefficient has the wrong sign (positive with good/bad
-    WoE) and none has p > 0.05; returns each feature's fate.
+    Refits until every effect is clear; tells what became of each feature.
     """
     card = stages.given_card(spark, data_dir)
     train_rows = stages.train_rows(spark, data_dir).where(F.col(TARGET).isNotNull())
     table = woe.woe_table(train_rows, card)
     woe_rows = woe.woe_frame(train_rows, card, table).select(TARGET, *card.names)
     patterns = cut_lineage(logit.group_patterns(woe_rows, card.names, TARGET))
-    iv = {r["feature"]: r["iv"] for r in woe.information_value(table, woe.kinds_of(stages.spec(spark, data_dir))).collect()}
-    order = sorted(card.names, key=lambda f: (-(iv.get(f) or 0.0), card.names.index(f)))
-    selected = list(order)
-    rows = []
-    step = 0
-    start = None
-    while selected:
-        step += 1
-        grouped = patterns.groupBy(*selected).agg(F.sum("n").alias("n"), F.sum("bads").alias("bads"))
-        fit = logit.fit_grouped_logit(grouped, selected, start=start, drop_aliased=True)
-        start = {t: c for t, c in zip(fit.terms, fit.coef) if not math.isnan(c)}
-        coefs = dict(zip(fit.terms[1:], fit.coef[1:]))
-        pvals = dict(zip(fit.terms[1:], fit.p_value[1:]))
-        wrong = [f for f in selected if coefs[f] > 0]
-        insignificant = [f for f in selected if pvals[f] > P_MAX]
-        if fit.aliased:
-            for f in fit.aliased:
-                rows.append((f, False, step, "not identifiable (constant or collinear WoE)", None, None))
-                selected.remove(f)
-            continue
-        if wrong:
-            f, why = wrong[0], "wrong sign"
-        elif insignificant:
-            f = max(insignificant, key=lambda x: pvals[x])
-            why = "not significant"
-        else:
-            for f in selected:
-                rows.append((f, True, None, None, float(coefs[f]), float(pvals[f])))
-            break
-        rows.append((f, False, step, why, float(coefs[f]), float(pvals[f])))
-        selected.remove(f)
+    fit, exits = selection.eliminate(patterns, card.names)
+    kept = {} if fit is None else {t: (float(c), float(p)) for t, c, p in zip(fit.terms, fit.coef, fit.p_value)}
+    rows = [
+        (f, f in kept, *((e.step, e.reason, e.figure) if (e := exits.get(f)) else (None,) * 3), *kept.get(f, (None, None)))
+        for f in card.names
+    ]
     return spark.createDataFrame(
-        rows, "feature string, kept boolean, dropped_at_step bigint, reason string, coef double, p_value double"
+        rows, "feature string, kept boolean, dropped_at_step bigint, reason string, z double, coef double, p_value double"
     )
 
 
@@ -312,9 +241,8 @@ def scorecard_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     from vintagecard.plans import loading
 
     written: dict[str, DataFrame] = {}
-    load = loading.load_clean_tables(spark, data_dir)
-    loans = spark.read.parquet(table_path(spark, "loans"))
-    panel = spark.read.parquet(table_path(spark, "performance"))
+    loans, panel = loading.write_clean_tables(spark, data_dir)
+    load = loading.clean_table_counts(loans, panel)
     written["dq_rules"] = save_table(spark, quality.integrity_rules(loans, panel), "dq_rules")
     from vintagecard.operators import labels
 

@@ -41,8 +41,8 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a named output table inside the work folder."""
-    return f"{work_dir(spark)}/tables/{name}"
+    """A new place for a named output table, so that earlier results stay readable."""
+    return f"{work_dir(spark)}/tables/{name}/{uuid.uuid4().hex[:12]}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagecard.session import read_input, table_path
+from vintagecard.session import table_path
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: list[str]) -> None:
@@ -39,17 +39,15 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str, cluster_by: l
     )
 
 
-CSV_COPY_MAX_ROWS = 200_000
-
-
 def save_table(
     spark: SparkSession, df: DataFrame, name: str, cluster_by: list[str] | None = None,
     csv_copy: bool = False,
 ) -> DataFrame:
-    """Write a named stage table (replacing it) and return it read back.
+    """Write a named stage table and return it read back.
 
-    With ``csv_copy`` a header CSV copy is written next to it when the table
-    has at most 200,000 rows (counted on the written Parquet, not recomputed).
+    Each call writes to a place of its own; the session's view ``name`` then
+    shows the newest table.  With ``csv_copy`` a header CSV copy is written next
+    to it; that is for tables whose size a model bounds.
     """
     path = table_path(spark, name)
     if cluster_by:
@@ -57,7 +55,8 @@ def save_table(
     else:
         df.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
-    if csv_copy and written.count() <= CSV_COPY_MAX_ROWS:
+    written.createOrReplaceTempView(name)
+    if csv_copy:
         written.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}_csv")
     return written
 
@@ -68,8 +67,3 @@ def read_report_csv(spark: SparkSession, path: str, schema: str | None = None) -
     if schema:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
-
-
-def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A delivered raw record table."""
-    return read_input(spark, data_dir, name)

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 
 from vintagecard.operators import labels, typing
 from vintagecard.operators.labels import EVENT_FLAGS, HORIZON_MONTHS, _event_tests
-from vintagecard.session import table_path
+from vintagecard.session import work_dir
 from vintagecard.sources.layout import PERF_FIELDS, PERF_SCHEMA
 
 STREAM_COLUMNS = [
@@ -96,17 +96,14 @@ def outcomes_from_state(loans: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def run_streaming_outcomes(
-    spark: SparkSession, perf_dir: str, perf_glob: str, loans: DataFrame, work: str, timeout_s: int = 600,
+    spark: SparkSession, perf_dir: str, perf_glob: str, loans: DataFrame, work: str,
 ) -> DataFrame:
     """Drain the available records through the stream and write the outcome table.
 
     Re-running with the same ``work`` folder resumes from the saved progress.
     """
     query = start_state_stream(spark, perf_dir, perf_glob, f"{work}/state", f"{work}/checkpoint")
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("outcome stream did not drain within the time limit")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     out = outcomes_from_state(loans, latest_state(spark, f"{work}/state"))
@@ -114,13 +111,22 @@ def run_streaming_outcomes(
     return spark.read.parquet(f"{work}/outcomes")
 
 
+def panel_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and name pattern of the panel's files: the table may be one file or a folder of them."""
+    table = os.path.join(data_dir, "perf_records.parquet")
+    files = spark.read.schema(PERF_SCHEMA).parquet(table).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"{table} holds no files")
+    is_file = all(os.path.basename(f) == "perf_records.parquet" for f in files)
+    return (data_dir, "perf_records.parquet") if is_file else (table, "*.parquet")
+
+
 def streaming_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's performance records into outcome labels."""
     loans = typing.type_loans(spark.read.parquet(os.path.join(data_dir, "orig_records.parquet")))
     folder = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return run_streaming_outcomes(
-        spark, data_dir, "perf_records*.parquet", loans, table_path(spark, f"streaming_outcomes/{folder}")
-    )
+    source, files = panel_files(spark, data_dir)
+    return run_streaming_outcomes(spark, source, files, loans, f"{work_dir(spark)}/streams/{folder}")
 
 
 def _streaming_sql() -> str:
