@@ -46,6 +46,12 @@ class Counts:
     count: np.ndarray
     core: np.ndarray  # number among the core words, or -1; one more entry for the start of a text
     pairs: np.ndarray | None = None
+    by_count: pd.DataFrame | None = None  # how many words have each count
+
+    @property
+    def width(self) -> int:
+        """Bytes that hold any count."""
+        return max(1, -(-int(self.total).bit_length() // 8))
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word among the frequent ones, or -1."""
@@ -198,10 +204,10 @@ def count_parts(sent: DataFrame, counts: Counts, parts: int) -> DataFrame:
         pair_count = np.bincount(inverse, weights=training).astype(np.int64)[inverse]
         before_count = np.where(before >= 0, counts.before(before), 0)
         seen = histogram(counts, *[x[training & (before >= 0)] for x in (pair_count, before_count, word_count, np.ones(len(pairs)))])
-        packed = [np.minimum(x, (1 << 40) - 1) for x in (pair_count, before_count, word_count)]
+        width = counts.width
         return pd.DataFrame([{
-            "part": part, "keys": join("keys"), "repeats": join("repeats"), "pair": short(packed[0], 5), "before": short(packed[1], 5),
-            "word": short(packed[2], 5), "code": seen["code"].to_numpy(), "n": seen["n"].to_numpy(),
+            "part": part, "keys": join("keys"), "repeats": join("repeats"), "pair": short(pair_count, width), "before": short(before_count, width),
+            "word": short(word_count, width), "code": seen["code"].to_numpy(), "n": seen["n"].to_numpy(),
         }])
 
     return sent.groupBy("part").applyInPandas(
@@ -272,7 +278,7 @@ def part_sums(counted: DataFrame, counts: Counts, weights: np.ndarray, parts: in
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples():
-                pair, before, word = long(r.pair, 5), long(r.before, 5), long(r.word, 5)
+                pair, before, word = (long(x, counts.width) for x in (r.pair, r.before, r.word))
                 keys, inverse = np.unique(np.frombuffer(r.keys, dtype=np.int64), return_inverse=True)
                 row = np.repeat(inverse, long(r.repeats, 3))
                 total = lambda values: np.bincount(row, weights=values, minlength=len(keys))
@@ -302,7 +308,7 @@ def score_texts(docs: DataFrame, part_words: int = 500_000) -> DataFrame:
     """
     texts = text_words(docs)
     counts = count_words(texts)
-    parts = max(1, counts.total // part_words)
+    parts = max(128, counts.total // part_words)
     counted = saved(count_parts(send_words(texts, counts, parts), counts, parts), "counted-words")
     a, b = np.nonzero(counts.pairs)
     place = np.append(np.flatnonzero(counts.core[:-1] >= 0), len(counts.words))

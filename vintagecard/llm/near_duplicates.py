@@ -261,7 +261,8 @@ def find_near_duplicates(
     maybe = components(search(sets, similarity, depth, crowd), "maybe-similar")
     groups = maybe.select(F.col("a").alias("set_id"), F.col("b").alias("group"))
     groups = groups.union(groups.select(F.col("group").alias("set_id"), "group").distinct())
-    shingles = described.select("set_id", "shingles").join(groups, "set_id").dropDuplicates(["set_id"])
+    # Both sides are dealt out by set at every size; a broadcast would only help small inputs.
+    shingles = described.select("set_id", "shingles").join(groups.hint("merge"), "set_id").dropDuplicates(["set_id"])
     checked = saved(verify(saved(shingles, "groups"), similarity), "verified")
     links = checked.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("n_links"))
     classes = components(checked.select("a", "b"), "classes").select(F.col("a").alias("set_id"), F.col("b").alias("class"))

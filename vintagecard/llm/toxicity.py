@@ -134,14 +134,18 @@ def learn_insults(
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 50) -> np.ndarray:
-    """Logistic weights (intercept first) by penalised Newton steps."""
+    """Logistic weights (intercept first) by penalised Newton steps.
+
+    The penalty draws the intercept to -3: without evidence a text is clean.
+    """
     x = np.hstack([np.ones((len(x), 1)), x])
-    w = np.zeros(x.shape[1])
+    prior = np.array([-3.0] + [0.0] * (x.shape[1] - 1))
+    w = prior.copy()
     ridge = penalty * np.eye(len(w))
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         hessian = (x * (p * (1 - p))[:, None]).T @ x + ridge
-        step = np.linalg.solve(hessian, x.T @ (y - p) - ridge @ w)
+        step = np.linalg.solve(hessian, x.T @ (y - p) - ridge @ (w - prior))
         w += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
             break
@@ -206,7 +210,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
 
     NULL, empty and blank texts match no pattern and get the base score.
     Repeated rows get equal scores.  Without labels, or without toxic ones, all
-    texts get the same score.  Language and source are not used.
+    texts get the same low score.  Language and source are not used.
     """
     insults, weights = learn(docs, labels)
     texts = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), whole(F.col("text")).alias("text"))
