@@ -46,7 +46,8 @@ def test_quality_counts(odd_docs, odd_rows, no_docs):
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     assert counted(tuple(r[n] for n in names) for r in got) == counted(want)
     assert not any(r["kept"] and r["base_failed"] for r in got)
-    assert quality.keep_good(odd_docs).columns == odd_docs.columns
+    good = quality.keep_good(odd_docs)
+    assert good.columns == odd_docs.columns and good.count() == sum(r["kept"] for r in got)
     assert rows(quality.rate_quality(no_docs)) == []
 
 

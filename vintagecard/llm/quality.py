@@ -171,7 +171,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     renamed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "text", "lang", "source"
     )
-    shares = with_shares(measure(renamed))
+    shares = with_shares(saved(measure(renamed), "measured-documents"))
     limits = adaptive_limits(shares.select("lang", "source", "base_failed", *MEASURES))
     return judge(shares, limits).where("kept").select("_doc.*")
 
