@@ -13,6 +13,7 @@ import hashlib
 import json
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -111,10 +112,8 @@ class ByteBpe:
             node, width = node >> 1, width >> 1
             tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
 
-    def learn_words(self, new: set[str], cells: int = 4_000_000) -> None:
+    def learn_words(self, new: set[str], cells: int = 250_000) -> None:
         """Encode words that aren't known yet, shorter ones together."""
-        if len(self.known) > self.cache_words:
-            self.known.clear()
         words = sorted(new, key=lambda w: (len(w.encode()), w))
         at = 0
         while at < len(words):
@@ -133,20 +132,24 @@ class ByteBpe:
         parts = self.split_special.split(text) if self.split_special else [text]
         return [w for p in parts for w in ([p] if p in self.special else self.split_words.findall(p))]
 
-    def encode_batch(self, texts: list[str]) -> Iterator[tuple[int, str, list[list[int]]]]:
-        """Per text: number of tokens, the ids as decimal text, and the ids by word."""
-        for text in texts:
-            words = self.split(text)
-            new = set(words).difference(self.known, self.special)
-            if new:
-                if len(self.known) + len(new) > self.cache_words:
-                    self.known.clear()
-                    new = set(words).difference(self.special)
-                self.learn_words(new)
-            for s, i in self.special.items():
-                self.known[s] = 1, str(i), [i]
-            found = [self.known[w] for w in words]
-            yield sum(f[0] for f in found), ",".join([f[1] for f in found]), [f[2] for f in found]
+    def encode_batch(self, texts: list[str], chars: int = 2_000_000) -> Iterator[tuple[int, str, list[list[int]]]]:
+        """Per text: number of tokens, the ids as decimal text, and the ids by word.
+
+        New words of texts with about ``chars`` characters are encoded together.
+        """
+        block = np.cumsum([len(t) for t in texts]) // chars
+        for _, some in groupby(zip(block, texts), key=lambda x: x[0]):
+            split = [self.split(t) for _, t in some]
+            words = set(chain.from_iterable(split)).difference(self.special)
+            new = words.difference(self.known)
+            if len(self.known) + len(new) > self.cache_words:
+                self.known.clear()
+                new = words
+            self.learn_words(new)
+            self.known |= {s: (1, str(i), [i]) for s, i in self.special.items()}
+            for of_text in split:
+                found = [self.known[w] for w in of_text]
+                yield sum(f[0] for f in found), ",".join([f[1] for f in found]), [f[2] for f in found]
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that are no UTF-8 give U+FFFD."""
