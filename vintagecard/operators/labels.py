@@ -155,6 +155,20 @@ def vintage_default_rates(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def vintage_default_curves(outcomes: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Per vintage and loan age: defaults at that age, up to it, and their share of labelled loans."""
+    at_age = [F.count_if((F.col("target_bad_24m") == 1) & (F.col("months_to_default") == a)) for a in range(horizon + 1)]
+    years = (
+        outcomes.where(F.col("target_bad_24m").isNotNull())
+        .groupBy("orig_year").agg(F.count("*").alias("loans"), F.array(*at_age).alias("by_age"))
+    )
+    so_far = F.aggregate(F.slice("by_age", 1, F.col("age") + 1), F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return years.select("*", F.posexplode("by_age").alias("age", "defaults")).select(
+        "orig_year", F.col("age").cast("bigint").alias("loan_age"), "loans", "defaults",
+        so_far.alias("cumulative_defaults"), (so_far / F.col("loans")).alias("cumulative_rate"),
+    )
+
+
 def sample_summary(outcomes: DataFrame) -> DataFrame:
     """Per sample role: loans, bads, bad rate and the span of vintages."""
     return outcomes.groupBy("sample_role").agg(

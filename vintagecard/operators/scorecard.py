@@ -401,6 +401,9 @@ def save_model(card: Scorecard, spark: SparkSession, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> Scorecard:
     """Read a model document written by :func:`save_model`."""
     rows = spark.read.schema(DOCUMENT_SCHEMA).json(path).collect()
+    needed = ("feature", "kind", "bins", "woe", "coef", "intercept", "base_score", "base_odds", "pdo")
+    if not rows or any(r[c] is None for r in rows for c in needed):
+        raise ValueError(f"the model document at {path} is empty or incomplete")
     order = {r["feature"]: i for i, r in enumerate(card_order(rows))}
     feats = []
     for r in sorted(rows, key=lambda r: order[r["feature"]]):

@@ -84,13 +84,13 @@ def type_loans(orig: DataFrame) -> DataFrame:
     )
 
 
-def type_performance(perf: DataFrame) -> DataFrame:
+def type_performance(perf: DataFrame, *keep: str) -> DataFrame:
     """Raw monthly performance records to the 19-column loan-month panel.
 
     The reporting month is parsed strictly: a value that is not ``YYYYMM``
     fails the job, because every later window is measured from it.  The
     delinquency status splits into the raw code, months late (NULL when not an
-    integer) and an REO flag.
+    integer) and an REO flag.  Columns named in ``keep`` are passed on.
     """
     status = null_if_code("current_loan_delinquency_status")
     return perf.select(
@@ -113,9 +113,21 @@ def type_performance(perf: DataFrame) -> DataFrame:
         to_decimal("actual_loss", 18, 2).alias("actual_loss"),
         null_if_code("mi_cancellation_indicator", "7").alias("mi_cancellation_indicator"),
         null_if_code("servicer_name").alias("servicer_name"),
+        *keep,
     )
 
 
+def type_terminations(perf: DataFrame) -> DataFrame:
+    """Month, code, removal balance and loss of the rows that carry a zero-balance code."""
+    return perf.select(
+        clean("loan_sequence_number").alias("loan_id"),
+        month_strict("monthly_reporting_period", "monthly_reporting_period").alias("period_month"),
+        null_if_code("zero_balance_code").alias("zero_balance_code"),
+        to_decimal("zero_balance_removal_upb", 18, 2).alias("removal_balance"),
+        to_decimal("actual_loss", 18, 2).alias("actual_loss"),
+    ).where(F.col("zero_balance_code").isNotNull())
+
+
 # -- reference SQL (DuckDB) over the raw record tables -------------------------------
 # Whitespace trimmed from every raw field: space, tab, LF, CR.
 _WS = "' ' || chr(9) || chr(10) || chr(13)"
@@ -202,3 +214,11 @@ SELECT
   {_s('servicer_name')} AS servicer_name
 FROM perf_records
 """
+
+TERMINATIONS_SQL = f"""
+SELECT {_t('loan_sequence_number')} AS loan_id, {_m('monthly_reporting_period')} AS period_month,
+  {_s('zero_balance_code')} AS zero_balance_code,
+  TRY_CAST({_s('zero_balance_removal_upb')} AS DECIMAL(18,2)) AS removal_balance,
+  TRY_CAST({_s('actual_loss')} AS DECIMAL(18,2)) AS actual_loss
+FROM perf_records
+"""

@@ -80,6 +80,23 @@ def discrimination_metrics(scores: DataFrame, benchmark: str = "credit_score") -
     )
 
 
+def challenger_comparison(scores: DataFrame) -> DataFrame:
+    """Per sample role, the Gini of the score and of both bureau scores on the loans that have all three."""
+    rivals = ["score", "credit_score", "vantage_score4"]
+    loans = scores.select("sample_role", TARGET, *[F.col(c).cast("bigint").alias(c) for c in rivals]).dropna(subset=[TARGET, *rivals])
+    hist = (
+        loans.unpivot(["sample_role", TARGET], rivals, "rival", "value").groupBy("sample_role", "rival", "value")
+        .agg(F.count("*").alias("n"), F.sum(TARGET).alias("bads"))
+    )
+    curves = _curve_metrics(hist, ["sample_role", "rival"], "value").where((F.col("B") > 0) & (F.col("G") > 0))
+    gini = lambda rival: F.max(F.when(F.col("rival") == rival, 2 * F.col("auc") - 1))
+    return curves.groupBy("sample_role").agg(
+        F.max(F.col("B") + F.col("G")).cast("bigint").alias("loans"), F.max("B").cast("bigint").alias("bads"),
+        gini("score").alias("gini_scorecard"), gini("credit_score").alias("gini_credit_score"),
+        gini("vantage_score4").alias("gini_vantage_score"),
+    )
+
+
 # -- score bands ------------------------------------------------------------------
 def band_cuts(scores: DataFrame, role: str = "train", probs: list[float] | None = None) -> list[float]:
     """Distinct exact quantiles of the ``role`` scores (nine numbers by default).

@@ -16,18 +16,28 @@ from vintagecard.session import read_input, table_path
 from vintagecard.sources.tables import save_table, write_partitioned
 
 
+def write_loans(spark: SparkSession, loans: DataFrame) -> DataFrame:
+    """Store the loan table, clustered by year and state."""
+    return save_table(spark, loans, "loans", ["orig_year", "property_state"])
+
+
+def write_panel(spark: SparkSession, panel: DataFrame) -> DataFrame:
+    """Store the loan-month panel, partitioned by month and clustered by loan."""
+    path = table_path(spark, "performance")
+    write_partitioned(panel, path, "period_month", ["loan_id"])
+    written = spark.read.schema(panel.schema).parquet(path).select(*typing.PANEL_COLUMNS)
+    written.createOrReplaceTempView("performance")
+    return written
+
+
 def type_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed loan table, written clustered by year and state."""
-    return save_table(spark, stages.loans(spark, data_dir), "loans", ["orig_year", "property_state"])
+    return write_loans(spark, stages.loans(spark, data_dir))
 
 
 def type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed loan-month panel, written partitioned by month, clustered by loan."""
-    path = table_path(spark, "performance")
-    write_partitioned(stages.panel(spark, data_dir), path, "period_month", ["loan_id"])
-    panel = spark.read.parquet(path).select(*typing.PANEL_COLUMNS)
-    panel.createOrReplaceTempView("performance")
-    return panel
+    return write_panel(spark, stages.panel(spark, data_dir))
 
 
 def write_clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

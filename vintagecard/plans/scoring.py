@@ -171,6 +171,11 @@ def discrimination_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(spark, validation.discrimination_metrics(scored(spark, data_dir)), "validation_metrics")
 
 
+def challenger_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard against both bureau scores, on the same loans of each sample role."""
+    return validation.challenger_comparison(scored(spark, data_dir))
+
+
 def assign_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored loan with its train-decile band and score range."""
     return validation.assign_score_bands(scored(spark, data_dir))

@@ -230,6 +230,23 @@ def train_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(spark, card_table, "scorecard", csv_copy=True)
 
 
+def score_saved(spark: SparkSession, base: DataFrame, model_path: str) -> DataFrame:
+    """Score a modelling table with the model document that an earlier training run saved."""
+    card = scorecard.load_model(spark, model_path)
+    scores = card.score(features.prepare(base)).select(
+        "loan_id", "orig_year", "orig_quarter", "sample_role", TARGET, "score", "pd"
+    )
+    return save_table(spark, scores, "scores", ["sample_role", "orig_year"])
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a model, then score all loans from its document alone."""
+    base = save_table(spark, stages.model_base(spark, data_dir), "model_base", ["sample_role", "orig_year"])
+    path = table_path(spark, "trained_model")
+    scorecard.save_model(train(spark, base).card, spark, path)
+    return score_saved(spark, base, path)
+
+
 def scorecard_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records to reports in one run; returns the row count of every table.
 
