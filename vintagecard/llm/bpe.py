@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain, groupby
 
@@ -114,17 +114,17 @@ class ByteBpe:
 
     def learn_words(self, new: set[str], cells: int = 250_000) -> None:
         """Encode words that aren't known yet, shorter ones together."""
-        words = sorted(new, key=lambda w: (len(w.encode()), w))
+        words = sorted([(w.encode(), w) for w in new], key=lambda x: len(x[0]))
         at = 0
         while at < len(words):
             first, size = at, 0
             while at < len(words):
-                length = 1 << len(words[at].encode()).bit_length()
+                length = 1 << len(words[at][0]).bit_length()
                 if at > first and (length != size or (at - first) * length > cells):
                     break
                 size, at = length, at + 1
             some = words[first:at]
-            for word, ids in zip(some, self.encode_words([w.encode() for w in some])):
+            for (_, word), ids in zip(some, self.encode_words([data for data, _ in some])):
                 self.known[word] = len(ids), ",".join(map(str, ids)), ids
 
     def split(self, text: str) -> list[str]:
@@ -132,7 +132,7 @@ class ByteBpe:
         parts = self.split_special.split(text) if self.split_special else [text]
         return [w for p in parts for w in ([p] if p in self.special else self.split_words.findall(p))]
 
-    def encode_batch(self, texts: list[str], chars: int = 2_000_000) -> Iterator[tuple[int, str, list[list[int]]]]:
+    def encode_batch(self, texts: list[str], chars: int = 2_000_000) -> Iterator[tuple[int, str, tuple[list[int], ...]]]:
         """Per text: number of tokens, the ids as decimal text, and the ids by word.
 
         New words of texts with about ``chars`` characters are encoded together.
@@ -148,10 +148,10 @@ class ByteBpe:
             self.learn_words(new)
             self.known |= {s: (1, str(i), [i]) for s, i in self.special.items()}
             for of_text in split:
-                found = [self.known[w] for w in of_text]
-                yield sum(f[0] for f in found), ",".join([f[1] for f in found]), [f[2] for f in found]
+                counts, decimals, ids = zip(*map(self.known.__getitem__, of_text)) if of_text else ((), (), ())
+                yield sum(counts), ",".join(decimals), ids
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids; bytes that are no UTF-8 give U+FFFD."""
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", errors="replace")
 
@@ -174,7 +174,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             out = []
             for count, ids, by_word in bpe.encode_batch(batch["text"].tolist()):
-                text = bpe.decode([i for word in by_word for i in word])
+                text = bpe.decode(chain.from_iterable(by_word))
                 out.append((count, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()))
             result = pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"], index=batch.index)
             yield pd.concat([batch[["doc_id"]], result], axis=1)
