@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, rows
-from vintagecard.operators import histories, labels, typing, validation
-from vintagecard.plans import deliveries, stages
+from vintagecard.operators import histories, labels, scorecard, typing, validation
+from vintagecard.plans import deliveries, stages, training
 from vintagecard.plans import histories as reports
 from vintagecard.session import read_input
 from vintagecard.sources import feed
@@ -59,3 +59,14 @@ def test_challengers_on_a_hand_counted_sample(spark):
     scores = spark.createDataFrame(loans, "sample_role string, target_bad_24m int, score long, credit_score long, vantage_score4 long")
     got = rows(validation.challenger_comparison(scores))
     assert [tuple(r.values()) for r in got] == [("train", 3, 1, 1.0, -0.5, -1.0)]
+
+
+def test_a_saved_model_scores_alike_in_a_later_run(spark, odd, tmp_path):
+    card = stages.given_card(spark, odd)
+    scorecard.save_model(card, spark, str(tmp_path / "model"))
+    later = training.score_saved(spark, stages.model_base(spark, odd), str(tmp_path / "model"))
+    now = stages.scores(spark, odd, card).select(*later.columns)
+    assert later.exceptAll(now).isEmpty() and now.exceptAll(later).isEmpty() and later.where("score IS NULL").isEmpty()
+    spark.createDataFrame([], scorecard.DOCUMENT_SCHEMA).write.json(str(tmp_path / "empty"))
+    with pytest.raises(ValueError, match="incomplete"):
+        scorecard.load_model(spark, str(tmp_path / "empty"))
