@@ -6,6 +6,9 @@ form feed and carriage return.  Other Unicode spaces belong to words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +40,32 @@ def word_hashes(text: Column) -> Column:
     return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each job in this block once the job is over."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a stage table into the shared work folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
     executor never repeats the steps before.
     """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
