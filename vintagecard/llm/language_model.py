@@ -66,12 +66,12 @@ class Counts:
 
 
 def text_words(docs: DataFrame) -> DataFrame:
-    """A key, the held-out mark and the hashed words (an end last) of each document."""
+    """A key (odd if held out), the held-out mark and the hashed words (an end last) of each document."""
     doc_id = F.col("doc_id").cast("long")
     held_out = F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
     text = whole(F.col("text"))
     return docs.select(
-        F.xxhash64(doc_id, text).alias("key"), doc_id.alias("doc_id"), held_out.alias("held_out"),
+        F.xxhash64(doc_id, text).bitwiseAND(-2).bitwiseOR(held_out.cast("long")).alias("key"), doc_id.alias("doc_id"), held_out.alias("held_out"),
         F.concat(word_hashes(lower_ascii(text)), F.array(F.lit(END).cast("long"))).alias("words"),
     )
 
@@ -143,7 +143,6 @@ def send_words(texts: DataFrame, counts: Counts, parts: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         for batch in chain.from_iterable(slices(b, SLICE) for b in batches):
             keys = batch.column("key").to_numpy()
-            held = batch.column("held_out").to_numpy(zero_copy_only=False)
             row, hashes, number, before = unpack(batch, counts)
             sent = ~is_local(counts, number, before)
             row, hashes, number, before = row[sent], hashes[sent], number[sent], before[sent]
@@ -157,15 +156,25 @@ def send_words(texts: DataFrame, counts: Counts, parts: int) -> DataFrame:
                 own, repeats = np.unique(row[at], return_counts=True)
                 p = int(part[at[0]])
                 first = hashes[at].tobytes() if p >= parts else short(pair[at], 5)
-                out.append((p, keys[own].tobytes(), held[own].tobytes(), short(repeats, 3), first, short(before[at] + 1, 3) if p >= parts else b""))
+                out.append((p, keys[own].tobytes(), planes(repeats, 3), first, short(before[at] + 1, 3) if p >= parts else b""))
             if out:
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=["part", "keys", "held", "repeats", "words", "before"]), preserve_index=False)
+                yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=["part", "keys", "repeats", "words", "before"]), preserve_index=False)
 
-    return texts.select("key", "held_out", "words").mapInArrow(
-        run, "part long, keys binary, held binary, repeats binary, words binary, before binary"
+    return texts.select("key", "words").mapInArrow(
+        run, "part long, keys binary, repeats binary, words binary, before binary"
     )
 
 
+def planes(numbers: np.ndarray, width: int) -> bytes:
+    """Like ``short``, but all lowest bytes first: the higher ones are mostly zero and compress well."""
+    return np.frombuffer(short(numbers, width), dtype=np.uint8).reshape(-1, width).T.tobytes()
+
+
+def from_planes(data: bytes, width: int) -> np.ndarray:
+    """The integers that ``planes`` has written."""
+    return long(np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T.tobytes(), width)
+
+
 def bucket_of(before_count: np.ndarray) -> np.ndarray:
     """Bucket of a context by its frequency; 0 is for contexts that tell nothing."""
     return np.where(before_count > 1, np.log2(np.maximum(before_count, 1)).astype(np.int64) + 1, 0)
@@ -189,8 +198,8 @@ def count_parts(sent: DataFrame, counts: Counts, parts: int) -> DataFrame:
     def run(table: pd.DataFrame) -> pd.DataFrame:
         part = int(table["part"].iloc[0])
         join = lambda name: b"".join(table[name])
-        repeats = long(join("repeats"), 3)
-        training = ~np.repeat(np.frombuffer(join("held"), dtype=bool), repeats)
+        keys = np.repeat(np.frombuffer(join("keys"), dtype=np.uint64), np.concatenate([from_planes(x, 3) for x in table["repeats"]]))
+        training = keys & np.uint64(1) == 0
         if part < parts:
             pairs = long(join("words"), 5)
             before, number = pairs >> 20, pairs & ((1 << 20) - 1)
@@ -205,9 +214,12 @@ def count_parts(sent: DataFrame, counts: Counts, parts: int) -> DataFrame:
         before_count = np.where(before >= 0, counts.before(before), 0)
         seen = histogram(counts, *[x[training & (before >= 0)] for x in (pair_count, before_count, word_count, np.ones(len(pairs)))])
         width = counts.width
+        # In the order of their keys, of which only the steps are stored.
+        order = np.argsort(keys, kind="stable")
+        own, repeats = np.unique(keys, return_counts=True)
         return pd.DataFrame([{
-            "part": part, "keys": join("keys"), "repeats": join("repeats"), "pair": short(pair_count, width), "before": short(before_count, width),
-            "word": short(word_count, width), "code": seen["code"].to_numpy(), "n": seen["n"].to_numpy(),
+            "part": part, "keys": planes(np.diff(own, prepend=np.uint64(0)), 8), "repeats": planes(repeats, 4), "pair": planes(pair_count[order], width),
+            "before": planes(before_count[order], width), "word": planes(word_count[order], width), "code": seen["code"].to_numpy(), "n": seen["n"].to_numpy(),
         }])
 
     return sent.groupBy("part").applyInPandas(
@@ -278,9 +290,9 @@ def part_sums(counted: DataFrame, counts: Counts, weights: np.ndarray, parts: in
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples():
-                pair, before, word = (long(x, counts.width) for x in (r.pair, r.before, r.word))
-                keys, inverse = np.unique(np.frombuffer(r.keys, dtype=np.int64), return_inverse=True)
-                row = np.repeat(inverse, long(r.repeats, 3))
+                pair, before, word = (from_planes(x, counts.width) for x in (r.pair, r.before, r.word))
+                keys = np.cumsum(from_planes(r.keys, 8))
+                row = np.repeat(np.arange(len(keys)), from_planes(r.repeats, 4))
                 total = lambda values: np.bincount(row, weights=values, minlength=len(keys))
                 rare = float(r.part >= parts)  # other words are known and in the base score already
                 yield pd.DataFrame({
