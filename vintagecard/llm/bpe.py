@@ -55,7 +55,8 @@ class ByteBpe:
         specials = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.split_special = regex.compile(f"({specials})") if specials else None
         self.split_words = regex.compile(PATTERN)
-        self.known: dict[str, tuple[int, str, bytes]] = {}
+        # Number of tokens, ids as decimal text, ids. Only tuples: Python's garbage collector then skips them.
+        self.known: dict[str, tuple[int, str, tuple[int, ...]]] = {}
         self.cache_words = cache_words
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -64,7 +65,7 @@ class ByteBpe:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((left >= 0) & (right >= 0) & (self.keys[at] == key), self.order[at], NO_PAIR)
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
+    def encode_words(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """Token ids of words of similar length, all merged side by side."""
         n, size = len(words), max(map(len, words))
         width = 1 << max(size - 1, 1).bit_length()  # leaves of a tree
@@ -99,7 +100,9 @@ class ByteBpe:
             r, p = rows[has], prior[has]
             self.update(tree, width, r, p, self.ranks(symbols[r, p], symbols[r, left[has]]))
             rows = rows[tree[rows, 1] < NO_PAIR]
-        return [row[row >= 0].tolist() for row in symbols]
+        left = symbols >= 0
+        ids, ends = symbols[left].tolist(), np.cumsum(left.sum(axis=1)).tolist()
+        return [tuple(ids[a:b]) for a, b in zip([0, *ends], ends)]
 
     @staticmethod
     def update(tree: np.ndarray, width: int, rows: np.ndarray, leaf: np.ndarray, rank: np.ndarray) -> None:
@@ -132,7 +135,7 @@ class ByteBpe:
         parts = self.split_special.split(text) if self.split_special else [text]
         return [w for p in parts for w in ([p] if p in self.special else self.split_words.findall(p))]
 
-    def encode_batch(self, texts: list[str], chars: int = 2_000_000) -> Iterator[tuple[int, str, tuple[list[int], ...]]]:
+    def encode_batch(self, texts: list[str], chars: int = 2_000_000) -> Iterator[tuple[int, str, tuple[tuple[int, ...], ...]]]:
         """Per text: number of tokens, the ids as decimal text, and the ids by word.
 
         New words of texts with about ``chars`` characters are encoded together.
@@ -143,10 +146,9 @@ class ByteBpe:
             words = set(chain.from_iterable(split)).difference(self.special)
             new = words.difference(self.known)
             if len(self.known) + len(new) > self.cache_words:
-                self.known.clear()
-                new = words
+                self.known = {w: self.known[w] for w in words.difference(new)}
             self.learn_words(new)
-            self.known |= {s: (1, str(i), [i]) for s, i in self.special.items()}
+            self.known |= {s: (1, str(i), (i,)) for s, i in self.special.items()}
             for of_text in split:
                 counts, decimals, ids = zip(*map(self.known.__getitem__, of_text)) if of_text else ((), (), ())
                 yield sum(counts), ",".join(decimals), ids
