@@ -164,6 +164,18 @@ def test_language_model(odd_docs, odd_rows, no_docs):
     assert rows(language_model.score_texts(no_docs)) == []
 
 
+def test_language_model_counts_pairs_after_rare_words_too(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    # Made-up texts in which every word but the most frequent ones settles the next one.
+    texts = [(i, " ".join(f"a{k} b{k} c{k} the" for k in draw.zipf(1.3, 30) % 500)) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    scores = lambda: {r["doc_id"]: (r["n_known"], round(r["base_score"], 5), round(r["score"], 5)) for r in rows(language_model.score_texts(docs))}
+    all_at_hand = scores()
+    monkeypatch.setattr(language_model, "FREQUENT", 64)
+    monkeypatch.setattr(language_model, "CORE", 16)
+    assert scores() == all_at_hand
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, sf001):
     got = [r for r in rows(language_model.document_scores(spark, sf001)) if r["held_out"]]
     assert sum(r["score"] for r in got) > 0.95 * sum(r["base_score"] for r in got)

@@ -9,8 +9,9 @@ training word is judged by the counts that remain when it is deleted.
 The counts of frequent words fit every task: fewer than 2**18 words can each
 hold more than 2**-18 of the corpus.  So do the pairs of the fewer than 2**10
 words above 2**-10, which take up most of any hot pair.  All other words and
-pairs are counted where their hash sends them, packed as arrays.  A word before
-that is rarer than 2**-18 tells nothing; the mixture then has no pair estimate.
+pairs are counted where their hash sends them, packed as arrays: a pair with a
+rare word goes where that word is counted.  If both are rare, it goes with the
+second, and the count of the first is brought there from the vocabulary.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from vintagecard.llm.text import documents, lower_ascii, saved, whole, word_hash
 
 END = 0  # stands for the end of a text among the word hashes
 FREQUENT, CORE = 1 << 18, 1 << 10
+AFTER = 1 << 20  # marks the number of a frequent word that is sent with the rare word before it
 SLICE = 1 << 18  # words handled at once
 STEPS = 4  # histogram steps per power of two
 BUCKETS = 64
@@ -42,6 +44,7 @@ class Counts:
     total: int
     distinct: int
     texts: int
+    frequent: int  # a word is frequent if it makes up more than this part of the total
     words: np.ndarray
     count: np.ndarray
     core: np.ndarray  # number among the core words, or -1; one more entry for the start of a text
@@ -77,18 +80,27 @@ def text_words(docs: DataFrame) -> DataFrame:
 
 
 def unpack(batch: pa.RecordBatch, counts: Counts) -> tuple[np.ndarray, ...]:
-    """Row of each word, its hash, its number and that of the word before it."""
+    """Row of each word, its hash, its number, and number and hash of the word before it."""
     offsets = batch.column("words").offsets.to_numpy().astype(np.int64)
     hashes = batch.column("words").values.to_numpy(zero_copy_only=False)[offsets[0] : offsets[-1]]
     row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
     number = counts.look_up(hashes)
     before = np.r_[0, number[:-1]]
     before[offsets[:-1] - offsets[0]] = len(counts.words)
-    return row, hashes, number, before
+    return row, hashes, number, before, np.r_[0, hashes[:-1]]
 
 
-def count_words(texts: DataFrame) -> Counts:
-    """Count every word of the training texts; keep the frequent ones at hand."""
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part of so many that counts a word or pair."""
+    return (mix(hashes.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
+def count_words(texts: DataFrame, part_words: int) -> tuple[Counts, int, DataFrame]:
+    """Count every word of the training texts; keep the frequent ones at hand.
+
+    Also returns the number of parts that count the other words, and the counts
+    (part, word, n) of the rare words that come before a rare word of each part.
+    """
     training = texts.where(~F.col("held_out"))
     vocabulary = saved(
         training.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "vocabulary"
@@ -99,25 +111,35 @@ def count_words(texts: DataFrame) -> Counts:
     count = frequent["n"].to_numpy(dtype=np.int64)
     is_core = np.append(count * CORE > total, True)
     core = np.where(is_core, np.cumsum(is_core) - 1, -1)
-    counts = Counts(total, distinct, ends["n"] if ends else 0, frequent["word"].to_numpy(dtype=np.int64), count, core)
+    counts = Counts(total, distinct, ends["n"] if ends else 0, FREQUENT, frequent["word"].to_numpy(dtype=np.int64), count, core)
     size = int(core.max()) + 1
+    parts = max(128, total // part_words)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(size * size, dtype=np.int64)
         for batch in chain.from_iterable(slices(b, SLICE) for b in batches):
-            _, _, number, before = unpack(batch, counts)
-            known = (number >= 0) & (before >= 0)
+            row, hashes, number, before, context = unpack(batch, counts)
+            training = batch.column("key").to_numpy()[row] & 1 == 0
+            known = training & (number >= 0) & (before >= 0)
             a, b = core[before[known]], core[number[known]]
             cells += np.bincount((a * size + b)[(a >= 0) & (b >= 0)], minlength=size * size)
+            rare = (number < 0) & (before < 0)
+            yield table(part_of(hashes[rare], parts) + parts, context[rare], np.zeros(rare.sum(), dtype=np.int64))
         at = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(cells[at])], ["cell", "n"])
+        yield table(np.full(len(at), -1), at, cells[at])
 
-    found = training.select("words").mapInArrow(count_pairs, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    def table(*columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "word", "n"])
+
+    # Pairs of core words have part -1 and their cell in place of a word.
+    pairs = saved(texts.select("key", "words").mapInArrow(count_pairs, "part long, word long, n long"), "core-pairs")
+    found = pairs.where("part < 0").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     counts.pairs = np.zeros(size * size, dtype=np.int64)
-    counts.pairs[found["cell"].to_numpy()] = found["n"].to_numpy()
+    counts.pairs[found["word"].to_numpy()] = found["n"].to_numpy()
     counts.pairs = counts.pairs.reshape(size, size)
     counts.by_count = vocabulary.groupBy("n").count().toPandas()
-    return counts
+    contexts = pairs.where("part >= 0").select("part", "word").join(vocabulary, "word").select("part", "word", "n")
+    return counts, parts, contexts
 
 
 def short(numbers: np.ndarray, width: int) -> bytes:
@@ -134,34 +156,42 @@ def long(data: bytes, width: int) -> np.ndarray:
 
 def is_local(counts: Counts, number: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Whether a frequent word needs no count beyond those at hand."""
-    return (number >= 0) & ((before < 0) | ((counts.core[before] >= 0) & (counts.core[number] >= 0)))
+    return (number >= 0) & (before >= 0) & (counts.core[before] >= 0) & (counts.core[number] >= 0)
 
 
 def send_words(texts: DataFrame, counts: Counts, parts: int) -> DataFrame:
-    """Pack the other words by the part that counts them: pairs first, then rare words."""
+    """Pack the other words by the part that counts them: pairs of frequent words first, then rare words.
+
+    A rare word comes with the number of the word before it plus one, or with 0
+    and that word's hash in ``contexts``.  A frequent word after a rare one is
+    sent as the rare one's hash and its own number plus ``AFTER``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         for batch in chain.from_iterable(slices(b, SLICE) for b in batches):
             keys = batch.column("key").to_numpy()
-            row, hashes, number, before = unpack(batch, counts)
+            row, hashes, number, before, context = unpack(batch, counts)
             sent = ~is_local(counts, number, before)
-            row, hashes, number, before = row[sent], hashes[sent], number[sent], before[sent]
-            rare = number < 0
+            row, hashes, number, before, context = row[sent], hashes[sent], number[sent], before[sent], context[sent]
+            rare = (number < 0) | (before < 0)
             pair = before << 20 | number
-            part = (mix(np.where(rare, hashes, pair).view(np.uint64)) % np.uint64(parts)).astype(np.int64) + parts * rare
+            word = np.where(number < 0, hashes, context)
+            other = np.where(number < 0, before + 1, number + AFTER)
+            part = part_of(np.where(rare, word, pair), parts) + parts * rare
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             out = []
             for at in np.split(order, cuts) if len(order) else []:
                 own, repeats = np.unique(row[at], return_counts=True)
                 p = int(part[at[0]])
-                first = hashes[at].tobytes() if p >= parts else short(pair[at], 5)
-                out.append((p, keys[own].tobytes(), planes(repeats, 3), first, short(before[at] + 1, 3) if p >= parts else b""))
+                packed = (word[at].tobytes(), short(other[at], 3), context[at[other[at] == 0]].tobytes()) if p >= parts else (short(pair[at], 5), b"", b"")
+                out.append((p, keys[own].tobytes(), planes(repeats, 3), *packed))
             if out:
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=["part", "keys", "repeats", "words", "before"]), preserve_index=False)
+                names = ["part", "keys", "repeats", "words", "others", "contexts"]
+                yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=names), preserve_index=False)
 
     return texts.select("key", "words").mapInArrow(
-        run, "part long, keys binary, repeats binary, words binary, before binary"
+        run, "part long, keys binary, repeats binary, words binary, others binary, contexts binary"
     )
 
 
@@ -192,10 +222,10 @@ def histogram(counts: Counts, pair: np.ndarray, before: np.ndarray, word: np.nda
     return pd.DataFrame({"code": codes, "n": np.bincount(inverse, weights=times).astype(np.int64)})
 
 
-def count_parts(sent: DataFrame, counts: Counts, parts: int) -> DataFrame:
+def count_parts(sent: DataFrame, contexts: DataFrame, counts: Counts, parts: int) -> DataFrame:
     """Count the words and pairs of each part: a row per part with the counts of every word in it."""
 
-    def run(table: pd.DataFrame) -> pd.DataFrame:
+    def run(table: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         part = int(table["part"].iloc[0])
         join = lambda name: b"".join(table[name])
         keys = np.repeat(np.frombuffer(join("keys"), dtype=np.uint64), np.concatenate([from_planes(x, 3) for x in table["repeats"]]))
@@ -203,27 +233,36 @@ def count_parts(sent: DataFrame, counts: Counts, parts: int) -> DataFrame:
         if part < parts:
             pairs = long(join("words"), 5)
             before, number = pairs >> 20, pairs & ((1 << 20) - 1)
-            word_count = counts.count[number]
+            word_count, before_count = counts.count[number], counts.before(before)
         else:
-            before = long(join("before"), 3) - 1
+            other = long(join("others"), 3)
             _, word = np.unique(np.frombuffer(join("words"), dtype=np.int64), return_inverse=True)
-            word_count = np.bincount(word, weights=training).astype(np.int64)[word]
-            pairs = word.astype(np.int64) << 20 | before + 1
+            after = other >= AFTER
+            own = np.bincount(word, weights=training & ~after).astype(np.int64)[word]
+            word_count, before_count = own.copy(), own.copy()
+            word_count[after] = counts.count[other[after] - AFTER]
+            frequent, rare = ~after & (other > 0), other == 0
+            before_count[frequent] = counts.before(other[frequent] - 1)
+            names, context = np.unique(np.frombuffer(join("contexts"), dtype=np.int64), return_inverse=True)
+            count_of = known.drop_duplicates("word").set_index("word")["n"].reindex(names, fill_value=0).to_numpy(dtype=np.int64)
+            before_count[rare] = count_of[context]
+            other[rare] = 2 * AFTER + context
+            pairs = word.astype(np.int64) << 32 | other
         _, inverse = np.unique(pairs, return_inverse=True)
         pair_count = np.bincount(inverse, weights=training).astype(np.int64)[inverse]
-        before_count = np.where(before >= 0, counts.before(before), 0)
-        seen = histogram(counts, *[x[training & (before >= 0)] for x in (pair_count, before_count, word_count, np.ones(len(pairs)))])
+        # What follows other words is learned from the counts of all words.
+        seen = histogram(counts, *[x[training & (before_count > 1)] for x in (pair_count, before_count, word_count, np.ones(len(pairs)))])
         width = counts.width
         # In the order of their keys, of which only the steps are stored.
         order = np.argsort(keys, kind="stable")
         own, repeats = np.unique(keys, return_counts=True)
         return pd.DataFrame([{
-            "part": part, "keys": planes(np.diff(own, prepend=np.uint64(0)), 8), "repeats": planes(repeats, 4), "pair": planes(pair_count[order], width),
+            "keys": planes(np.diff(own, prepend=np.uint64(0)), 8), "repeats": planes(repeats, 4), "pair": planes(pair_count[order], width),
             "before": planes(before_count[order], width), "word": planes(word_count[order], width), "code": seen["code"].to_numpy(), "n": seen["n"].to_numpy(),
         }])
 
-    return sent.groupBy("part").applyInPandas(
-        run, "part long, keys binary, repeats binary, pair binary, before binary, word binary, code array<long>, n array<long>"
+    return sent.groupBy("part").cogroup(contexts.groupBy("part")).applyInPandas(
+        run, "keys binary, repeats binary, pair binary, before binary, word binary, code array<long>, n array<long>"
     )
 
 
@@ -265,18 +304,17 @@ def local_sums(texts: DataFrame, counts: Counts, weights: np.ndarray) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(slices(b, SLICE) for b in batches):
-            row, _, number, before = unpack(batch, counts)
+            row, _, number, before, _ = unpack(batch, counts)
             total = lambda at, values=None: np.bincount(row[at], weights=values, minlength=batch.num_rows)
             frequent = number >= 0
             local = is_local(counts, number, before)
             b, w = before[local], number[local]
-            pair = np.where(b >= 0, counts.pairs[np.maximum(counts.core[b], 0), np.maximum(counts.core[w], 0)], 0)
-            score = log_probability(counts, weights, pair, np.where(b >= 0, counts.before(b), 0), counts.count[w])
+            score = log_probability(counts, weights, counts.pairs[counts.core[b], counts.core[w]], counts.before(b), counts.count[w])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("key"), batch.column("doc_id"), batch.column("held_out"), pa.array(np.ones(batch.num_rows, dtype=np.int64)),
                     pa.array(total(slice(None))), pa.array(total(frequent)),
-                    pa.array(total(frequent, base_log(counts, counts.count[number[frequent]]))), pa.array(total(local, score)),
+                    *[pa.array(total(at, x).astype(float)) for at, x in ((frequent, base_log(counts, counts.count[number[frequent]])), (local, score))],
                 ],
                 [f.split()[0] for f in SUMS.split(", ")],
             )
@@ -284,7 +322,7 @@ def local_sums(texts: DataFrame, counts: Counts, weights: np.ndarray) -> DataFra
     return texts.mapInArrow(run, SUMS)
 
 
-def part_sums(counted: DataFrame, counts: Counts, weights: np.ndarray, parts: int) -> DataFrame:
+def part_sums(counted: DataFrame, counts: Counts, weights: np.ndarray) -> DataFrame:
     """Sums over the words that were sent, for each document that has some in a part."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -294,13 +332,13 @@ def part_sums(counted: DataFrame, counts: Counts, weights: np.ndarray, parts: in
                 keys = np.cumsum(from_planes(r.keys, 8))
                 row = np.repeat(np.arange(len(keys)), from_planes(r.repeats, 4))
                 total = lambda values: np.bincount(row, weights=values, minlength=len(keys))
-                rare = float(r.part >= parts)  # other words are known and in the base score already
+                rare = word * counts.frequent <= counts.total  # other words are known and in the base score already
                 yield pd.DataFrame({
-                    "key": keys, "n_known": (rare * total(word > 0)).astype(np.int64), "base_score": rare * total(base_log(counts, word)),
+                    "key": keys, "n_known": total(rare & (word > 0)).astype(np.int64), "base_score": total(rare * base_log(counts, word)),
                     "score": total(log_probability(counts, weights, pair, before, word)),
                 })
 
-    sums = counted.select("part", "keys", "repeats", "pair", "before", "word").mapInPandas(
+    sums = counted.select("keys", "repeats", "pair", "before", "word").mapInPandas(
         run, "key long, n_known long, base_score double, score double"
     )
     none = {"doc_id": "long", "held_out": "boolean"}
@@ -319,18 +357,17 @@ def score_texts(docs: DataFrame, part_words: int = 500_000) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
     """
     texts = text_words(docs)
-    counts = count_words(texts)
-    parts = max(128, counts.total // part_words)
-    counted = saved(count_parts(send_words(texts, counts, parts), counts, parts), "counted-words")
-    a, b = np.nonzero(counts.pairs)
+    counts, parts, contexts = count_words(texts, part_words)
+    counted = saved(count_parts(send_words(texts, counts, parts), contexts, counts, parts), "counted-words")
     place = np.append(np.flatnonzero(counts.core[:-1] >= 0), len(counts.words))
+    a, b = np.nonzero(counts.pairs * (counts.before(place) > 1)[:, None])
     core = histogram(counts, counts.pairs[a, b], counts.before(place[a]), counts.before(place[b]), counts.pairs[a, b])
     n = counts.by_count["n"].to_numpy(dtype=np.int64)
     alone = histogram(counts, np.ones(len(n)), np.zeros(len(n)), n, n * counts.by_count["count"].to_numpy(dtype=np.int64))
     spread = counted.select(F.explode(F.arrays_zip("code", "n")).alias("s")).groupBy("s.code").agg(F.sum("s.n").alias("n")).toPandas()
     seen = pd.concat([core, alone, spread]).groupby("code", as_index=False)["n"].sum()
     weights = learn_weights(seen, counts.distinct)
-    sums = local_sums(texts, counts, weights).union(part_sums(counted, counts, weights, parts))
+    sums = local_sums(texts, counts, weights).union(part_sums(counted, counts, weights))
     by_text = sums.groupBy("key").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
         *[F.sum(c).alias(c) for c in ("documents", "n_tokens", "n_known", "base_score", "score")],
