@@ -88,6 +88,29 @@ def test_near_duplicates(odd_docs, odd_rows, no_docs):
     assert rows(near_duplicates.find_near_duplicates(no_docs)) == []
 
 
+def search_one_node(spark, minima, crowd):
+    """The group of each set after a search in which all are in one node."""
+    sets = [(i, m.astype(np.uint16).tobytes(), [1]) for i, m in minima.items()]
+    group = {i: i for i in minima}
+    for a, b in near_duplicates.search(spark.createDataFrame(sets, "set_id long, minima binary, nodes array<long>"), 0.8, 1, crowd).collect():
+        group = {i: group[b] if g == group[a] else g for i, g in group.items()}
+    return group
+
+
+def test_no_task_compares_all_leaders_of_a_crowded_node(spark, monkeypatch):
+    draw, link, largest = np.random.default_rng(5), near_duplicates.link_to_leaders, []
+
+    def watched(members, *limits):
+        largest.append(members.groupBy("node", "part").count().agg({"count": "max"}).first()[0])
+        return link(members, *limits)
+
+    monkeypatch.setattr(near_duplicates, "link_to_leaders", watched)
+    base = draw.integers(0, 1 << 16, 128)
+    minima = {i: np.where(draw.random(128) < 0.1, draw.integers(0, 1 << 16, 128), base) for i in range(300)}
+    assert len(set(search_one_node(spark, minima, 5).values())) == 1
+    assert len(largest) == 2 and max(largest) <= 50
+
+
 def test_token_counts(odd_docs, odd_rows, no_docs):
     path = tokenizer_path("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)

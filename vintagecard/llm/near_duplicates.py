@@ -170,6 +170,14 @@ def link_to_leaders(members: DataFrame, cover: float, link: float) -> DataFrame:
     )
 
 
+def pairs_of_blocks(leaders: DataFrame, block: int) -> DataFrame:
+    """Deal the leaders of each node to blocks; each pair of blocks is a part, so any two leaders meet."""
+    sized = leaders.join(leaders.groupBy("node").agg(F.ceil(F.count("*") / block).alias("blocks")), "node")
+    met = sized.withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    part = F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")
+    return met.where("own != other OR blocks = 1").select("node", "set_id", part.alias("part"))
+
+
 def search(sets: DataFrame, similarity: float, depth: int, crowd: int) -> DataFrame:
     """Edges (a, b) that connect all sets that may be similar, and some that aren't."""
     minima = sets.select("set_id", "minima")
@@ -183,7 +191,7 @@ def search(sets: DataFrame, similarity: float, depth: int, crowd: int) -> DataFr
         buckets = ready if buckets is None else buckets.union(ready)
         if level < depth:
             members = split_crowded(shared.where(F.col("size") > crowd).join(minima, "set_id"), similarity)
-    # A node that stays crowded is dealt to parts; their leaders are compared afterwards.
+    # A node that stays crowded is dealt to parts; their leaders are compared afterwards, in parts as well.
     parts = F.ceil(F.col("size") / (4 * crowd))
     dealt = buckets.withColumn("part", F.pmod(F.xxhash64("set_id"), parts)).join(minima, "set_id")
     noise = 0.10  # more than twice the standard error of an agreement of 128 minima
@@ -191,7 +199,7 @@ def search(sets: DataFrame, similarity: float, depth: int, crowd: int) -> DataFr
     linked = saved(link_to_leaders(dealt, cover, similarity - (1 - cover) - noise), "search-links")
     split = buckets.where(parts > 1).select("node").distinct()
     leaders = linked.where("a = b").join(split, "node", "left_semi").select("node", F.col("a").alias("set_id"))
-    across = leaders.withColumn("part", F.lit(0)).join(minima, "set_id")
+    across = pairs_of_blocks(leaders, 2 * crowd).join(minima, "set_id")
     return linked.union(link_to_leaders(across, cover, similarity - 2 * (1 - cover) - noise)).select("a", "b")
 
 
