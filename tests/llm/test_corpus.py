@@ -60,6 +60,16 @@ def test_adaptive_limits_follow_the_source(spark):
     assert 2000 not in kept and {r[0] for r in plain + symbols} <= kept
 
 
+@pytest.mark.parametrize("size", [100, 199, 200])
+def test_limits_of_a_source_do_not_switch_with_its_size(spark, size):
+    # Made-up measures: a clean source of tables in a language of plain texts.
+    shares = spark.range(2000 + size).selectExpr(
+        "id", "'en' AS lang", "if(id < 2000, 'plain', 'tables') AS source", "if(id < 2000, 0.0D, 0.04D) AS symbol_share",
+        "0.0D AS dup_line_share", "0.0D AS repeat_share", "5.0D AS mean_word_chars", "false AS base_failed",
+    )
+    assert quality.judge(shares, quality.adaptive_limits(shares)).where("kept").count() == 2000 + size
+
+
 def test_exact_duplicates(odd_docs, odd_rows, no_docs):
     groups = collections.defaultdict(list)
     for doc_id, text in texts_of(odd_rows):

@@ -1,9 +1,9 @@
 """Document quality rules with thresholds that follow each language and source.
 
 Fixed rules drop very short and very repetitive texts.  The other limits are
-not fixed: quantile sketches of each measure are built per language and source,
-merged per language for small groups, and turned into fences around the usual
-range.  Everything runs as DataFrame expressions.
+not fixed: quantile sketches of each measure are built per language and source
+and turned into fences around the usual range.  The smaller a source, the more
+its language counts.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -102,14 +102,16 @@ def with_shares(measured: DataFrame) -> DataFrame:
     })
 
 
-def adaptive_limits(shares: DataFrame, min_rows: int = 200, width: float = 3.0) -> DataFrame:
+def adaptive_limits(shares: DataFrame, full_rows: int = 200, width: float = 3.0) -> DataFrame:
     """Lower and upper limit of each measure per (lang, source).
 
     The limits lie ``width`` spreads outside the quartiles, a spread being the
-    interquartile range or the measure's least spread.  A source with fewer than
-    ``min_rows`` texts uses the merged sketch of its language, and a language
-    with fewer uses that of all texts.  NULL languages and sources are groups
-    like any other.
+    interquartile range or the measure's least spread.  The quartiles of a source
+    with fewer than ``full_rows`` texts are blended with those of its language,
+    and those of a language with fewer with those of all texts.  A group's own
+    weight grows with the square root of its texts, as its quartiles get surer,
+    so the limits change gradually with its size.  NULL languages and sources are
+    groups like any other.
     """
     judged = shares.where(~F.col("base_failed"))
     by_source = judged.groupBy("lang", "source").agg(
@@ -124,13 +126,13 @@ def adaptive_limits(shares: DataFrame, min_rows: int = 200, width: float = 3.0)
 
     def limits(measure_name: str) -> list[Column]:
         least, two_sided = MEASURES[measure_name]
-        sketch = (
-            F.when(F.col("s.rows") >= min_rows, F.col(f"s.{measure_name}"))
-            .when(F.col("l.rows") >= min_rows, F.col(f"l.{measure_name}"))
-            .otherwise(F.col(f"a.{measure_name}"))
-        )
-        low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
-        high = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
+
+        def quantile(share: float) -> Column:
+            source, lang, every = (F.kll_sketch_get_quantile_double(F.col(f"{t}.{measure_name}"), F.lit(share)) for t in "sla")
+            own, of_lang = (F.least(F.lit(1.0), F.sqrt(F.col(f"{t}.rows") / full_rows)) for t in "sl")
+            return own * source + (1 - own) * (of_lang * lang + (1 - of_lang) * every)
+
+        low, high = quantile(0.25), quantile(0.75)
         spread = F.greatest(high - low, F.lit(least))
         floor = low - width * spread if two_sided else F.lit(float("-inf"))
         return [floor.alias(f"{measure_name}_min"), (high + width * spread).alias(f"{measure_name}_max")]
