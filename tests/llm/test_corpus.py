@@ -121,6 +121,20 @@ def test_no_task_compares_all_leaders_of_a_crowded_node(spark, monkeypatch):
     assert len(largest) == 2 and max(largest) <= 50
 
 
+def test_leaders_of_similar_sets_meet_through_a_third(spark):
+    part = {r["id"]: r["part"] for r in spark.range(1, 100).selectExpr("id", "pmod(xxhash64(id), 2) AS part").collect()}
+    c = next(i for i in part if part[i] == 1)
+    a, x = [i for i in part if part[i] == 0 and i > c][:2]
+    b, y = [i for i in part if part[i] == 1 and i > a][:2]
+    changed = lambda m, first, until: np.where((np.arange(128) >= first) & (np.arange(128) < until), m + 1000, m)
+    minima = {a: np.arange(128)}
+    minima[x] = changed(minima[a], 0, 19)
+    minima[y] = changed(minima[x], 19, 44)
+    minima |= {b: changed(minima[y], 44, 63), c: changed(minima[a], 63, 82)}
+    group = search_one_node(spark, minima, 1)
+    assert group[x] == group[y]
+
+
 def test_token_counts(odd_docs, odd_rows, no_docs):
     path = tokenizer_path("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)

@@ -200,7 +200,8 @@ def search(sets: DataFrame, similarity: float, depth: int, crowd: int) -> DataFr
     split = buckets.where(parts > 1).select("node").distinct()
     leaders = linked.where("a = b").join(split, "node", "left_semi").select("node", F.col("a").alias("set_id"))
     across = pairs_of_blocks(leaders, 2 * crowd).join(minima, "set_id")
-    return linked.union(link_to_leaders(across, cover, similarity - 2 * (1 - cover) - noise)).select("a", "b")
+    # Leaders of two similar sets are up to two covers further apart, and one more if another leader covers one of them.
+    return linked.union(link_to_leaders(across, cover, similarity - 3 * (1 - cover) - noise)).select("a", "b")
 
 
 def verify(groups: DataFrame, similarity: float, block: int = 1000) -> DataFrame:
