@@ -34,6 +34,14 @@ def test_elimination_keeps_the_planted_effects(spark):
     assert exits["wrong"].figure > 0 and exits["wrong"].step < exits["none"].step
 
 
+def test_elimination_survives_a_separating_feature(spark):
+    # made-up loans: a level of "clean" has no bads, "good" has an ordinary effect
+    data = [(g, c, 500.0, 0.0 if c else float(round(60 * math.exp(-0.7 * g)))) for g in (-1.0, 0.0, 1.0) for c in (0.0, 1.0)]
+    patterns = spark.createDataFrame(data, "good double, clean double, n double, bads double")
+    fit, exits = selection.eliminate(patterns, ["good", "clean"])
+    assert fit.terms[1:] == ["good"] and exits["clean"].reason == "separates"
+
+
 def test_correlated_twin_leaves_by_information_value(spark):
     iv = spark.createDataFrame([("a", 0.3), ("b", 0.5), ("c", 0.1)], "feature string, iv double")
     corr = spark.createDataFrame([("a", "b", 0.9), ("b", "a", 0.9), ("a", "c", 0.1)], "feature_a string, feature_b string, abs_corr double")

@@ -23,6 +23,14 @@ class FitError(RuntimeError):
     """The likelihood has no finite maximum (one class, separation, singular)."""
 
 
+class SeparationError(FitError):
+    """A term tells part of the rows apart without error, so its best coefficient is infinite."""
+
+    def __init__(self, term: str):
+        super().__init__(f"the likelihood has no finite maximum: {term} separates the classes")
+        self.term = term
+
+
 @dataclass(frozen=True)
 class LogitFit:
     terms: list[str]
@@ -70,7 +78,7 @@ def group_patterns(df: DataFrame, x_cols: list[str], target: str) -> DataFrame:
 
 
 def _moments(grouped: DataFrame, x_cols: list[str], beta: np.ndarray):
-    """Gradient and Hessian at ``beta`` in one aggregate.
+    """Log-likelihood, gradient and Hessian at ``beta`` in one aggregate.
 
     The linear predictor, residual and weight are computed once per row in a
     projection; the aggregate only sums their products.
@@ -84,9 +92,10 @@ def _moments(grouped: DataFrame, x_cols: list[str], beta: np.ndarray):
         *[F.col(c).cast("double").alias(f"_x{i + 1}") for i, c in enumerate(x_cols)],
         (F.col("bads") - F.col("n") * p).alias("_r"),
         (F.col("n") * p * (1.0 - p)).alias("_w"),
+        (F.col("bads") * eta - F.col("n") * (F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta))))).alias("_l"),
     )
     xs = [F.lit(1.0)] + [F.col(f"_x{i}") for i in range(1, k)]
-    aggs = [F.sum(xs[i] * F.col("_r")).alias(f"g{i}") for i in range(k)]
+    aggs = [F.sum("_l").alias("l"), *(F.sum(xs[i] * F.col("_r")).alias(f"g{i}") for i in range(k))]
     for i in range(k):
         for j in range(i, k):
             aggs.append(F.sum(F.col("_w") * xs[i] * xs[j]).alias(f"h{i}_{j}"))
@@ -96,7 +105,7 @@ def _moments(grouped: DataFrame, x_cols: list[str], beta: np.ndarray):
     for i in range(k):
         for j in range(i, k):
             hess[i, j] = hess[j, i] = row[f"h{i}_{j}"] or 0.0
-    return grad, hess
+    return row["l"] or 0.0, grad, hess
 
 
 def fit_grouped_logit(
@@ -108,9 +117,11 @@ def fit_grouped_logit(
     Starts at the base-rate intercept with zero slopes (or at ``start``, e.g.
     the previous fit when refitting with one term fewer; the estimate is
     unique, so only the number of steps changes), stops when the largest step
-    is below ``tol``.  Standard errors come from the inverse observed
-    information at the estimate.  Raises :class:`FitError` when the data are
-    one class, the information matrix is singular or the estimate diverges.
+    is below ``tol``.  A step that lowers the likelihood is halved.  Standard
+    errors come from the inverse observed information at the estimate.  Raises
+    :class:`SeparationError`, which names the guilty term, when a coefficient
+    would grow without end, and :class:`FitError` when the data are one class
+    or the information matrix is singular.
 
     With ``drop_aliased`` a column that is constant or a linear combination of
     earlier columns (so its coefficient is not identifiable) is left out of
@@ -160,34 +171,40 @@ def _newton(
     n_tot, b_tot = float(totals["n"] or 0.0), float(totals["bads"] or 0.0)
     if n_tot == 0 or b_tot <= 0 or b_tot >= n_tot:
         raise FitError(f"logistic fit needs both classes: {b_tot:.0f} bads of {n_tot:.0f} rows")
-    k = len(x_cols) + 1
-    beta = np.zeros(k)
+    terms = [intercept, *x_cols]
+    beta = np.zeros(len(terms))
     beta[0] = math.log(b_tot / (n_tot - b_tot))
     if start:
-        beta = np.array([start.get(t, 0.0) for t in [intercept, *x_cols]], dtype=float)
-    it = 0
-    converged = False
+        beta = np.array([start.get(t, 0.0) for t in terms], dtype=float)
+    best, last = -math.inf, math.inf
+    step = np.zeros(len(terms))
     for it in range(1, max_iter + 1):
-        grad, hess = _moments(grouped, x_cols, beta)
+        likelihood, grad, hess = _moments(grouped, x_cols, beta)
+        rounding = 1e-10 * (1.0 + abs(likelihood))
+        if not likelihood >= best - rounding:  # too far: go half the way back
+            step = step / 2
+            beta = beta - step
+            continue
         try:
-            step = np.linalg.solve(hess, grad)
+            cov = np.linalg.inv(hess)
         except np.linalg.LinAlgError as exc:
             raise FitError(f"information matrix is singular at iteration {it}") from exc
+        step = cov @ grad
+        size = float(np.max(np.abs(step)))
+        if size < tol:
+            return LogitFit(terms, beta + step, np.sqrt(np.diag(cov)), it)
+        # Near a maximum each step is far shorter than the last. Steps that stay long and gain nothing lead to infinity.
+        if likelihood - best < 1e-5 * (1.0 + abs(likelihood)) and size > last / 2:
+            raise SeparationError(_running_away(grouped, x_cols, step))
+        best, last = max(best, likelihood), size
         beta = beta + step
-        if not np.all(np.isfinite(beta)) or np.max(np.abs(beta)) > 1e6:
-            raise FitError("coefficients diverge: the likelihood has no finite maximum (separation)")
-        if np.max(np.abs(step)) < tol:
-            converged = True
-            break
-    if not converged:
-        raise FitError(f"no convergence after {max_iter} Newton steps (likely separation)")
-    _, hess = _moments(grouped, x_cols, beta)
-    try:
-        cov = np.linalg.inv(hess)
-    except np.linalg.LinAlgError as exc:
-        raise FitError("information matrix is singular at the estimate") from exc
-    se = np.sqrt(np.diag(cov))
-    return LogitFit([intercept, *x_cols], beta, se, it)
+    raise FitError(f"no convergence after {max_iter} Newton steps")
+
+
+def _running_away(grouped: DataFrame, x_cols: list[str], step: np.ndarray) -> str:
+    """The term whose part of a step moves the predictor most."""
+    _, _, cov = weighted_moments(grouped, x_cols)
+    return x_cols[int(np.argmax(np.abs(step[1:]) * np.sqrt(np.maximum(np.diag(cov), 0.0))))]
 
 
 def weighted_moments(grouped: DataFrame, x_cols: list[str], weight: str = "n"):

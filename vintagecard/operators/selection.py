@@ -2,7 +2,7 @@
 
 Reasons are codes with their figure beside them, so that reports can be
 filtered and compared: ``low_iv``, ``unstable``, ``correlated``,
-``not_identifiable`` and ``no_clear_effect``.
+``not_identifiable``, ``separates`` and ``no_clear_effect``.
 """
 
 from __future__ import annotations
@@ -45,14 +45,20 @@ def eliminate(patterns: DataFrame, names: list[str]) -> tuple[logit.LogitFit | N
     WoE rises with the share of good outcomes, so a sound coefficient is well
     below zero.  One figure, the z statistic, covers a wrong sign and a lack of
     significance; the term with the highest leaves first.  Constant or collinear
-    terms leave before any other.  The fit is None if no term is left.
+    terms leave before any other, and so does a term that separates the classes,
+    such as a level without a single bad loan.  The fit is None if no term is left.
     """
     left, exits, start = list(names), {}, None
     for step in range(1, len(names) + 2):
         if not left:
             return None, exits
         grouped = patterns.groupBy(*left).agg(F.sum("n").alias("n"), F.sum("bads").alias("bads"))
-        fit = logit.fit_grouped_logit(grouped, left, start=start, drop_aliased=True)
+        try:
+            fit = logit.fit_grouped_logit(grouped, left, start=start, drop_aliased=True)
+        except logit.SeparationError as error:
+            exits[error.term] = Exit("separates", step=step)
+            left, start = [name for name in left if name != error.term], None
+            continue
         gone = {name: Exit("not_identifiable", step=step) for name in fit.aliased}
         if not gone:
             z = dict(zip(fit.terms, fit.z))
