@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagecard.llm.text import documents, lower_ascii, only, saved, whole
+from vintagecard.llm.text import documents, lower_ascii, matching_rows, only, saved, whole
 
 #: A text is identified by its SHA-256, and verified by a second hash and its length.
 IDENTITY = ["text_sha256", "check", "n_bytes"]
@@ -75,17 +75,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows that agree in both id and text are one document; one of them stays.
     """
-    key = ["doc_id", "text_sha256"]
-    stay = find_duplicates(docs).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")
-    )
-    sha = F.sha2(lower_ascii(whole(F.col("text"))).cast("binary"), 256)
-    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").alias(key[0]), sha.alias(key[1])))
-    return (
-        keyed.join(stay, F.col("_key.doc_id").eqNullSafe(F.col("_id")) & (F.col("_key.text_sha256") == F.col("_sha")))
-        .dropDuplicates(["_id", "_sha"])
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    stay = find_duplicates(docs).where("kept").select("doc_id", F.col("text_sha256").alias("own"))
+    return matching_rows(docs, stay, lambda doc: F.sha2(lower_ascii(whole(doc.getField("text"))).cast("binary"), 256), once=True)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vintagecard.llm.arrays import mix, slices
 from vintagecard.llm.graph import components
-from vintagecard.llm.text import documents, lower_ascii, only, saved, word_hashes, whole
+from vintagecard.llm.text import documents, finished, lower_ascii, matching_rows, only, saved, whole, word_hashes
 
 MINIMA = 128
 SHINGLE = 5
@@ -258,8 +258,14 @@ def find_near_duplicates(
     components.  Every document gives a row: doc_id, class_id (least doc_id of
     the class), copy_of (least doc_id with the same shingles), n_links (other
     shingle sets that are similar) and text_hash.  Documents without words, NULL
-    texts among them, form a class each.  Repeated rows are copies.
+    texts among them, form a class each.  Repeated rows are copies.  An empty
+    table gives an empty result; other columns are ignored.
     """
+    return finished(lambda: classify(docs, similarity, recall, depth, crowd), "near-duplicates")
+
+
+def classify(docs: DataFrame, similarity: float, recall: float, depth: int, crowd: int) -> DataFrame:
+    """The rows that ``find_near_duplicates`` returns, from stage tables of their own."""
     rows = only(docs, "doc_id", "text").select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64(whole(F.col("text"))).alias("text_hash"),
@@ -302,13 +308,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     stay = has_id.groupBy("class_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("stays")).select("stays.*")
     # Classes in which no document has an id: one per text.
     nameless = found.where(F.col("class_id").isNull()).select("doc_id", "text_hash").distinct()
-    stay = stay.union(nameless).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    keyed = docs.withColumn("_own_hash", F.xxhash64(whole(F.col("text"))))
-    return (
-        keyed.join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own_hash") == F.col("_hash")))
-        .dropDuplicates(["_id", "_hash"])
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    stay = stay.union(nameless).select("doc_id", F.col("text_hash").alias("own"))
+    return matching_rows(docs, stay, lambda doc: F.xxhash64(whole(doc.getField("text"))), once=True)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagecard.llm.text import BLANKS, documents, only, saved, whole, word_hashes
+from vintagecard.llm.text import BLANKS, documents, matching_rows, only, saved, whole, word_hashes
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -169,13 +169,18 @@ def rate_quality(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns as they came."""
-    renamed = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "text", "lang", "source"
-    )
-    shares = with_shares(saved(measure(renamed), "measured-documents"))
-    limits = adaptive_limits(shares.select("lang", "source", "base_failed", *MEASURES))
-    return judge(shares, limits).where("kept").select("_doc.*")
+    """The documents that pass, with their columns as they came; repeated rows stay or go together.
+
+    Only the measures are kept between the two passes, never the texts.
+    """
+    def own(row: Column | DataFrame) -> Column:
+        return F.xxhash64(whole(row["text"]), *[F.coalesce(row[c], F.lit("\0")) for c in ("lang", "source")])
+
+    rows = only(docs, "doc_id", "text", "lang", "source")
+    measured = saved(measure(rows.withColumn("own", own(rows))).drop("text"), "quality-measures")
+    shares = with_shares(measured)
+    good = judge(shares, adaptive_limits(shares)).where("kept").select("doc_id", "own").distinct()
+    return matching_rows(docs, good, own, once=False)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ form feed and carriage return.  Other Unicode spaces belong to words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,11 +63,39 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
+    if _MADE:
+        _MADE[-1].append(path)
     with shuffles_removed(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Stage tables made so far by each unfinished call of ``finished``, innermost last.
+_MADE: list[list[str]] = []
+
+
+def finished(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write the table that ``build`` describes, and remove the stage tables that ``build`` itself had written."""
+    _MADE.append([])
+    try:
+        result = build()
+        inner = _MADE[-1].copy()
+        _MADE[-1].clear()
+        result = saved(result, name)
+    finally:
+        made = _MADE.pop()
+    if _MADE:
+        _MADE[-1].extend(made)
+    for path in inner:
+        remove_stage_table(result.sparkSession, path)
+    return result
+
+
+def remove_stage_table(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "documents")
 
@@ -75,3 +103,17 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def only(df: DataFrame, *columns: str) -> DataFrame:
     """The named columns under their own names, whatever else the table has."""
     return df.select(*[F.col(f"`{c}`") for c in columns])
+
+
+def matching_rows(docs: DataFrame, wanted: DataFrame, own: Callable[[Column], Column], once: bool) -> DataFrame:
+    """The documents whose id and ``own`` value are a row (doc_id, own) of ``wanted``; ``own`` gets a document as a struct.
+
+    With ``once``, one of several documents that agree in both.  All columns
+    come back as they are, whatever their names.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    rows = rows.withColumn("own", own(F.col("doc")))
+    wanted = wanted.select(F.col("doc_id").alias("wanted_id"), F.col("own").alias("wanted_own"))
+    same = F.col("doc").getField("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("own") == F.col("wanted_own"))
+    found = rows.join(wanted, same)
+    return (found.dropDuplicates(["wanted_id", "wanted_own"]) if once else found).select("doc.*")
