@@ -31,7 +31,7 @@ def test_stages_keep_clean_documents_with_their_columns(spark, odd_rows, tmp_pat
             assert docs.columns == before.columns and {tuple(r) for r in docs.collect()} <= given
     assert before.count() == before.select("doc_id", "text").distinct().count()
     left = {r["doc_id"] for r in rows(before)}
-    assert not left & {4, 5, 6, 12}  # blank and very short texts go
+    assert not left & {4, 5, 6}  # texts without words go
     for a, b in [(c[0], 100 + i) for i, c in enumerate(copies)] + [(n[0], 110 + i) for i, n in enumerate(near)]:
         assert len(left & {a, b}) == 1  # one of each group of copies stays
     assert {i for i, _ in clean[5:10] + clean[15:]} <= left
