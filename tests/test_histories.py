@@ -11,6 +11,7 @@ from vintagecard.plans import deliveries, stages, training
 from vintagecard.plans import histories as reports
 from vintagecard.session import read_input
 from vintagecard.sources import feed
+from vintagecard.sources.catalog import places_of, publish, stored_table
 
 CASES = [
     (reports.roll_rates, histories.roll_rates_sql(typing.TYPED_PANEL_SQL), ["orig_year", "from_state", "to_state"]),
@@ -37,13 +38,14 @@ def test_default_curves_end_at_the_vintage_rates(spark, odd):
 def test_strict_load_takes_all_files_or_none(spark, odd):
     lines = read_input(spark, odd, "feed_lines")
     spark.catalog.dropTempView("loans")
+    publish(spark, {"loans": ["old loans"], "performance": ["old months"]})
     stopped = rows(deliveries.load_strictly(spark, lines))
     assert {r["status"] for r in stopped} <= {"bad layout", "held back"} and not any(r["loaded_rows"] for r in stopped)
-    assert not spark.catalog.tableExists("loans")
+    assert places_of(spark, "loans") == ["old loans"] and places_of(spark, "performance") == ["old months"]
     good = lines.where(feed.field_count(F.col("line")) == feed.expected_fields(F.col("file_name")))
     loaded = rows(deliveries.load_strictly(spark, good))
     assert {r["status"] for r in loaded} == {"loaded"}
-    assert sum(r["loaded_rows"] for r in loaded) == spark.table("loans").count() + spark.table("performance").count()
+    assert sum(r["loaded_rows"] for r in loaded) == stored_table(spark, "loans").count() + stored_table(spark, "performance").count()
 
 
 def test_merging_twice_changes_nothing(spark, odd):
@@ -63,8 +65,8 @@ def test_challengers_on_a_hand_counted_sample(spark):
 
 def test_a_saved_model_scores_alike_in_a_later_run(spark, odd, tmp_path):
     card = stages.given_card(spark, odd)
-    scorecard.save_model(card, spark, str(tmp_path / "model"))
-    later = training.score_saved(spark, stages.model_base(spark, odd), str(tmp_path / "model"))
+    stages.store_model(spark, card, "kept_model")
+    later = training.score_saved(spark.newSession(), stages.model_base(spark, odd), "kept_model")
     now = stages.scores(spark, odd, card).select(*later.columns)
     assert later.exceptAll(now).isEmpty() and now.exceptAll(later).isEmpty() and later.where("score IS NULL").isEmpty()
     spark.createDataFrame([], scorecard.DOCUMENT_SCHEMA).write.json(str(tmp_path / "empty"))

@@ -65,12 +65,9 @@ def cohort_rate_spread(loans: DataFrame) -> DataFrame:
     )
 
 
-def model_base(loans: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Keys, role, target, 18 features and two reporting columns per loan.
-
-    Inner join on ``loan_id`` (sort-merge at scale; AQE splits a skewed key).
-    """
-    feats = _with_spread(loans).select(
+def loan_features(loans: DataFrame, *more: str) -> DataFrame:
+    """Keys, 18 features and two reporting columns of each loan row, and any ``more`` of its columns."""
+    return _with_spread(loans).select(
         "loan_id", "orig_year", "orig_quarter", "credit_score", "orig_ltv", "orig_cltv",
         "orig_dti", F.col("orig_interest_rate").cast("double").alias("orig_interest_rate"),
         "rate_spread", F.col("orig_upb").cast("double").alias("orig_upb"), "num_borrowers",
@@ -79,10 +76,17 @@ def model_base(loans: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.col("num_units").cast("string").alias("num_units"),
         F.when(F.col("relief_refinance_indicator") == "Y", "Y").otherwise("N").alias("relief_refi_flag"),
         F.when(F.col("orig_cltv") > F.col("orig_ltv"), "Y").otherwise("N").alias("has_secondary_financing"),
-        "vantage_score4", "property_state",
+        "vantage_score4", "property_state", *more,
     )
+
+
+def model_base(loans: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Keys, role, target, 18 features and two reporting columns per loan.
+
+    Inner join on ``loan_id`` (sort-merge at scale; AQE splits a skewed key).
+    """
     labels = outcomes.select("loan_id", "sample_role", TARGET)
-    return feats.join(labels, "loan_id", "inner").select(*MODEL_BASE_COLUMNS)
+    return loan_features(loans).join(labels, "loan_id", "inner").select(*MODEL_BASE_COLUMNS)
 
 
 def model_base_summary(base: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from vintagecard.operators import typing
 from vintagecard.plans import loading, stages
-from vintagecard.session import cut_lineage, read_input, table_path
+from vintagecard.session import cut_lineage, read_input
 from vintagecard.sources import feed
-from vintagecard.sources.tables import save_table
+from vintagecard.sources.catalog import publish
+from vintagecard.sources.tables import save_table, write_table
 
 KEY = ["loan_id", "period_month"]
 
@@ -24,9 +25,9 @@ def load_strictly(spark: SparkSession, lines: DataFrame) -> DataFrame:
     complete = files.where(~F.col("ok")).isEmpty()
     if complete:
         records, _ = feed.parse_feed_lines(lines)
-        # Only the panel's typing can fail, so it goes first: both tables change or neither does.
-        loading.write_panel(spark, typing.type_performance(feed.records_table(records, "perf")))
-        loading.write_loans(spark, typing.type_loans(feed.records_table(records, "orig")))
+        panel = loading.write_panel_files(spark, typing.type_performance(feed.records_table(records, "perf")))
+        loans = write_table(spark, typing.type_loans(feed.records_table(records, "orig")), "loans", loading.LOAN_ORDER)
+        publish(spark, {"performance": [panel], "loans": [loans]})  # both tables change or neither does
     status = F.lit("loaded") if complete else F.when(F.col("ok"), "held back").otherwise("bad layout")
     return files.select(
         "file_name", "bad_lines", status.alias("status"), (F.col("rows") if complete else F.lit(0).cast("bigint")).alias("loaded_rows")

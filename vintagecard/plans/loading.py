@@ -13,18 +13,30 @@ from pyspark.sql import functions as F
 from vintagecard.operators import features, labels, quality, typing
 from vintagecard.plans import stages
 from vintagecard.session import read_input, table_path
+from vintagecard.sources.catalog import publish
 from vintagecard.sources.tables import save_table, write_partitioned
 
 
+#: How the stored loan table is clustered.
+LOAN_ORDER = ["orig_year", "property_state"]
+
+
 def write_loans(spark: SparkSession, loans: DataFrame) -> DataFrame:
     """Store the loan table, clustered by year and state."""
-    return save_table(spark, loans, "loans", ["orig_year", "property_state"])
+    return save_table(spark, loans, "loans", LOAN_ORDER)
 
 
-def write_panel(spark: SparkSession, panel: DataFrame) -> DataFrame:
-    """Store the loan-month panel, partitioned by month and clustered by loan."""
+def write_panel_files(spark: SparkSession, panel: DataFrame) -> str:
+    """Write loan months, partitioned by month and clustered by loan, without publishing them yet."""
     path = table_path(spark, "performance")
     write_partitioned(panel, path, "period_month", ["loan_id"])
+    return path
+
+
+def write_panel(spark: SparkSession, panel: DataFrame) -> DataFrame:
+    """Store the loan-month panel, partitioned by month and clustered by loan."""
+    path = write_panel_files(spark, panel)
+    publish(spark, {"performance": [path]})
     written = spark.read.schema(panel.schema).parquet(path).select(*typing.PANEL_COLUMNS)
     written.createOrReplaceTempView("performance")
     return written

@@ -8,8 +8,6 @@ starts from a short lineage.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,9 @@ from vintagecard.operators import calibration, features, logit, scorecard, valid
 from vintagecard.operators.features import TARGET
 from vintagecard.operators.scorecard import Scorecard
 from vintagecard.plans import stages
-from vintagecard.session import cut_lineage, fresh_path, table_path
+from vintagecard.plans.stages import Portfolio
+from vintagecard.session import cut_lineage, table_path
+from vintagecard.sources.catalog import places_of
 from vintagecard.sources.tables import save_table
 
 
@@ -39,55 +39,53 @@ def feature_stability_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return woe.stability_screen(stages.train_rows(spark, data_dir), stages.given_card(spark, data_dir))
 
 
-def _train_woe(spark: SparkSession, data_dir: str, card: Scorecard) -> DataFrame:
-    """Labelled training rows with each feature as the WoE of its train bin.
+def _train_woe(spark: SparkSession, data_dir: str, card: Scorecard) -> tuple[DataFrame, DataFrame]:
+    """WoE table of the labelled training rows, and these rows with each feature as the WoE of its bin.
 
-    The training rows are checkpointed once: the WoE table and the WoE
-    projection both read the saved copy instead of re-deriving the labels.
+    The training rows are checkpointed once, so the panel is labelled once
+    however often both results are used.
     """
     train = stages.train_rows(spark, data_dir).where(F.col(TARGET).isNotNull())
     train = cut_lineage(train.select("orig_year", TARGET, *card.names))
     table = woe.woe_table(train, card)
-    return woe.woe_frame(train, card, table).select(TARGET, *card.names)
+    return table, woe.woe_frame(train, card, table).select(TARGET, *card.names)
 
 
 def woe_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """|Pearson| between every pair of training WoE columns."""
     card = stages.given_card(spark, data_dir)
-    return woe.woe_correlation(_train_woe(spark, data_dir, card), card.names)
+    return woe.woe_correlation(_train_woe(spark, data_dir, card)[1], card.names)
 
 
 def correlation_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy pruning of correlated features in descending IV order."""
     card = stages.given_card(spark, data_dir)
-    train = stages.train_rows(spark, data_dir)
-    table = woe.woe_table(train, card)
+    table, train = _train_woe(spark, data_dir, card)
     iv = woe.information_value(table, woe.kinds_of(stages.spec(spark, data_dir)))
-    corr = woe.woe_correlation(_train_woe(spark, data_dir, card), card.names)
+    corr = woe.woe_correlation(train, card.names)
     return woe.correlation_prune(iv, corr, card.names)
 
 
-def _patterns(spark: SparkSession, data_dir: str, card: Scorecard) -> DataFrame:
+def _patterns(train: DataFrame, card: Scorecard) -> DataFrame:
     """Distinct WoE patterns of the training rows with counts, checkpointed.
 
     The pattern table is bounded by the product of the bin counts, stays
     distributed, and is reused by every Newton step.
     """
-    grouped = logit.group_patterns(_train_woe(spark, data_dir, card), card.names, TARGET)
-    return cut_lineage(grouped)
+    return cut_lineage(logit.group_patterns(train, card.names, TARGET))
 
 
 def fit_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic fit of the target on the training WoE columns (NULL for aliased terms)."""
     card = stages.given_card(spark, data_dir)
-    fit = logit.fit_grouped_logit(_patterns(spark, data_dir, card), card.names, drop_aliased=True)
+    fit = logit.fit_grouped_logit(_patterns(_train_woe(spark, data_dir, card)[1], card), card.names, drop_aliased=True)
     return fit.to_frame(spark)
 
 
 def vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance inflation of each training WoE column against the others."""
     card = stages.given_card(spark, data_dir)
-    _, _, cov = logit.weighted_moments(_patterns(spark, data_dir, card), card.names)
+    _, _, cov = logit.weighted_moments(_patterns(_train_woe(spark, data_dir, card)[1], card), card.names)
     v = logit.vif_from_cov(cov, card.names)
     return spark.createDataFrame([(f, float(v[f])) for f in card.names], "feature string, vif double")
 
@@ -95,12 +93,12 @@ def vif(spark: SparkSession, data_dir: str) -> DataFrame:
 def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients with IV and VIF attached; written as the coefficient table."""
     card = stages.given_card(spark, data_dir)
-    patterns = _patterns(spark, data_dir, card)
+    table, train = _train_woe(spark, data_dir, card)
+    patterns = _patterns(train, card)
     fit = logit.fit_grouped_logit(patterns, card.names, drop_aliased=True)
     _, _, cov = logit.weighted_moments(patterns, card.names)
     v = logit.vif_from_cov(cov, card.names)
     vifs = spark.createDataFrame([(f, float(v[f])) for f in card.names], "feature string, vif double")
-    table = woe.woe_table(stages.train_rows(spark, data_dir), card)
     iv = woe.information_value(table, woe.kinds_of(stages.spec(spark, data_dir)))
     out = (
         fit.to_frame(spark)
@@ -122,26 +120,9 @@ def score_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(spark, stages.scores(spark, data_dir), "scores", ["sample_role", "orig_year"])
 
 
-_SCORED: dict[tuple[str, str], str] = {}
-
-
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolio scored once per session and folder, then read from files.
-
-    Reports share it, so a DataFrame built earlier in the same job never sees
-    its input files replaced underneath it.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _SCORED:
-        path = fresh_path(spark, "scores")
-        stages.scores(spark, data_dir).sortWithinPartitions("sample_role", "orig_year").write.parquet(path)
-        _SCORED[key] = path
-    return spark.read.parquet(_SCORED[key])
-
-
-def forget_scored() -> None:
-    """Drop the per-session memo of scored folders (the next job scores again)."""
-    _SCORED.clear()
+    """The scored portfolio, from a modelling table that is written once for the job."""
+    return Portfolio(spark, data_dir).scores
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,13 +137,12 @@ def export_model_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     in one projection and fails if any row differs.
     """
     card = stages.given_card(spark, data_dir)
-    path = table_path(spark, "model_document")
-    scorecard.save_model(card, spark, path)
-    reloaded = scorecard.load_model(spark, path)
+    stages.store_model(spark, card, "model_document")
+    reloaded = stages.stored_model(spark, "model_document")
     base = features.prepare(stages.model_base(spark, data_dir))
     if card.disagreements(reloaded, base):
         raise RuntimeError("reloaded model document scores differently from the original")
-    return spark.read.schema(scorecard.DOCUMENT_SCHEMA).json(path)
+    return spark.read.schema(scorecard.DOCUMENT_SCHEMA).json(places_of(spark, "model_document"))
 
 
 # -- validation ---------------------------------------------------------------------
@@ -199,19 +179,18 @@ def psi_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(spark, validation.psi_by_vintage(banded), "psi_by_vintage")
 
 
-def _csi(spark: SparkSession, data_dir: str) -> DataFrame:
-    card = stages.given_card(spark, data_dir)
-    return validation.csi_by_vintage(scored(spark, data_dir), card.names)
+def csi_of(portfolio: Portfolio) -> DataFrame:
+    return validation.csi_by_vintage(portfolio.scores, portfolio.card.names)
 
 
 def csi_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin-mix CSI of each feature per vintage against training; written."""
-    return save_table(spark, _csi(spark, data_dir), "csi_by_vintage")
+    return save_table(spark, csi_of(Portfolio(spark, data_dir)), "csi_by_vintage")
 
 
 def top_csi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest feature-by-vintage CSI values."""
-    return validation.top_shifts(_csi(spark, data_dir))
+    return validation.top_shifts(csi_of(Portfolio(spark, data_dir)))
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,40 +211,39 @@ def calibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = calibration.calibration_fit(scored(spark, data_dir))
     row = fit.first()
     card = stages.given_card(spark, data_dir).with_calibration(row["a"], row["b"])
-    scorecard.save_model(card, spark, table_path(spark, "model_document"))
+    stages.store_model(spark, card, "model_document")
     return fit
 
 
-def _calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
-    card = stages.given_card(spark, data_dir)
-    return calibration.apply_calibration(scored(spark, data_dir), card.calib_a, card.calib_b)
+def calibrated(portfolio: Portfolio) -> DataFrame:
+    """The scored portfolio with its point-in-time PD from the given calibration terms."""
+    return calibration.apply_calibration(portfolio.scores, portfolio.card.calib_a, portfolio.card.calib_b)
 
 
 def apply_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored loan with its point-in-time PD from the given calibration terms."""
-    return _calibrated(spark, data_dir)
+    return calibrated(Portfolio(spark, data_dir))
 
 
 def calibration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per role and PD type: actual against predicted bads, z and light; written."""
-    return save_table(spark, calibration.calibration_summary(_calibrated(spark, data_dir)), "calibration_summary")
+    return save_table(spark, calibration.calibration_summary(calibrated(Portfolio(spark, data_dir))), "calibration_summary")
 
 
-def _cal_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    card = stages.given_card(spark, data_dir)
-    banded = validation.with_bands(scored(spark, data_dir))
+def calibrated_bands(portfolio: Portfolio) -> DataFrame:
+    card, banded = portfolio.card, validation.with_bands(portfolio.scores)
     with_pit = banded.withColumn("pd_pit", calibration.pit_pd(F.col("pd"), card.calib_a, card.calib_b))
     return calibration.calibration_bands(with_pit)
 
 
 def calibration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per evaluation role and band: PIT PD against actual bads, z and light; written."""
-    return save_table(spark, _cal_bands(spark, data_dir), "calibration_bands")
+    return save_table(spark, calibrated_bands(Portfolio(spark, data_dir)), "calibration_bands")
 
 
 def traffic_light_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band x role matrix of calibration lights."""
-    return calibration.traffic_light_matrix(_cal_bands(spark, data_dir))
+    return calibration.traffic_light_matrix(calibrated_bands(Portfolio(spark, data_dir)))
 
 
 def score_to_pd(spark: SparkSession, data_dir: str) -> DataFrame:

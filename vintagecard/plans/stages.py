@@ -7,11 +7,15 @@ Parquet scans.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vintagecard.operators import features, labels, scorecard, typing
 from vintagecard.operators.scorecard import Scorecard
-from vintagecard.session import read_input
+from vintagecard.session import fresh_path, read_input, table_path
+from vintagecard.sources.catalog import places_of, publish
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +58,55 @@ def scores(spark: SparkSession, data_dir: str, card: Scorecard | None = None) ->
     """The modelling table scored with ``card`` (default: the given scorecard)."""
     card = card or given_card(spark, data_dir)
     return scorecard.score_portfolio(model_base(spark, data_dir), card)
+
+
+class Portfolio:
+    """What the reports of one job share: the panel is labelled once, then read from files.
+
+    With ``by_loan`` the outcomes of the loan rows are written first, and the
+    modelling table is built from them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, by_loan: bool = False):
+        self.spark, self.data_dir, self.by_loan = spark, data_dir, by_loan
+
+    def _written(self, df: DataFrame, name: str) -> DataFrame:
+        path = fresh_path(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    @cached_property
+    def card(self) -> Scorecard:
+        return given_card(self.spark, self.data_dir)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        lazy = outcomes(self.spark, self.data_dir)
+        return self._written(lazy, "outcomes") if self.by_loan else lazy
+
+    @cached_property
+    def base(self) -> DataFrame:
+        """The modelling table with the channel prepared."""
+        table = features.model_base(loans(self.spark, self.data_dir), self.outcomes)
+        return self._written(features.prepare(table), "model-base")
+
+    @property
+    def scores(self) -> DataFrame:
+        """The modelling table scored with the given scorecard: a projection of the written rows."""
+        return self.card.score(self.base)
+
+    @property
+    def train(self) -> DataFrame:
+        return self.base.where(F.col("sample_role") == "train")
+
+
+def store_model(spark: SparkSession, card: Scorecard, name: str) -> None:
+    """Save a model document that later sessions find by name."""
+    path = table_path(spark, name)
+    scorecard.save_model(card, spark, path)
+    publish(spark, {name: [path]})
+
+
+def stored_model(spark: SparkSession, name: str) -> Scorecard:
+    """The scorecard last stored under a name."""
+    return scorecard.load_model(spark, *places_of(spark, name))

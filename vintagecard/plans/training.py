@@ -17,7 +17,8 @@ from vintagecard.operators import binning, features, logit, scorecard, selection
 from vintagecard.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from vintagecard.operators.scorecard import Scorecard
 from vintagecard.plans import stages
-from vintagecard.session import cut_lineage, table_path
+from vintagecard.session import cut_lineage
+from vintagecard.sources.catalog import stored_table
 from vintagecard.sources.tables import save_table
 
 IV_MIN = 0.02
@@ -214,7 +215,7 @@ def train_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the folder's loans, save model and tables, return the scorecard points."""
     base = save_table(spark, stages.model_base(spark, data_dir), "model_base", ["sample_role", "orig_year"])
     model = train(spark, base)
-    scorecard.save_model(model.card, spark, table_path(spark, "trained_model"))
+    stages.store_model(spark, model.card, "trained_model")
     save_table(spark, model.feature_iv, "feature_iv", csv_copy=True)
     save_table(spark, model.coefficients, "model_coefficients", csv_copy=True)
     save_table(spark, model.card.score(features.prepare(base)), "scores", ["sample_role", "orig_year"])
@@ -230,9 +231,9 @@ def train_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(spark, card_table, "scorecard", csv_copy=True)
 
 
-def score_saved(spark: SparkSession, base: DataFrame, model_path: str) -> DataFrame:
-    """Score a modelling table with the model document that an earlier training run saved."""
-    card = scorecard.load_model(spark, model_path)
+def score_saved(spark: SparkSession, base: DataFrame, model: str = "trained_model") -> DataFrame:
+    """Score a modelling table with the model that an earlier session stored under a name."""
+    card = stages.stored_model(spark, model)
     scores = card.score(features.prepare(base)).select(
         "loan_id", "orig_year", "orig_quarter", "sample_role", TARGET, "score", "pd"
     )
@@ -240,11 +241,10 @@ def score_saved(spark: SparkSession, base: DataFrame, model_path: str) -> DataFr
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a model, then score all loans from its document alone."""
+    """Train and store a model, then score all loans with what can be found by name."""
     base = save_table(spark, stages.model_base(spark, data_dir), "model_base", ["sample_role", "orig_year"])
-    path = table_path(spark, "trained_model")
-    scorecard.save_model(train(spark, base).card, spark, path)
-    return score_saved(spark, base, path)
+    stages.store_model(spark, train(spark, base).card, "trained_model")
+    return score_saved(spark, stored_table(spark, "model_base"))
 
 
 def scorecard_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +284,7 @@ def scorecard_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     written["csi_by_vintage"] = csi
     fit = calibration.calibration_fit(scores).first()
     card = card.with_calibration(fit["a"], fit["b"])
-    scorecard.save_model(card, spark, table_path(spark, "trained_model"))
+    stages.store_model(spark, card, "trained_model")
     calibrated = calibration.apply_calibration(scores, card.calib_a, card.calib_b)
     written["calibration_summary"] = save_table(spark, calibration.calibration_summary(calibrated), "calibration_summary")
     with_pit = banded.withColumn("pd_pit", calibration.pit_pd(F.col("pd"), card.calib_a, card.calib_b))

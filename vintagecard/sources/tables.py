@@ -7,10 +7,13 @@ from the raw records.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vintagecard.session import table_path
+from vintagecard.sources.catalog import publish
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: list[str]) -> None:
@@ -39,31 +42,57 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str, cluster_by: l
     )
 
 
+def write_table(spark: SparkSession, df: DataFrame, name: str, cluster_by: list[str] | None = None) -> str:
+    """Write a table to a place of its own, without publishing its name yet."""
+    path = table_path(spark, name)
+    if cluster_by:
+        write_clustered(df, path, cluster_by)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return path
+
+
 def save_table(
     spark: SparkSession, df: DataFrame, name: str, cluster_by: list[str] | None = None,
     csv_copy: bool = False,
 ) -> DataFrame:
-    """Write a named stage table and return it read back.
+    """Write a named table, publish it for later sessions and return it read back.
 
-    Each call writes to a place of its own; the session's view ``name`` then
-    shows the newest table.  With ``csv_copy`` a header CSV copy is written next
-    to it; that is for tables whose size a model bounds.
+    The session's view ``name`` shows it too.  With ``csv_copy`` a header CSV copy
+    is written next to it; that is for tables whose size a model bounds.
     """
-    path = table_path(spark, name)
-    if cluster_by:
-        write_clustered(df, path, cluster_by)
-    else:
-        df.write.mode("overwrite").parquet(path)
+    path = write_table(spark, df, name, cluster_by)
+    publish(spark, {name: [path]})
     written = spark.read.parquet(path)
     written.createOrReplaceTempView(name)
     if csv_copy:
-        written.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}_csv")
+        write_report_csv(written, f"{path}_csv")
     return written
 
 
-def read_report_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a header CSV report; a known schema avoids a type-inference pass."""
-    reader = spark.read.option("header", True)
-    if schema:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+#: Quotes are doubled and blanks kept, so every text comes back as it was; NULL is an empty field, an empty text is "".
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
+
+
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """Write a report table, whose size a model or calendar bounds, as one CSV file with a header."""
+    report.coalesce(1).write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+
+
+def read_report_csv(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """Read a report back with its columns' names and types, as in ``year bigint, state string``.
+
+    Columns are found by the header, in any order.  A report that is missing or
+    lacks a column fails with an error that names it.
+    """
+    try:
+        # The reader tells "" from NULL only if it gets a mark for the former.
+        found = spark.read.options(**CSV_FORMAT, multiLine=True, emptyValue="\0").csv(path)
+    except AnalysisException as error:
+        raise FileNotFoundError(f"there is no report at {path}") from error
+    wanted = T.StructType.fromDDL(columns)
+    missing = [c.name for c in wanted if c.name not in found.columns]
+    if missing:
+        raise ValueError(f"the report at {path} has no column {', '.join(missing)}")
+    value = {c.name: F.col(f"`{c.name}`") for c in wanted}
+    return found.select(*[F.when(value[c.name] == "\0", "").otherwise(value[c.name]).cast(c.dataType).alias(c.name) for c in wanted])
