@@ -142,84 +142,52 @@ def category_profile(
 def integrity_rules(loans: DataFrame, panel: DataFrame) -> DataFrame:
     """The fourteen loan and panel rules with failing and checked counts.
 
-    Loan row rules share one aggregate, panel row rules another; key rules use
-    per-key aggregates and anti joins.  A NULL comparison never fails.
+    Both tables are read once: each is reduced to counts per loan id, the counts
+    meet in one join and are added up.  A NULL comparison never fails.
     """
-    loan_ids = loans.select("loan_id")
-    # One pass over the (large) panel: per (loan, month) key the row count and
-    # the row-rule counts; every panel rule and the distinct panel ids come from
-    # this much smaller keyed table.
-    status = F.col("dq_status_raw")
-    keyed = panel.groupBy("loan_id", "period_month").agg(
-        F.count(F.lit(1)).alias("c"),
-        F.count_if(status == "XX").alias("xx"),
-        F.count_if(status.isNotNull() & F.col("dq_months").isNull() & ~status.isin("RA", "XX")).alias("junk"),
-        F.count_if(F.col("loan_age") < 0).alias("neg_age"),
+    status, n = F.col("dq_status_raw"), F.count(F.lit(1))
+    # A month's re-sent rows are counted first, so that a hot loan is reduced before it moves.
+    months = panel.groupBy("loan_id", "period_month").agg(
+        n.alias("rows"),
+        F.count_if(status == "XX").alias("P03"),
+        F.count_if(status.isNotNull() & F.col("dq_months").isNull() & ~status.isin("RA", "XX")).alias("P04"),
+        F.count_if(F.col("loan_age") < 0).alias("P05"),
     )
-    panel_ids = keyed.select("loan_id").distinct()
-
-    loan_stats = loans.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("loan_id").alias("distinct_ids"),
-        F.count_if(F.col("credit_score").isNull()).alias("l03"),
-        F.count_if(F.col("orig_dti").isNull()).alias("l04"),
-        F.count_if(F.col("orig_dti") > 65).alias("l05"),
-        F.count("orig_dti").alias("l05_checked"),
-        F.count_if(F.col("orig_cltv") < F.col("orig_ltv")).alias("l06"),
-        F.count_if(F.col("orig_cltv").isNotNull() & F.col("orig_ltv").isNotNull()).alias("l06_checked"),
-        F.count_if((F.col("orig_interest_rate") <= 0) | (F.col("orig_interest_rate") > 15)).alias("l07"),
-        F.count_if(F.col("first_payment_date").isNull()).alias("l08"),
-        F.count_if(F.col("maturity_date") < F.col("first_payment_date")).alias("l09"),
-    )
-    no_history = loan_ids.join(panel_ids, "loan_id", "left_anti").agg(F.count(F.lit(1)).alias("l02"))
-    panel_stats = keyed.agg(
-        F.sum("c").alias("rows"),
-        F.sum("xx").alias("p03"),
-        F.sum("junk").alias("p04"),
-        F.sum("neg_age").alias("p05"),
-        F.count_if(F.col("c") > 1).alias("p01"),
+    histories = months.groupBy("loan_id").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "P03", "P04", "P05")], F.count_if(F.col("rows") > 1).alias("P01")
     )
-    orphans = panel_ids.join(loan_ids.distinct(), "loan_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("p02")
+    by_loan = loans.groupBy("loan_id").agg(
+        n.alias("loan_rows"),
+        F.count_if(F.col("credit_score").isNull()).alias("L03"),
+        F.count_if(F.col("orig_dti").isNull()).alias("L04"),
+        F.count_if(F.col("orig_dti") > 65).alias("L05"),
+        F.count("orig_dti").alias("with_dti"),
+        F.count_if(F.col("orig_cltv") < F.col("orig_ltv")).alias("L06"),
+        F.count_if(F.col("orig_cltv").isNotNull() & F.col("orig_ltv").isNotNull()).alias("with_ltvs"),
+        F.count_if((F.col("orig_interest_rate") <= 0) | (F.col("orig_interest_rate") > 15)).alias("L07"),
+        F.count_if(F.col("first_payment_date").isNull()).alias("L08"),
+        F.count_if(F.col("maturity_date") < F.col("first_payment_date")).alias("L09"),
     )
-    distinct_panel = panel_ids.agg(F.count(F.lit(1)).alias("panel_ids"))
-
-    # Every input is a one-row aggregate used as a scalar subquery; Spark
-    # merges subqueries over the same aggregate, so each table is scanned once.
-    v = {"l02": no_history.scalar(), "p02": orphans.scalar(), "pid": distinct_panel.scalar()}
-    ls, ps = loan_stats, panel_stats
-
-    def col(df: DataFrame, c: str):
-        return df.select(c).scalar()
-
-    counts = {
-        "L01": (col(ls, "n") - col(ls, "distinct_ids"), col(ls, "n")),
-        "L02": (v["l02"], col(ls, "n")),
-        "L03": (col(ls, "l03"), col(ls, "n")),
-        "L04": (col(ls, "l04"), col(ls, "n")),
-        "L05": (col(ls, "l05"), col(ls, "l05_checked")),
-        "L06": (col(ls, "l06"), col(ls, "l06_checked")),
-        "L07": (col(ls, "l07"), col(ls, "n")),
-        "L08": (col(ls, "l08"), col(ls, "n")),
-        "L09": (col(ls, "l09"), col(ls, "n")),
-        "P01": (col(ps, "p01"), col(ps, "rows")),
-        "P02": (v["p02"], v["pid"]),
-        "P03": (col(ps, "p03"), col(ps, "rows")),
-        "P04": (col(ps, "p04"), col(ps, "rows")),
-        "P05": (col(ps, "p05"), col(ps, "rows")),
-    }
-    rows = [(rid, RULES[rid][0], RULES[rid][1], *counts[rid]) for rid in RULES]
-    spark = loans.sparkSession
-    seed = spark.range(1)
-    structs = F.array(*[
+    joined = by_loan.withColumnRenamed("loan_id", "_loan").join(histories, F.col("_loan") == F.col("loan_id"), "full")
+    is_loan, has_history = F.col("loan_rows").isNotNull(), F.col("rows").isNotNull()
+    added = [c for df in (by_loan, histories) for c in df.columns if c != "loan_id"]
+    total = joined.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in added],
+        F.count("_loan").alias("loan_ids"),
+        F.coalesce(F.sum(F.when(is_loan & ~has_history, F.col("loan_rows"))), F.lit(0)).alias("L02"),
+        F.count_if(has_history).alias("panel_ids"),
+        F.count_if(has_history & ~is_loan).alias("P02"),
+    ).withColumn("L01", F.col("loan_rows") - F.col("loan_ids"))
+    checked = {"L05": "with_dti", "L06": "with_ltvs", "P02": "panel_ids"}
+    rules = F.array(*[
         F.struct(
-            F.lit(rid).alias("rule_id"), F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-            failing.cast("bigint").alias("failing"), checked.cast("bigint").alias("checked"),
+            F.lit(rule_id).alias("rule_id"), F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+            F.col(rule_id).cast("bigint").alias("failing"),
+            F.col(checked.get(rule_id, "loan_rows" if rule_id[0] == "L" else "rows")).cast("bigint").alias("checked"),
         )
-        for rid, table, rule, failing, checked in rows
+        for rule_id, (table, rule, *_) in RULES.items()
     ])
-    out = seed.select(F.inline(structs))
-    return out.withColumn(
+    return total.select(F.inline(rules)).withColumn(
         "pct_failing", F.round(100 * F.try_divide(F.col("failing"), F.col("checked")), 3)
     )
 
