@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -159,9 +160,11 @@ def is_local(counts: Counts, number: np.ndarray, before: np.ndarray) -> np.ndarr
     return (number >= 0) & (before >= 0) & (counts.core[before] >= 0) & (counts.core[number] >= 0)
 
 
-def send_words(texts: DataFrame, counts: Counts, parts: int) -> DataFrame:
+def send_words(texts: DataFrame, counts: Counts, parts: int, turn: int, turns: int) -> DataFrame:
     """Pack the other words by the part that counts them: pairs of frequent words first, then rare words.
 
+    Only the parts of one of ``turns`` turns are sent.
+
     A rare word comes with the number of the word before it plus one, or with 0
     and that word's hash in ``contexts``.  A frequent word after a rare one is
     sent as the rare one's hash and its own number plus ``AFTER``.
@@ -179,6 +182,7 @@ def send_words(texts: DataFrame, counts: Counts, parts: int) -> DataFrame:
             other = np.where(number < 0, before + 1, number + AFTER)
             part = part_of(np.where(rare, word, pair), parts) + parts * rare
             order = np.argsort(part, kind="stable")
+            order = order[part[order] % turns == turn]
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             out = []
             for at in np.split(order, cuts) if len(order) else []:
@@ -348,17 +352,22 @@ def part_sums(counted: DataFrame, counts: Counts, weights: np.ndarray) -> DataFr
     )
 
 
-def score_texts(docs: DataFrame, part_words: int = 500_000) -> DataFrame:
+def score_texts(docs: DataFrame, part_words: int = 500_000, turns: int = 2) -> DataFrame:
     """Log10 probability of every text under the mixture and under add-one word counts.
 
     Texts whose id has CRC-32 modulo 7 equal to 2 teach nothing (``held_out``).
     Words are in lower case (A-Z); each text ends with an end that counts as a
-    word, so NULL and empty texts have one.  Repeated rows are scored alike.
+    word, so NULL and empty texts have one.  Repeated rows are scored alike.  An
+    empty table gives an empty result; other columns are ignored.
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
     """
     texts = text_words(docs)
     counts, parts, contexts = count_words(texts, part_words)
-    counted = saved(count_parts(send_words(texts, counts, parts), contexts, counts, parts), "counted-words")
+    # The words lie on disk twice while they are counted, so the parts take turns.
+    counted = reduce(DataFrame.union, [
+        saved(count_parts(send_words(texts, counts, parts, turn, turns), contexts.where(F.col("part") % turns == turn), counts, parts), "counted-words")
+        for turn in range(turns)
+    ])
     place = np.append(np.flatnonzero(counts.core[:-1] >= 0), len(counts.words))
     a, b = np.nonzero(counts.pairs * (counts.before(place) > 1)[:, None])
     core = histogram(counts, counts.pairs[a, b], counts.before(place[a]), counts.before(place[b]), counts.pairs[a, b])
