@@ -1,12 +1,7 @@
-"""Delivered-line parsing, layout checks and archive staging on small made-up lines."""
+"""Delivered-line parsing, layout checks and staged text on small made-up lines."""
 
 from __future__ import annotations
 
-import io
-import os
-import tempfile
-import zipfile
-
 import pytest
 
 from tests.conftest import rows
@@ -57,23 +52,8 @@ def test_parse_splits_records_and_quarantine(spark):
     assert {r["line_no"]: r["field_count"] for r in quar if r["file_name"].startswith("sample_orig")} == {2: 2, 4: 1}
 
 
-def test_stage_archives_round_trip_and_missing_member(spark):
-    src = tempfile.mkdtemp(prefix="zips-")
-    with zipfile.ZipFile(os.path.join(src, "sample_2024.zip"), "w") as zf:
-        zf.writestr("sample_orig_2024.txt", _orig_line("F24Q10000001") + "\n")
-        zf.writestr("sample_perf_2024.txt", _perf_line("F24Q10000001") + "\n" + _perf_line("F24Q10000001") + "\n")
-    out = tempfile.mkdtemp(prefix="staged-")
-    got = {(r["year"], r["kind"]): r["lines"] for r in rows(feed.stage_archives(spark, src, out + "/s", [2024]))}
-    assert got == {(2024, "orig"): 1, (2024, "perf"): 2}
-    staged = feed.read_staged(spark, out + "/s", "perf")
-    assert staged.count() == 2
-    with pytest.raises(feed.LayoutError):
-        feed.stage_archives(spark, src, out + "/t", [2024, 2025])
-    bad = tempfile.mkdtemp(prefix="zips-")
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("sample_orig_2023.txt", "x\n")
-    with open(os.path.join(bad, "sample_2023.zip"), "wb") as fh:
-        fh.write(buf.getvalue())
-    with pytest.raises(Exception, match="no member"):
-        feed.stage_archives(spark, bad, out + "/u")
+def test_staged_text_is_read_by_position(spark, tmp_path):
+    folder = str(tmp_path / "staged" / "kind=perf" / "year=2024")
+    spark.createDataFrame([(_perf_line("F24Q10000001"),)] * 2, "line string").write.option("compression", "gzip").text(folder)
+    staged = feed.read_staged(spark, str(tmp_path / "staged"), "perf")
+    assert [r["loan_sequence_number"] for r in rows(staged)] == ["F24Q10000001"] * 2

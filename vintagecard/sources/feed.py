@@ -1,21 +1,14 @@
-"""Delivered text feeds: archive staging, layout checks and record parsing.
+"""Delivered text feeds: layout checks and record parsing.
 
-Files arrive as yearly zip archives holding one origination and one
-performance text file; each line is one positional, ``|``-separated record
-with no quoting and no header.  Every line is checked, not just the first.
+There is one origination and one performance text file per year; each line is
+one positional, ``|``-separated record with no quoting and no header.  Every
+line is checked, not just the first.
 """
 
 from __future__ import annotations
 
-import io
-import re
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vintagecard.session import read_input, table_path
 from vintagecard.sources.layout import ORIG_FIELDS, ORIG_FILE_PREFIX, PERF_FIELDS, PERF_FILE_PREFIX
@@ -118,81 +111,6 @@ def ingest_feed_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
     return written
 
 
-def load_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Strict load: run the layout gate, then parse (nothing to quarantine)."""
-    assert_layout(check_layout(lines))
-    return ingest_feed_lines(spark, lines, out_dir)
-
-
-# -- archives ------------------------------------------------------------------------
-_ARCHIVE_YEAR = re.compile(r"(\d{4})\.zip$")
-
-
-def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Unpack each archive row into (year, kind, line_no, line) rows."""
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            m = _ARCHIVE_YEAR.search(path)
-            if not m:
-                raise LayoutError(f"archive name without a year: {path}")
-            year = int(m.group(1))
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                members = set(zf.namelist())
-                for kind, prefix in (("orig", ORIG_FILE_PREFIX), ("perf", PERF_FILE_PREFIX)):
-                    member = f"{prefix}{year}.txt"
-                    if member not in members:
-                        raise LayoutError(f"archive {path} has no member {member}")
-                    text = zf.read(member).decode("utf-8")
-                    lines = text.split("\n")
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    yield pd.DataFrame({
-                        "year": year, "kind": kind,
-                        "line_no": range(1, len(lines) + 1), "line": lines,
-                    })
-
-
-STAGED_SCHEMA = T.StructType([
-    T.StructField("year", T.IntegerType()), T.StructField("kind", T.StringType()),
-    T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
-])
-
-
-def stage_archives(
-    spark: SparkSession, archive_dir: str, out_dir: str, years: list[int] | None = None
-) -> DataFrame:
-    """Restage yearly zip archives as one gzip text file per year and kind.
-
-    Fails when no archive is found, when a listed year has no archive, or
-    when an archive lacks its origination or performance member.  Archives
-    are read as binary files (one task each, up to 2 GB per archive).
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(archive_dir)
-    found = [r["path"] for r in files.select("path").collect()]
-    if not found:
-        raise LayoutError(f"no archives under {archive_dir}")
-    if years:
-        have = {int(m.group(1)) for p in found if (m := _ARCHIVE_YEAR.search(p))}
-        missing = sorted(set(years) - have)
-        if missing:
-            raise LayoutError(f"missing archives for years {missing}")
-    staged = files.select("path", "content").mapInPandas(_unzip_batches, STAGED_SCHEMA)
-    (
-        staged.repartition("kind", "year")
-        .sortWithinPartitions("kind", "year", "line_no")
-        .select("kind", "year", "line")
-        .write.mode("overwrite")
-        .partitionBy("kind", "year")
-        .option("compression", "gzip")
-        .text(out_dir)
-    )
-    return (
-        spark.read.text(out_dir)
-        .groupBy(F.col("year").cast("bigint").alias("year"), "kind")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-
-
 def read_staged(spark: SparkSession, staged_dir: str, kind: str) -> DataFrame:
     """Raw records of one kind from staged gzip text: explicit all-string schema."""
     from vintagecard.sources.layout import ORIG_SCHEMA, PERF_SCHEMA
