@@ -4,7 +4,8 @@ The leaves of the tree hold the rank of each adjacent pair of symbols; every
 inner node holds the least rank below it with its leftmost place.  The root is
 therefore the next merge.  A merge changes three leaves and their ancestors, so
 a word of n bytes takes O(n log n) steps however long it is.  Many words of
-similar length are encoded side by side, one tree per row of an array.
+similar length are encoded side by side, one tree per row of an array; a few
+words are encoded one by one, each with a tree in a list.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from vintagecard.llm.text import documents, whole
 from vintagecard.llm.tokens import PATTERN, tokenizer_path
 
 NO_PAIR = np.int64(1) << 62
+#: From this number of words of similar length on, encoding them side by side is faster.
+SIDE_BY_SIDE = 32
 
 
 def byte_characters() -> dict[str, int]:
@@ -52,6 +55,7 @@ class ByteBpe:
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], dtype=np.int64)
         self.order = np.argsort(keys, kind="stable")
         self.keys, self.made = keys[self.order], np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
+        self.rank_of, self.made_of = dict(zip(self.keys.tolist(), self.order.tolist())), self.made.tolist()
         specials = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.split_special = regex.compile(f"({specials})") if specials else None
         self.split_words = regex.compile(PATTERN)
@@ -104,6 +108,42 @@ class ByteBpe:
         ids, ends = symbols[left].tolist(), np.cumsum(left.sum(axis=1)).tolist()
         return [tuple(ids[a:b]) for a, b in zip([0, *ends], ends)]
 
+    def encode_word(self, word: bytes) -> tuple[int, ...]:
+        """Token ids of one word; a step costs at most the height of its tree."""
+        size, none, rank_of, made = len(word), int(NO_PAIR), self.rank_of, self.made_of
+        width = 1 << max(size - 1, 1).bit_length()
+        start = self.byte_id[np.frombuffer(word, dtype=np.uint8)]
+        rank = self.ranks(start[:-1], start[1:])
+        levels = [np.full(width, NO_PAIR)]
+        levels[0][: size - 1] = np.where(rank < NO_PAIR, rank * width + np.arange(size - 1), NO_PAIR)
+        while len(levels[-1]) > 1:
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        tree = [none, *np.concatenate(levels[::-1]).tolist()]
+        symbols, after, before = start.tolist(), list(range(1, size + 1)), list(range(-1, size - 1))
+
+        def set_pair(place: int, second: int) -> None:
+            """Renew the leaf of the pair that starts at ``place``, and the ancestors that it changes."""
+            found = rank_of.get(symbols[place] << 32 | symbols[second]) if second < size else None
+            least, node = none if found is None else found * width + place, place + width
+            while tree[node] != least:
+                tree[node] = least
+                if node == 1:
+                    break
+                least, node = min(least, tree[node ^ 1]), node >> 1
+
+        while tree[1] < none:
+            merge, left = divmod(tree[1], width)
+            right = after[left]
+            beyond = after[left] = after[right]
+            symbols[left], symbols[right] = made[merge], -1
+            if beyond < size:
+                before[beyond] = left
+            set_pair(right, size)
+            set_pair(left, beyond)
+            if before[left] >= 0:
+                set_pair(before[left], left)
+        return tuple(s for s in symbols if s >= 0)
+
     @staticmethod
     def update(tree: np.ndarray, width: int, rows: np.ndarray, leaf: np.ndarray, rank: np.ndarray) -> None:
         """Set one leaf in each of the rows and renew its ancestors."""
@@ -127,7 +167,9 @@ class ByteBpe:
                     break
                 size, at = length, at + 1
             some = words[first:at]
-            for (_, word), ids in zip(some, self.encode_words([data for data, _ in some])):
+            data = [d for d, _ in some]
+            encoded = self.encode_words(data) if len(data) >= SIDE_BY_SIDE else map(self.encode_word, data)
+            for (_, word), ids in zip(some, encoded):
                 self.known[word] = len(ids), ",".join(map(str, ids)), ids
 
     def split(self, text: str) -> list[str]:
@@ -168,7 +210,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Digests of the token ids of every whole text and of the text decoded from them.
 
     NULL counts as the empty text, which has no tokens.  Special tokens in a
-    text get their own id.  Repeated rows are all returned.
+    text get their own id.  Repeated rows are all returned; an empty table gives
+    an empty result.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
