@@ -259,7 +259,34 @@ def test_toxicity_grammar_and_learning(spark, odd_docs, no_docs):
     match = toxicity.Matcher({"=blorgh": 2.0})
     names = lambda text: {p for p, w in zip(toxicity.PATTERNS, match(text)) if w}
     assert names("a blorgh") == {"plain"} and names("you blorgh") == {"targeted"} and names("not a blorgh") == {"negated"}
-    assert names("he said blorgh") == {"reported"} and names("kill you") == {"threat"} and names("not now. blorgh") == {"plain"}
+    assert names("he said blorgh") == {"reported"} and names("not now. blorgh") == {"plain"}
+
+
+@pytest.mark.parametrize("text, patterns", [
+    # Made-up sentences.
+    ("I will kill you", {"threat"}), ("We're going to hurt them!", {"threat"}), ("Just go and kill yourself", {"threat"}),
+    ("I will not hurt you", {"negated"}), ("She said: I'll kill you", {"reported"}),
+    ("Ich werde dich morgen töten und das ist sicher", {"threat"}), ("Je vais te tuer, et la police est loin", {"threat"}),
+    ("Te voy a matar", {"threat"}), ("Voy a matarte en la calle", {"threat"}),
+    ("Die Kinder spielen und sie lachen", set()), ("Batman will beat them in chess", set()), ("Batman will kill them", set()),
+    ("We will destroy the files you sent", set()), ("I will help you kill time", set()), ("I think he will hurt you", set()),
+])
+def test_threats_need_all_their_parts(text, patterns):
+    assert {p for p, w in zip(toxicity.PATTERNS, toxicity.Matcher({})(text)) if w} == patterns
+
+
+def test_a_threat_counts_without_examples(spark):
+    docs = spark.createDataFrame([(1, "I will kill you."), (2, "I will call you.")], "doc_id long, text string")
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    assert {r["doc_id"]: r["predicted"] for r in rows(toxicity.score_toxicity(docs, none))} == {1: 1, 2: 0}
+
+
+def test_toxicity_on_held_out_texts(spark, sf001):
+    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet")).where("toxic IS NOT NULL").select("doc_id", "toxic")
+    scored = toxicity.document_toxicity(spark, sf001).where("held_out").join(labels, "doc_id").toPandas()
+    toxic, clean = (scored.loc[scored["toxic"] == y, "score"].to_numpy() for y in (1, 0))
+    wins = (toxic[:, None] > clean).mean() + (toxic[:, None] == clean).mean() / 2
+    assert wins > 0.75 and scored.loc[scored["toxic"] == 0, "predicted"].mean() < 0.05
 
 
 def test_tokenizer_folder_is_a_setting(monkeypatch):
