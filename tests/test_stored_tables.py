@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
-from vintagecard.operators import labels
+from vintagecard.operators import features, labels
 from vintagecard.plans import loading, refresh, reports, stages
 from vintagecard.sources.catalog import NotStored, places_of, publish, stored_table
-from vintagecard.sources.tables import read_report_csv, save_table, write_report_csv, write_table
+from vintagecard.sources.tables import read_bucketed, read_report_csv, save_table, write_report_csv, write_table
 
 
 def same(a, b) -> bool:
@@ -57,6 +57,27 @@ def test_refresh_equals_labelling_everything_anew(spark, odd, monkeypatch):
     assert {(r["loan_id"], r["score"], r["pd"]) for r in changes} <= scores
 
 
+def test_stored_loans_join_their_events_without_a_shuffle(spark, odd):
+    loans, panel = stages.loans(spark, odd), stages.panel(spark, odd)
+    refresh.store_portfolio(spark, loans, panel, labels.as_of_month(panel), stages.given_card(spark, odd))
+    later = spark.newSession()
+    later.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = {n: read_bucketed(later, *places_of(later, n)) for n in ("loans", "loan_events", "loan_outcomes")}
+    month = later.createDataFrame([(labels.as_of_month(panel).first()[0],)], "as_of_month date")
+    outcomes = labels.label_from_events(stored["loans"], stored["loan_events"], month)
+    base = features.model_base(stored["loans"], stored["loan_outcomes"])
+    assert same(stored_table(spark, "loan_outcomes"), stages.outcomes(spark, odd))
+    for table in (outcomes, base.select("loan_id", "target_bad_24m")):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "hashpartitioning(loan_id" not in plan, plan
+
+
+def test_events_of_two_parts_merge_to_those_of_all_months(spark, odd):
+    panel = stages.panel(spark, odd).where("loan_id IS NOT NULL")
+    parts = [panel.where("pmod(hash(loan_id, period_month), 3) < 2"), panel.where("pmod(hash(loan_id, period_month), 3) > 0")]
+    assert same(labels.merge_events(*map(labels.window_events, parts)), labels.window_events(panel))
+
+
 def test_reports_come_back_from_csv_as_they_were(spark, tmp_path):
     # Made-up texts that look like something else, or that need quotes.
     texts = ["007", "2020-01-01", "NULL", "NA", "", None, " a ", 'say "x", y', "two\nlines", "back\\slash", "é", "cr\rx", '"', "\\N"]

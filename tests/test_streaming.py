@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows
 from vintagecard.operators import labels, typing
-from vintagecard.streaming.outcomes import STREAM_COLUMNS, run_streaming_outcomes, streaming_outcome_labels
+from vintagecard.streaming.outcomes import STREAM_COLUMNS, latest_state, run_streaming_outcomes, streaming_outcome_labels
 
 
 def _key(r):
@@ -44,6 +44,9 @@ def test_stream_equals_batch_and_restart_counts_nothing_twice(spark, sf001):
     third = run_streaming_outcomes(spark, src, "perf_records*.parquet", loans, os.path.join(work, "w"))
     assert sorted(map(_key, rows(third))) == sorted(map(_key, rows(full)))
     assert third.where(F.col("loan_id").isNull()).count() == 0
+    state = latest_state(spark, os.path.join(work, "w", "state"))
+    assert len({os.path.dirname(f) for f in state.inputFiles()}) == 1  # one merged table, no earlier batches
+    assert state.where("max_age_observed > 24 AND loan_id IS NOT NULL").isEmpty()
     shutil.rmtree(src)
     shutil.rmtree(work)
 

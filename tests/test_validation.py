@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import rows
-from vintagecard.operators import validation
+from vintagecard.operators import quality, validation
 
 
 def _brute_auc(scores, y):
@@ -101,3 +101,18 @@ def test_bands_are_right_closed_train_deciles(spark):
     assert banded[math.floor(first_cut)]["band"] == "B01"
     assert banded[599]["band"] == "B10" and banded[599]["score_range"].endswith("-max")
     assert banded[500]["score_range"].startswith("min-")
+
+
+def test_groups_without_a_year_have_shares_stability_and_percentiles(spark):
+    # Made-up loans, a third of them without a year.
+    data = [("train", None if i % 3 == 0 else 2010, i % 2, 500 + i, 0.1, 600 + i * i % 97) for i in range(90)]
+    table = _scores_frame(spark, data)
+    banded = table.selectExpr("*", "(score - 500) div 30 AS band")
+    psi = {r["orig_year"]: r for r in rows(validation.psi_by_vintage(banded))}
+    assert psi[None]["loans"] == 30 and psi[None]["psi"] == pytest.approx(0, abs=1e-9)
+    shares = rows(quality.category_profile(table, ["sample_role"]))
+    assert {(r["orig_year"], r["pct"]) for r in shares} == {(None, 100.0), (2010, 100.0)}
+    profile = {r["orig_year"]: r for r in rows(quality.numeric_profile(table, ["credit_score"], exact=True))}
+    for year in (None, 2010):
+        want = np.percentile([d[5] for d in data if d[1] == year], [1, 50, 99])
+        assert [profile[year][c] for c in ("p01", "p50", "p99")] == pytest.approx(want, abs=1e-6)

@@ -85,6 +85,25 @@ def window_events(panel: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     )
 
 
+def merge_events(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Window events of all loan months from those of two parts of the months.
+
+    Each event is a maximum, a minimum or an "or" over the months, NULL where
+    no month says anything, so the parts can be merged in any order and a month
+    may be in both.
+    """
+    def both(pick, name: str) -> Column:
+        return pick(F.col(f"known.{name}"), F.col(f"new.{name}")).alias(name)
+
+    joined = known.alias("known").join(new.alias("new"), F.col("known.loan_id") == F.col("new.loan_id"), "full")
+    return joined.select(
+        both(F.coalesce, "loan_id"),
+        both(F.greatest, "max_age_observed"),
+        *[both(F.greatest, name) for name in EVENT_FLAGS],
+        both(F.least, "months_to_default"),
+    )
+
+
 def sample_role(window_complete: Column, orig_year: Column, loan_id: Column) -> Column:
     """First match: immature window, COVID years, 2016-19, 2022+, hash split."""
     return (

@@ -7,9 +7,11 @@ plus key aggregates and anti joins, never one scan per rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vintagecard.operators.binning import exact_quantiles
+
 NUMERIC_PROFILE_FIELDS = [
     "credit_score", "vantage_score4", "orig_ltv", "orig_cltv", "orig_dti",
     "orig_interest_rate", "orig_upb", "mi_pct", "num_units", "num_borrowers",
@@ -92,28 +94,27 @@ def numeric_profile(
     interpolated exact percentiles, rounded to 6 dp, for audits.
     """
     fields = fields or NUMERIC_PROFILE_FIELDS
-    long = _long_numeric(loans, fields, by)
+    long = _long_numeric(loans, fields, by).withColumn("feature", F.struct(by, "field"))
     probs = [0.01, 0.5, 0.99]
-    if exact:
-        q = F.percentile(F.col("value"), probs)
-    else:
-        q = F.percentile_approx(F.col("value"), probs, accuracy)
-    agg = long.groupBy(by, "field").agg(
+    sketch = [] if exact else [F.percentile_approx(F.col("value"), probs, accuracy).alias("_q")]
+    agg = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("value").isNull()).alias("n_missing"),
         F.min("value").alias("min_value"),
-        q.alias("_q"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("_mean"),
+        *sketch,
     )
+    if exact:
+        values = long.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+        quantiles = exact_quantiles(values, probs).groupBy("feature").agg(
+            F.array_sort(F.collect_list(F.struct("p", F.round("value", 6).alias("value"))))["value"].alias("_q")
+        )
+        agg = agg.join(quantiles, "feature", "left")
     return agg.select(
-        by, "field", "n", "n_missing",
+        "feature.*", "n", "n_missing",
         F.round(100 * F.col("n_missing") / F.col("n"), 2).alias("pct_missing"),
-        "min_value",
-        (F.round(F.col("_q")[0], 6) if exact else F.col("_q")[0]).alias("p01"),
-        (F.round(F.col("_q")[1], 6) if exact else F.col("_q")[1]).alias("p50"),
-        (F.round(F.col("_q")[2], 6) if exact else F.col("_q")[2]).alias("p99"),
-        "max_value",
+        "min_value", *[F.col("_q")[i].alias(name) for i, name in enumerate(["p01", "p50", "p99"])], "max_value",
         F.round("_mean", 3).alias("mean_value"),
     )
 
@@ -123,8 +124,8 @@ def category_profile(
 ) -> DataFrame:
     """Per ``by`` x field x value: count and share, NULL shown as ``<MISSING>``.
 
-    The share denominator is a second small aggregate joined back on
-    ``(by, field)``, so no window has to hold a whole year of loans.
+    Shares are taken over the counts, one row for each value, so no task has to
+    hold a whole year of loans.
     """
     fields = fields or CATEGORY_PROFILE_FIELDS
     long = loans.select(by, *[F.col(f).cast("string") for f in fields]).unpivot(
@@ -133,10 +134,8 @@ def category_profile(
     counts = long.groupBy(by, "field", F.coalesce("value", F.lit(MISSING_VALUE)).alias("value")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    totals = counts.groupBy(by, "field").agg(F.sum("n").alias("_total"))
-    return counts.join(totals, [by, "field"], "left").select(
-        by, "field", "value", "n", F.round(100 * F.col("n") / F.col("_total"), 2).alias("pct")
-    )
+    total = F.sum("n").over(Window.partitionBy(by, "field"))
+    return counts.select(by, "field", "value", "n", F.round(100 * F.col("n") / total, 2).alias("pct"))
 
 
 def integrity_rules(loans: DataFrame, panel: DataFrame) -> DataFrame:

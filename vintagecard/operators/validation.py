@@ -205,10 +205,8 @@ def psi_from_counts(
     missing_all = e.groupBy(*ek).agg(
         F.sum((F.lit(eps) - F.col("_e")) * F.log(F.lit(eps) / F.col("_e"))).alias("_T")
     )
-    a_tot = act.groupBy(*ek, *group_cols).agg(F.sum("n").alias("_Na"))
-    a = act.join(a_tot, ek + group_cols).select(
-        *ek, *group_cols, bin_col, F.greatest(F.col("n") / F.col("_Na"), F.lit(eps)).alias("_a")
-    )
+    in_group = F.sum("n").over(Window.partitionBy(*ek, *group_cols))  # over counts: a row per bin
+    a = act.select(*ek, *group_cols, bin_col, F.greatest(F.col("n") / in_group, F.lit(eps)).alias("_a"))
     j = a.join(F.broadcast(e), ek + [bin_col], "left")
     e_or_eps = F.coalesce(F.col("_e"), F.lit(eps))
     term = (F.col("_a") - e_or_eps) * F.log(F.col("_a") / e_or_eps) - F.when(
@@ -235,7 +233,8 @@ def psi_by_vintage(banded: DataFrame, role: str = "train") -> DataFrame:
         F.count(F.lit(1)).alias("loans"),
         F.array_join(F.sort_array(F.collect_set("sample_role")), ",").alias("roles"),
     )
-    return info.join(psi, "orig_year").select(
+    psi = psi.withColumnRenamed("orig_year", "_year")
+    return info.join(psi, F.col("orig_year").eqNullSafe(F.col("_year"))).select(
         "orig_year", "loans", "roles", "psi", psi_flag(F.col("psi")).alias("status")
     )
 

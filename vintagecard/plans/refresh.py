@@ -2,7 +2,10 @@
 
 A refresh knows the stored tables and the model by name only, and gets the new
 loan months.  These become a further part of the stored panel; earlier months
-are not written again.  All tables switch to their new versions in one step, so
+are neither written nor read again, as the outcome events of each loan are
+stored too and only those of the new months are added.  Loans, events and
+outcomes are stored in equal buckets by loan, so joining them needs no shuffle.
+All tables switch to their new versions in one step, so
 a refresh that fails midway changes nothing.
 """
 
@@ -19,7 +22,7 @@ from vintagecard.operators.scorecard import Scorecard
 from vintagecard.operators.typing import PANEL_COLUMNS
 from vintagecard.plans import loading, stages
 from vintagecard.sources.catalog import places_of, publish, stored_table
-from vintagecard.sources.tables import write_table
+from vintagecard.sources.tables import buckets_of, read_bucketed, write_bucketed, write_table
 
 BY_ROLE = ["sample_role", "orig_year"]
 MODEL = "portfolio_model"
@@ -33,11 +36,20 @@ def panel_of(spark: SparkSession, places: list[str], schema) -> DataFrame:
 def store_portfolio(spark: SparkSession, loans: DataFrame, panel: DataFrame, as_of: DataFrame, card: Scorecard) -> None:
     """Store loans, panel, outcomes as judged in the month ``as_of`` (one row) and the scorecard, each under its name."""
     stages.store_model(spark, card, MODEL)
-    places = {"loans": [write_table(spark, loans, "loans", loading.LOAN_ORDER)], "performance": [loading.write_panel_files(spark, panel)]}
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    places = {
+        "loans": [write_bucketed(spark, loans, "loans", "loan_id", buckets)],
+        "performance": [loading.write_panel_files(spark, panel)],
+    }
     events = labels.window_events(panel_of(spark, places["performance"], panel.schema))
-    outcomes = labels.label_from_events(spark.read.parquet(*places["loans"]), events, as_of)
-    places["loan_outcomes"] = [write_table(spark, outcomes, "loan_outcomes", BY_ROLE)]
-    publish(spark, places)
+    publish(spark, places | label(spark, places["loans"][0], events, as_of))
+
+
+def label(spark: SparkSession, loans: str, events: DataFrame, as_of: DataFrame) -> dict[str, list[str]]:
+    """Write the events and outcomes of the loans stored at a place, in the same buckets; returns their places."""
+    stored = write_bucketed(spark, events, "loan_events", *buckets_of(loans))
+    outcomes = labels.label_from_events(read_bucketed(spark, loans), read_bucketed(spark, stored), as_of)
+    return {"loan_events": [stored], "loan_outcomes": [write_bucketed(spark, outcomes, "loan_outcomes", *buckets_of(loans))]}
 
 
 def changed_labels(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -62,11 +74,15 @@ def refresh(spark: SparkSession, months: DataFrame) -> DataFrame:
     Returns a row for each loan row whose role or target changed, with its new
     score.  The stored model scores; nothing is fitted.
     """
-    loans, before, card = stored_table(spark, "loans"), stored_table(spark, "loan_outcomes"), stages.stored_model(spark, MODEL)
+    before, card = stored_table(spark, "loan_outcomes"), stages.stored_model(spark, MODEL)
     places = {"performance": [*places_of(spark, "performance"), loading.write_panel_files(spark, months)]}
-    outcomes = labels.label_outcomes(loans, panel_of(spark, places["performance"], months.schema))
-    places["loan_outcomes"] = [write_table(spark, outcomes, "loan_outcomes", BY_ROLE)]
-    outcomes = spark.read.parquet(*places["loan_outcomes"])
+    new_months = panel_of(spark, places["performance"][-1:], months.schema)
+    known = read_bucketed(spark, *places_of(spark, "loan_events"))
+    events = labels.merge_events(known, labels.window_events(new_months))
+    # Months are folders of the stored panel, so the latest one is found without reading rows.
+    as_of = labels.as_of_month(panel_of(spark, places["performance"], months.schema))
+    places |= label(spark, *places_of(spark, "loans"), events, as_of)
+    loans, outcomes = read_bucketed(spark, *places_of(spark, "loans")), read_bucketed(spark, *places["loan_outcomes"])
     scores = card.score(features.prepare(features.model_base(loans, outcomes)))
     places["scores"] = [write_table(spark, scores, "scores", BY_ROLE)]
     publish(spark, places)

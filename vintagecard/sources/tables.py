@@ -52,6 +52,41 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, cluster_by: list[
     return path
 
 
+def write_bucketed(spark: SparkSession, df: DataFrame, name: str, key: str, buckets: int) -> str:
+    """Write a table in ``buckets`` by a hash of ``key``, without publishing its name yet.
+
+    Tables with equal buckets are joined and aggregated on the key without a
+    shuffle when ``read_bucketed`` reads them.  All rows of a key share a bucket: a
+    table in which one key has a large part of the rows is better written with
+    ``write_table``, as Spark splits skewed joins only where it shuffles.
+    """
+    path = f"{table_path(spark, name)}/{key}.{buckets}"
+    rows = df.repartition(buckets, key)
+    rows.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(_catalog_name(path))
+    return path
+
+
+def _catalog_name(path: str) -> str:
+    return f"bucketed_{path.split('/')[-2]}"
+
+
+def buckets_of(path: str) -> tuple[str, int]:
+    """Key and number of buckets of a table written by ``write_bucketed``."""
+    key, buckets = path.rsplit("/", 1)[1].rsplit(".", 1)
+    return key, int(buckets)
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of ``write_bucketed`` so that Spark knows its buckets, in any session."""
+    key, buckets = buckets_of(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_catalog_name(path)} ({columns}) USING parquet "
+        f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+    return spark.table(_catalog_name(path))
+
+
 def save_table(
     spark: SparkSession, df: DataFrame, name: str, cluster_by: list[str] | None = None,
     csv_copy: bool = False,

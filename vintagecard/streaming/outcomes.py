@@ -1,27 +1,28 @@
 """Outcome labels kept current while performance records stream in.
 
 Monthly performance records are read with Structured Streaming and typed as
-in the batch job.  A stateful aggregation keeps, per loan, the outcome-window
-events (maximum age, event flags, months to default) and the latest month
-seen.  Every aggregate is a max/min/or, so a re-sent record changes nothing.
+in the batch job.  A stateful aggregation keeps the outcome-window events of each
+loan; rows beyond the window share one row of state, which only knows the latest
+month.  Every aggregate is a max/min/or, so a re-sent record changes nothing.
 Each micro-batch writes the loans it updated into a folder named after its
 batch id (overwritten if the batch is replayed after a failure), and the
 query's checkpoint keeps source offsets and state, so a restart neither loses
-nor double-counts a record.  The outcome table joins the latest state of each
-loan to the static loan table and labels it exactly as the batch job does.
+nor double-counts a record.  After a run the batches are merged into one table of
+the latest state, from which the next run goes on.  The outcome table joins it to
+the static loan table and labels it exactly as the batch job does.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from vintagecard.operators import labels, typing
-from vintagecard.operators.labels import EVENT_FLAGS, HORIZON_MONTHS, _event_tests
+from vintagecard.operators.labels import EVENT_FLAGS, HORIZON_MONTHS
 from vintagecard.session import work_dir
 from vintagecard.sources.layout import PERF_FIELDS, PERF_SCHEMA
 
@@ -31,18 +32,16 @@ STREAM_COLUMNS = [
 ]
 
 
-def state_aggregates(horizon: int = HORIZON_MONTHS) -> list:
-    """Per-loan running aggregates; rows outside the window only move the month."""
+def running_events(panel: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Per loan the window events and the latest month seen.
+
+    Rows outside the window come together under a NULL loan, of which only the
+    month means anything: state grows with the loans, not with their ages.
+    """
     in_window = F.col("loan_age").between(0, horizon)
-    tests = _event_tests()
-    default_test = tests["ever_90dpd"] | tests["ever_reo"] | tests["credit_termination"]
-    aggs = [
-        F.max("period_month").alias("latest_month"),
-        F.max(F.when(in_window, F.col("loan_age"))).alias("max_age_observed"),
-    ]
-    aggs += [F.bool_or(F.when(in_window, tests[name])).alias(name) for name in EVENT_FLAGS]
-    aggs.append(F.min(F.when(in_window & default_test, F.col("loan_age"))).alias("months_to_default"))
-    return aggs
+    return panel.groupBy(F.when(in_window, F.col("loan_id")).alias("loan_id")).agg(
+        F.max("period_month").alias("latest_month"), *labels.window_event_aggregates(horizon)
+    )
 
 
 def start_state_stream(
@@ -56,10 +55,10 @@ def start_state_stream(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_dir)
     )
-    state = typing.type_performance(raw.select(*PERF_FIELDS)).groupBy("loan_id").agg(*state_aggregates())
+    state = running_events(typing.type_performance(raw.select(*PERF_FIELDS)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{state_dir}/batch-{batch_id}")
 
     return (
         state.writeStream.outputMode("update")
@@ -73,19 +72,42 @@ def start_state_stream(
 STATE_SCHEMA = (
     "loan_id string, latest_month date, max_age_observed bigint, "
     + ", ".join(f"{f} boolean" for f in EVENT_FLAGS)
-    + ", months_to_default bigint, batch_id bigint"
+    + ", months_to_default bigint"
 )
 
 
+def written_up_to(spark: SparkSession, state_dir: str, kind: str) -> list[int]:
+    """Numbers of the complete tables ``<kind>-<number>`` in the folder, ascending."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(state_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    names = [f.getPath().getName() for f in files.listStatus(path)]
+    return sorted(
+        int(n.removeprefix(f"{kind}-")) for n in names
+        if n.startswith(f"{kind}-") and files.exists(hadoop.Path(f"{state_dir}/{n}/_SUCCESS"))
+    )
+
+
 def latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest state row of every loan across the written batches."""
-    try:
-        rows = spark.read.parquet(state_dir)
-    except AnalysisException:  # no batch has been written yet
-        rows = spark.createDataFrame([], STATE_SCHEMA)
-    cols = ["latest_month", "max_age_observed", *EVENT_FLAGS, "months_to_default"]
-    newest = rows.groupBy("loan_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("s"))
-    return newest.select("loan_id", *[F.col(f"s.{c}").alias(c) for c in cols])
+    """The newest state of every loan, as one table that holds all batches so far.
+
+    Reads the last such table and the batches written since, and no others.
+    """
+    merged = written_up_to(spark, state_dir, "merged")[-1:]
+    new = [b for b in written_up_to(spark, state_dir, "batch") if b > max(merged, default=-1)]
+    if new:
+        parts = [(b, f"{state_dir}/merged-{b}") for b in merged] + [(b, f"{state_dir}/batch-{b}") for b in new]
+        read = spark.read.schema(STATE_SCHEMA)
+        rows = reduce(DataFrame.union, [read.parquet(path).withColumn("batch", F.lit(b)) for b, path in parts])
+        state = F.struct(*[c for c in rows.columns if c not in ("loan_id", "batch")])
+        newest = rows.groupBy("loan_id").agg(F.max_by(state, "batch").alias("state")).select("loan_id", "state.*")
+        newest.write.mode("overwrite").parquet(f"{state_dir}/merged-{new[-1]}")
+        merged = new[-1:]
+    if not merged:  # no batch has been written yet
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/merged-{merged[0]}")
 
 
 def outcomes_from_state(loans: DataFrame, state: DataFrame) -> DataFrame:
@@ -126,7 +148,7 @@ def streaming_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = typing.type_loans(spark.read.parquet(os.path.join(data_dir, "orig_records.parquet")))
     folder = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:16]
     source, files = panel_files(spark, data_dir)
-    return run_streaming_outcomes(spark, source, files, loans, f"{work_dir(spark)}/streams/{folder}")
+    return run_streaming_outcomes(spark, source, files, loans, f"{work_dir(spark)}/streams/outcomes-{folder}")
 
 
 def _streaming_sql() -> str:
