@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows
 from vintagecard.operators import labels, typing
-from vintagecard.streaming.outcomes import STREAM_COLUMNS, latest_state, run_streaming_outcomes, streaming_outcome_labels
+from vintagecard.streaming.outcomes import (
+    STREAM_COLUMNS, latest_state, outcomes_from_state, run_streaming_outcomes, start_state_stream, streaming_outcome_labels, written_up_to,
+)
 
 
 def _key(r):
@@ -61,6 +63,20 @@ def test_panel_stored_as_a_folder_of_files(spark, sf001):
     assert sorted(map(_key, rows(streaming_outcome_labels(spark, data)))) == sorted(map(_key, rows(batch)))
 
 
+def test_waiting_files_share_a_batch_up_to_its_size(spark, sf001):
+    src, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    loans = typing.type_loans(spark.read.parquet(os.path.join(sf001, "orig_records.parquet")))
+    perf = spark.read.parquet(os.path.join(sf001, "perf_records.parquet"))
+    perf.repartition(4).write.mode("overwrite").parquet(src)
+    together = run_streaming_outcomes(spark, src, "*.parquet", loans, f"{work}/together")
+    assert written_up_to(spark, f"{work}/together/state", "batch") == [0]
+    start_state_stream(spark, src, "*.parquet", f"{work}/single/state", f"{work}/single/checkpoint", max_batch_bytes=1).awaitTermination()
+    assert written_up_to(spark, f"{work}/single/state", "batch") == [0, 1, 2, 3]
+    single = outcomes_from_state(loans, latest_state(spark, f"{work}/single/state"))
+    batch = labels.label_outcomes(loans, typing.type_performance(perf)).select(*STREAM_COLUMNS)
+    assert sorted(map(_key, rows(together))) == sorted(map(_key, rows(single))) == sorted(map(_key, rows(batch)))
+
+
 def test_missing_panel_is_an_error(spark, sf001):
     data = tempfile.mkdtemp(prefix="stream-data-")
     spark.read.parquet(os.path.join(sf001, "orig_records.parquet")).write.parquet(os.path.join(data, "orig_records.parquet"))

@@ -4,7 +4,9 @@ Monthly performance records are read with Structured Streaming and typed as
 in the batch job.  A stateful aggregation keeps the outcome-window events of each
 loan; rows beyond the window share one row of state, which only knows the latest
 month.  Every aggregate is a max/min/or, so a re-sent record changes nothing.
-Each micro-batch writes the loans it updated into a folder named after its
+A micro-batch takes as many waiting files as fit ``BATCH_BYTES``: each one visits the
+state of its loans, so a batch per file would cost more the more files a panel has.
+It writes the loans it updated into a folder named after its
 batch id (overwritten if the batch is replayed after a failure), and the
 query's checkpoint keeps source offsets and state, so a restart neither loses
 nor double-counts a record.  After a run the batches are merged into one table of
@@ -31,6 +33,9 @@ STREAM_COLUMNS = [
     "target_bad_24m_raw", "sample_role", "as_of_month",
 ]
 
+#: Size of the record files that one micro-batch reads, and repeats after a failure.
+BATCH_BYTES = 8 << 30
+
 
 def running_events(panel: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Per loan the window events and the latest month seen.
@@ -46,13 +51,13 @@ def running_events(panel: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame
 
 def start_state_stream(
     spark: SparkSession, source_dir: str, glob: str, state_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_batch_bytes: int = BATCH_BYTES,
 ):
     """Start the stateful stream; returns the running query (available-now trigger)."""
     raw = (
         spark.readStream.schema(PERF_SCHEMA)
         .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_batch_bytes)
         .parquet(source_dir)
     )
     state = running_events(typing.type_performance(raw.select(*PERF_FIELDS)))
