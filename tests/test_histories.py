@@ -27,6 +27,20 @@ def test_histories_match_sql(spark, request, folder, job, sql, keys):
     assert_same_rows(rows(job(spark, data)), duck(data, sql), keys)
 
 
+def test_steps_of_a_long_history_need_a_row_for_several_months(spark):
+    # made-up loan: 60 months, 30 days late in every tenth, re-sent as left and as current in the last, none in month 25
+    months = spark.range(60).where("id <> 25").select(
+        F.lit("F10Q10000001").alias("loan_id"), F.expr("add_months(DATE'2010-03-01', int(id))").alias("period_month"),
+        F.when(F.col("id") == 59, "01").alias("zero_balance_code"), F.lit(False).alias("is_reo"), F.when(F.col("id") % 10 == 9, 1).otherwise(0).alias("dq_months"),
+    )
+    panel = months.union(months.withColumns({"zero_balance_code": F.lit(None), "dq_months": F.lit(0)}).where("period_month = DATE'2015-02-01'"))
+    assert histories.state_blocks(panel).count() <= 60 // 7 + 2
+    got = {(r["from_state"], r["to_state"]): (r["transitions"], r["roll_rate"]) for r in rows(histories.roll_rates(panel))}
+    assert got == {
+        ("current", "current"): (46, 46 / 52), ("current", "dpd_30"): (5, 5 / 52), ("current", "left_pool"): (1, 1 / 52), ("dpd_30", "current"): (5, 1.0),
+    }
+
+
 def test_default_curves_end_at_the_vintage_rates(spark, odd):
     outcomes = stages.outcomes(spark, odd)
     curves = rows(labels.vintage_default_curves(outcomes))

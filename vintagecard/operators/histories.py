@@ -14,6 +14,8 @@ from vintagecard.operators.labels import CREDIT_EVENT_CODES, as_of_month
 
 #: Delinquency states; the first that fits a loan's month counts.
 STATES = ["credit_event", "left_pool", "reo", "dpd_90", "dpd_60", "dpd_30", "current", "unknown"]
+#: Months whose steps are counted together: with the month after, their states fill the 64 bits of a bigint.
+BLOCK_MONTHS = 64 // len(STATES) - 1
 CURE_MONTHS = 12
 
 
@@ -36,22 +38,44 @@ def state_rank(code: Column, is_reo: Column, late: Column) -> Column:
     )
 
 
-def roll_rates(panel: DataFrame) -> DataFrame:
-    """Per origination year, how often loans move from one state to another within a month.
+def state_blocks(panel: DataFrame) -> DataFrame:
+    """Per loan and block of ``BLOCK_MONTHS`` months, the states seen in each month and the month after.
 
-    Every row is the start of one step and the end of the step that began a
-    month earlier, so one aggregate by loan and starting month pairs them up.
-    A month without rows leaves its steps incomplete, and they drop out.
+    ``seen`` has a bit for each month and state.  The month after is also the next
+    block's first, so each step from one month to the next lies in one block.
     """
+    number = F.year("period_month") * 12 + F.month("period_month") - 1
     state = state_rank(F.col("zero_balance_code"), F.col("is_reo"), F.col("dq_months"))
-    none = F.lit(None).cast("int")
-    ends = F.array(
-        F.struct(F.col("period_month").alias("month"), state.alias("begin"), none.alias("end")),
-        F.struct(F.add_months("period_month", -1).alias("month"), none.alias("begin"), state.alias("end")),
+    block, place = F.floor(F.col("number") / BLOCK_MONTHS), F.col("number") % BLOCK_MONTHS
+
+    def entry(block: Column, place: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place * len(STATES) + F.col("state"))
+        return F.struct(block.alias("block"), bit.alias("seen"))
+
+    own, before = entry(block, place), entry(block - 1, F.lit(BLOCK_MONTHS))
+    return (
+        panel.select("loan_id", number.alias("number"), state.alias("state"))
+        .select("loan_id", F.inline(F.when(place == 0, F.array(own, before)).otherwise(F.array(own))))
+        .groupBy("loan_id", "block").agg(F.bit_or("seen").alias("seen"))
     )
+
+
+def first_state(seen: Column, place: int) -> Column:
+    """Rank of the first state that a block has in one of its months; NULL for a month without rows."""
+    states = F.call_function("shiftrightunsigned", seen, F.lit(place * len(STATES))).bitwiseAND(2 ** len(STATES) - 1)
+    return F.when(states != 0, F.bit_count(states.bitwiseAND(-states) - 1))
+
+
+def roll_rates(panel: DataFrame) -> DataFrame:
+    """Per origination year, how often loans move from one state to another within a month.
+
+    Months are aggregated in blocks, which take a fraction of the memory of a row for
+    each month.  A month without rows leaves its steps incomplete, and they drop out.
+    """
+    seen = F.col("seen")
+    months = [F.struct(first_state(seen, m).alias("begin"), first_state(seen, m + 1).alias("end")) for m in range(BLOCK_MONTHS)]
     steps = (
-        panel.select("loan_id", F.inline(ends))
-        .groupBy("loan_id", "month").agg(F.min("begin").alias("begin"), F.min("end").alias("end"))
+        state_blocks(panel).select("loan_id", F.inline(F.array(*months)))
         .where(F.col("begin").isNotNull() & F.col("end").isNotNull())
     )
     name = lambda rank: F.get(F.array(*map(F.lit, STATES)), F.col(rank))
